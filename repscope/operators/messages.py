@@ -207,3 +207,45 @@ UNION ALL
 SELECT 'log' AS source, product, seq, country, updated_at, text, CAST(NULL AS INTEGER) AS sentiment
 FROM ({DECODED_MESSAGES_SQL})
 """
+
+
+def _scored_sql() -> str:
+    from repscope.operators.scoring import word_list_scored_sql
+    return word_list_scored_sql(DECODED_MESSAGES_SQL)
+
+
+SCORE_BY_WORD_LIST_SQL = f"""
+SELECT partition, "offset", product, pos_hits, neg_hits, sentiment FROM ({_scored_sql()})
+"""
+
+PREDICT_CLASS_SQL = f"""
+SELECT partition, "offset",
+  CASE WHEN text IS NOT NULL THEN [CAST(neg_hits AS FLOAT), CAST(pos_hits AS FLOAT)] END AS logits,
+  CASE WHEN text IS NOT NULL THEN CAST(CASE WHEN pos_hits > neg_hits THEN 1 ELSE 0 END AS INTEGER) END AS class
+FROM ({_scored_sql()})
+"""
+
+SCORED_MESSAGES_SQL = f"""
+SELECT partition, "offset", product, seq, country, updated_at, text, sentiment FROM ({_scored_sql()})
+"""
+
+WRITE_RESULTS_SQL = f"""
+WITH b AS (SELECT product, seq, country, updated_at, text, CAST(NULL AS INTEGER) AS sentiment
+           FROM ({DECODED_MESSAGES_SQL}) WHERE product IS NOT NULL)
+SELECT * FROM b
+UNION ALL
+SELECT product, seq, country, updated_at, text, sentiment FROM scored_comments
+WHERE product NOT IN (SELECT product FROM b)
+"""
+
+HOURLY_MESSAGE_COUNTS_SQL = f"""
+SELECT product, date_trunc('hour', "timestamp") AS window_start, count(*) AS n
+FROM ({DECODED_MESSAGES_SQL}) GROUP BY ALL
+"""
+
+NEW_PRODUCTS_SQL = f"""
+SELECT product, arg_min("timestamp", ("timestamp", partition, "offset")) AS first_ts,
+       arg_min(partition, ("timestamp", partition, "offset")) AS first_partition,
+       arg_min("offset", ("timestamp", partition, "offset")) AS first_offset, count(*) AS messages
+FROM ({DECODED_MESSAGES_SQL}) WHERE product IS NOT NULL GROUP BY product
+"""

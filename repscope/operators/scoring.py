@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from repscope.functions.text import negative_hits, positive_hits
+from repscope.functions.text import NEGATIVE_WORDS, POSITIVE_WORDS, negative_hits, positive_hits
 
 Scorer = Callable[[DataFrame], DataFrame]
 
@@ -61,3 +61,21 @@ def hits_sql(text_expr: str, words) -> str:
     """DuckDB expression counting word-list tokens of ``text_expr``."""
     quoted = ", ".join("'" + w.replace("'", "''") + "'" for w in words)
     return _HITS_SQL.format(t=text_expr, words=quoted)
+
+
+def _word_list_sql(decoded_sql: str) -> str:
+    return f"""
+WITH d AS ({decoded_sql})
+SELECT d.*,
+  CASE WHEN text IS NOT NULL THEN CAST({hits_sql('text', POSITIVE_WORDS)} AS INTEGER) END AS pos_hits,
+  CASE WHEN text IS NOT NULL THEN CAST({hits_sql('text', NEGATIVE_WORDS)} AS INTEGER) END AS neg_hits
+FROM d
+"""
+
+
+def word_list_scored_sql(decoded_sql: str) -> str:
+    """Reference SQL (DuckDB): decoded rows with word-list hits and sentiment."""
+    return f"""
+SELECT *, CASE WHEN text IS NOT NULL THEN CAST(pos_hits > neg_hits AS INTEGER) END AS sentiment
+FROM ({_word_list_sql(decoded_sql)})
+"""

@@ -35,10 +35,10 @@ def _norm(v):
         return (v.tz_convert("UTC").tz_localize(None) if v.tzinfo else v).isoformat()
     if hasattr(v, "isoformat"):
         return v.isoformat()
+    if isinstance(v, (list, tuple)) or getattr(v, "ndim", 0) > 0:
+        return tuple(_norm(x) for x in v)
     if hasattr(v, "item"):
         return _norm(v.item())
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
     return v
 
 
