@@ -1,0 +1,79 @@
+"""A word-list sentiment classifier written as an ONNX graph.
+
+The graph maps ``input_ids`` [batch, length] (int64) to ``logits``
+[batch, 2] (float): it looks up a two-column weight per token id and sums
+over the sequence, so logits = [negative-word hits, positive-word hits]
+for words that are whole tokens of the vocabulary. It lets the ONNX
+serving path run, and be checked against the word-list scorer, without a
+trained transformer. The protobuf is written field by field (ONNX IR 7,
+opset 11), so no ONNX tooling is needed.
+"""
+
+from __future__ import annotations
+
+import struct
+
+FLOAT, INT64 = 1, 7
+ATTR_INT, ATTR_INTS = 2, 7
+
+
+def _varint(n: int) -> bytes:
+    n &= (1 << 64) - 1
+    out = bytearray()
+    while True:
+        b = n & 0x7F
+        n >>= 7
+        out.append(b | (0x80 if n else 0))
+        if not n:
+            return bytes(out)
+
+
+def _field(num: int, wire: int) -> bytes:
+    return _varint(num << 3 | wire)
+
+
+def _int(num: int, value: int) -> bytes:
+    return _field(num, 0) + _varint(value)
+
+
+def _bytes(num: int, payload: bytes) -> bytes:
+    return _field(num, 2) + _varint(len(payload)) + payload
+
+
+def _str(num: int, text: str) -> bytes:
+    return _bytes(num, text.encode("utf-8"))
+
+
+def _tensor(name: str, dims: list[int], values: list[float]) -> bytes:
+    raw = struct.pack(f"<{len(values)}f", *values)
+    return b"".join(_int(1, d) for d in dims) + _int(2, FLOAT) + _str(8, name) + _bytes(9, raw)
+
+
+def _value_info(name: str, elem_type: int, dims: list) -> bytes:
+    shape = b"".join(_bytes(1, _str(2, d) if isinstance(d, str) else _int(1, d)) for d in dims)
+    tensor_type = _int(1, elem_type) + _bytes(2, shape)
+    return _str(1, name) + _bytes(2, _bytes(1, tensor_type))
+
+
+def _node(op: str, inputs: list[str], outputs: list[str], attrs: bytes = b"") -> bytes:
+    return (b"".join(_str(1, i) for i in inputs) + b"".join(_str(2, o) for o in outputs)
+            + _str(4, op) + attrs)
+
+
+def word_list_model(vocab: list[str], positive: set[str], negative: set[str]) -> bytes:
+    """ONNX model bytes: logits = sum over tokens of [is negative word, is positive word]."""
+    weights = []
+    for token in vocab:
+        weights += [1.0 if token in negative else 0.0, 1.0 if token in positive else 0.0]
+    axes = _str(1, "axes") + _int(20, ATTR_INTS) + _int(8, 1)
+    keep = _str(1, "keepdims") + _int(20, ATTR_INT) + _int(3, 0)
+    graph = (
+        _bytes(1, _node("Gather", ["weights", "input_ids"], ["per_token"], _bytes(5, _str(1, "axis") + _int(20, ATTR_INT) + _int(3, 0))))
+        + _bytes(1, _node("ReduceSum", ["per_token"], ["logits"], _bytes(5, axes) + _bytes(5, keep)))
+        + _str(2, "word_list_sentiment")
+        + _bytes(5, _tensor("weights", [len(vocab), 2], weights))
+        + _bytes(11, _value_info("input_ids", INT64, ["batch", "length"]))
+        + _bytes(12, _value_info("logits", FLOAT, ["batch", 2]))
+    )
+    opset = _str(1, "") + _int(2, 11)
+    return _int(1, 7) + _str(2, "repscope") + _bytes(7, graph) + _bytes(8, opset)

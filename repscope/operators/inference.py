@@ -1,0 +1,140 @@
+"""Tokenizing for transformer models and scoring with ONNX classifiers on executors.
+
+* The WordPiece vocabulary is derived from the data by Spark: the most
+  frequent characters and words (bounded top-k lists), so its size is a
+  parameter, never the data's.
+* Encoding runs the ``tokenizers`` library in an Arrow-batched iterator
+  UDF; the tokenizer is built once per task from the vocabulary.
+* ONNX scoring uses ``predict_batch_udf``: the model loads once per Python
+  worker and runs on batches, one ONNX thread per task.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from repscope.functions.text import TOKEN_PATTERN
+
+SPECIAL_TOKENS = ["[PAD]", "[UNK]", "[CLS]", "[SEP]", "[MASK]"]
+PAD_ID = 0
+MAX_LENGTH = 512
+
+
+def build_vocabulary(texts: DataFrame, text_col: str = "text", words: int = 6000,
+                     chars: int = 2000) -> list[str]:
+    """Special tokens, then the ``chars`` most frequent characters (alone and as
+    ``##`` continuations), then the ``words`` most frequent words."""
+    lowered = texts.where(F.col(text_col).isNotNull()).select(F.lower(text_col).alias("t"))
+    char_rows = (lowered.select(F.explode(F.split("t", "")).alias("c"))
+                 .where(~F.col("c").rlike(r"^\s*$"))
+                 .groupBy("c").count().orderBy(F.desc("count"), "c").limit(chars).collect())
+    word_rows = (lowered.select(F.explode(F.regexp_extract_all("t", F.lit(TOKEN_PATTERN), 0)).alias("w"))
+                 .where(F.char_length("w") > 1)
+                 .groupBy("w").count().orderBy(F.desc("count"), "w").limit(words).collect())
+    vocab = list(SPECIAL_TOKENS)
+    seen = set(vocab)
+    for token in [r.c for r in char_rows] + ["##" + r.c for r in char_rows] + [r.w for r in word_rows]:
+        if token not in seen:
+            seen.add(token)
+            vocab.append(token)
+    return vocab
+
+
+def _tokenizer(vocab: list[str], max_length: int | None, pad: bool):
+    import os
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    from tokenizers import Tokenizer, models, normalizers, pre_tokenizers, processors
+
+    ids = {t: i for i, t in enumerate(vocab)}
+    tok = Tokenizer(models.WordPiece(vocab=ids, unk_token="[UNK]", max_input_chars_per_word=100))
+    tok.normalizer = normalizers.BertNormalizer(lowercase=True, strip_accents=False)
+    tok.pre_tokenizer = pre_tokenizers.BertPreTokenizer()
+    tok.post_processor = processors.TemplateProcessing(
+        single="[CLS] $A [SEP]", special_tokens=[("[CLS]", ids["[CLS]"]), ("[SEP]", ids["[SEP]"])])
+    if max_length:
+        tok.enable_truncation(max_length=max_length)
+    if pad and max_length:
+        tok.enable_padding(length=max_length, pad_id=PAD_ID, pad_token="[PAD]")
+    return tok
+
+
+def wordpiece_ids(text: Column, vocab: list[str], max_length: int | None = MAX_LENGTH,
+                  pad: bool = True) -> Column:
+    """Uncased WordPiece ids of ``text`` with [CLS]/[SEP], truncated to ``max_length``
+    and (when ``pad``) right-padded with 0 to exactly that length; null for null text."""
+
+    @F.pandas_udf(T.ArrayType(T.LongType()))
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        tok = _tokenizer(vocab, max_length, pad)
+        for texts in batches:
+            values = texts.tolist()
+            present = [i for i, t in enumerate(values) if isinstance(t, str)]
+            out = [None] * len(values)
+            for i, e in zip(present, tok.encode_batch([values[i] for i in present])):
+                out[i] = e.ids
+            yield pd.Series(out, index=texts.index, dtype=object)
+
+    return encode(text)
+
+
+def pad_to(ids: Column, length: Column | int) -> Column:
+    """Right-pad an id array with the pad id up to ``length``."""
+    length = F.lit(length) if isinstance(length, int) else length
+    return F.concat(ids, F.array_repeat(F.lit(PAD_ID).cast("bigint"),
+                                        F.greatest(length - F.size(ids), F.lit(0)).cast("int")))
+
+
+def attention_mask(ids: Column) -> Column:
+    return F.transform(ids, lambda x: F.when(x != PAD_ID, 1).otherwise(0))
+
+
+def encode_for_training(reviews: DataFrame, vocab: list[str], text_col: str = "reviews") -> DataFrame:
+    """Ids truncated to 512 and padded to the longest sequence of the data set, with masks."""
+    unpadded = reviews.withColumn("_ids", wordpiece_ids(F.col(text_col), vocab, MAX_LENGTH, pad=False))
+    longest = unpadded.agg(F.max(F.size("_ids"))).first()[0] or 0
+    padded = unpadded.withColumn("input_ids", pad_to(F.col("_ids"), longest)).drop("_ids")
+    return padded.withColumn("attention_mask", attention_mask(F.col("input_ids")))
+
+
+def onnx_logits(ids: Column, model: str | bytes, length: int = MAX_LENGTH, batch_size: int = 64) -> Column:
+    """Logits of an ONNX classifier (first input, first output) for fixed-length ids.
+
+    ``model`` is a file path readable on every executor (a shared mount, or a
+    file shipped with ``SparkContext.addFile``), or the model's bytes for
+    small models, which then travel with the task.
+    """
+    from pyspark.ml.functions import predict_batch_udf
+
+    def make_predict_fn():
+        import onnxruntime as ort
+        options = ort.SessionOptions()
+        options.intra_op_num_threads = 1
+        options.inter_op_num_threads = 1
+        session = ort.InferenceSession(model, options, providers=["CPUExecutionProvider"])
+        input_name = session.get_inputs()[0].name
+
+        def predict(batch: np.ndarray) -> np.ndarray:
+            return session.run(None, {input_name: batch.astype(np.int64)})[0].astype(np.float32)
+        return predict
+
+    udf = predict_batch_udf(make_predict_fn, return_type=T.ArrayType(T.FloatType()),
+                            batch_size=batch_size, input_tensor_shapes=[[length]])
+    return udf(ids)
+
+
+def onnx_scorer(model: str | bytes, vocab: list[str]):
+    """A pluggable scorer: WordPiece ids -> ONNX logits -> the larger logit's index."""
+    from repscope.operators.scoring import predict_class
+
+    def score(df: DataFrame) -> DataFrame:
+        ids = wordpiece_ids(F.coalesce(F.col("text"), F.lit("")), vocab)
+        logits = onnx_logits(ids, model)
+        return (df.withColumn("logits", F.when(F.col("text").isNotNull(), logits))
+                .withColumn("sentiment", predict_class(F.col("logits"))))
+    return score
