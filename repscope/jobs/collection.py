@@ -90,3 +90,7 @@ def search_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def videos_near_anchor(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.videos_near_anchor(read_table(spark, data_dir, "videos"), _searches(spark, data_dir))
+
+
+def approx_distinct_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.approx_distinct_authors(_pages(spark, data_dir))

@@ -485,3 +485,27 @@ FROM d JOIN (SELECT DISTINCT product FROM search_responses WHERE product IS NOT
   ON contains(lower(d.title), lower(p.product))
 WHERE d.distance_km <= 100
 """
+
+
+def approx_distinct_authors(pages: DataFrame, method: str = "pairs", rsd: float = 0.01) -> DataFrame:
+    """Per video: distinct non-null comment authors, in one aggregation pass.
+
+    ``pairs`` (default) de-duplicates (video, author) pairs with a partial
+    aggregate in every task, then counts per video: exact, and no heavier
+    than the comments themselves. ``sketch`` uses HyperLogLog++ instead: a
+    fixed-size sketch per video and task (about 16 KB at ``rsd`` 0.01),
+    which pays off only for videos with many thousands of authors and is
+    not exact at small counts.
+    """
+    authors = parse_comment_pages(pages).where(F.col("author").isNotNull()).select("video_id", "author")
+    if method == "sketch":
+        return (authors.groupBy("video_id")
+                .agg(F.approx_count_distinct("author", rsd).cast("double").alias("authors")))
+    return (authors.distinct().groupBy("video_id")
+            .agg(F.count(F.lit(1)).cast("double").alias("authors")))
+
+APPROX_DISTINCT_AUTHORS_SQL = f"""
+WITH {_PAGE_CTES}
+SELECT video_id, CAST(count(DISTINCT author) AS DOUBLE) AS authors FROM page_comments
+WHERE author IS NOT NULL GROUP BY video_id
+"""
