@@ -25,6 +25,7 @@ from repscope.functions import jsonfields as J
 from repscope.functions.anchors import (SEARCH_RADIUS_KM, anchor_array, anchor_ord,
                                         haversine_km)
 from repscope.functions.text import strip_unicode
+from repscope.operators.spread import spread
 
 CORRUPT = "_corrupt_record"
 _JSON_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT}
@@ -52,7 +53,7 @@ def parse_object(text: Column, schema: str) -> Column:
 
 def _usable_searches(searches: DataFrame) -> DataFrame:
     parsed = parse_object(F.col("body"), SEARCH_BODY_SCHEMA)
-    return (searches.where(F.col("status") == 200)
+    return (spread(searches.where(F.col("status") == 200), "search_id")
             .withColumn("_j", parsed)
             .where(F.col("_j.items").isNotNull()))
 
@@ -69,18 +70,18 @@ def parse_search_responses(searches: DataFrame) -> DataFrame:
 def top_videos(searches: DataFrame, k: int = VIDEOS_PER_SEARCH) -> DataFrame:
     """Per (product, country): the first ``k`` distinct videos of the latest usable search.
 
-    The latest search is a ``max_by`` aggregate (partial per task), and the
+    The latest search is a ``row_number`` limit (pre-applied per task), and the
     de-duplication and cut to ``k`` happen inside each search's own item array.
     """
     vids = F.array_distinct(F.filter(F.transform("_j.items", lambda it: it["id"]["videoId"]),
                                      lambda v: v.isNotNull()))
+    w = Window.partitionBy("product", "country").orderBy(F.col("requested_at").desc(),
+                                                         F.col("search_id").desc())
     latest = (_usable_searches(searches).where(F.col("product").isNotNull())
               .select("product", "country", "search_id", "requested_at", vids.alias("vids"))
-              .groupBy("product", "country")
-              .agg(F.max_by(F.struct("search_id", "vids"),
-                            F.struct("requested_at", "search_id")).alias("s")))
-    return (latest.select("product", "country", F.col("s.search_id").alias("search_id"),
-                          F.posexplode(F.slice("s.vids", 1, k)).alias("video_rank", "video_id"))
+              .withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1))
+    return (latest.select("product", "country", "search_id",
+                          F.posexplode(F.slice("vids", 1, k)).alias("video_rank", "video_id"))
             .select("product", "country", F.col("video_rank").cast("int").alias("video_rank"),
                     "search_id", "video_id"))
 
@@ -88,12 +89,13 @@ def top_videos(searches: DataFrame, k: int = VIDEOS_PER_SEARCH) -> DataFrame:
 # ---------------------------------------------------------------- comment pages
 
 def _page_fetches(pages: DataFrame) -> DataFrame:
-    """Distinct fetches with their parse outcome; identical copies count once."""
+    """Fetches with their parse outcome. Identical copies of a fetch need no
+    de-duplication: they tie in the latest-fetch order, which keeps one."""
     body = parse_object(F.col("body"), COMMENT_BODY_SCHEMA)
     err = F.from_json(F.col("error"), ERROR_SCHEMA)
     disabled = F.coalesce(F.exists(err["error"]["errors"],
                                    lambda e: e["reason"] == "commentsDisabled"), F.lit(False))
-    return (pages.dropDuplicates(["page_id"])
+    return (spread(pages, "video_id", "page_no")
             .withColumn("_j", body)
             .withColumn("ok", (F.col("status") == 200) & F.col("_j").isNotNull())
             .withColumn("disabled", disabled))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from repscope.functions.text import TOKEN_PATTERN
+from repscope.operators.spread import spread
 
 SPECIAL_TOKENS = ["[PAD]", "[UNK]", "[CLS]", "[SEP]", "[MASK]"]
 PAD_ID = 0
@@ -96,7 +97,7 @@ def attention_mask(ids: Column) -> Column:
 
 def encode_for_training(reviews: DataFrame, vocab: list[str], text_col: str = "reviews") -> DataFrame:
     """Ids truncated to 512 and padded to the longest sequence of the data set, with masks."""
-    unpadded = reviews.withColumn("_ids", wordpiece_ids(F.col(text_col), vocab, MAX_LENGTH, pad=False))
+    unpadded = spread(reviews).withColumn("_ids", wordpiece_ids(F.col(text_col), vocab, MAX_LENGTH, pad=False))
     longest = unpadded.agg(F.max(F.size("_ids"))).first()[0] or 0
     padded = unpadded.withColumn("input_ids", pad_to(F.col("_ids"), longest)).drop("_ids")
     return padded.withColumn("attention_mask", attention_mask(F.col("input_ids")))
@@ -133,6 +134,7 @@ def onnx_scorer(model: str | bytes, vocab: list[str]):
     from repscope.operators.scoring import predict_class
 
     def score(df: DataFrame) -> DataFrame:
+        df = spread(df)
         ids = wordpiece_ids(F.coalesce(F.col("text"), F.lit("")), vocab)
         logits = onnx_logits(ids, model)
         return (df.withColumn("logits", F.when(F.col("text").isNotNull(), logits))

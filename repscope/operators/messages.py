@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from repscope.functions import jsonfields as J
 from repscope.functions.anchors import ANCHOR_COUNTRIES
+from repscope.operators.spread import spread
 
 TOPIC = "youtube"
 VALUE_FIELDS = ("updated_at", "text", "country", "product")
@@ -20,6 +21,8 @@ VALUE_FIELDS = ("updated_at", "text", "country", "product")
 
 def _parsed(messages: DataFrame) -> DataFrame:
     value_text = J.utf8_text(F.col("value"))
+    if not messages.isStreaming:
+        messages = spread(messages, "partition", "offset")
     return (messages
             .withColumn("_v", J.parse_variant(value_text))
             .withColumn("_k", J.parse_variant(J.utf8_text(F.col("key")))))

@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from repscope.functions.text import STOP_WORDS, term_tokens
+from repscope.operators.spread import spread
 
 _STOP_SQL = ", ".join(f"'{w}'" for w in STOP_WORDS)
 
 
 def _token_counts(scored: DataFrame, group: list[str]) -> DataFrame:
     """(group..., token, n) counts of kept tokens, rows with null text adding nothing."""
-    toks = (scored.where(F.col("text").isNotNull())
+    toks = (spread(scored.where(F.col("text").isNotNull()))
             .select(*group, F.explode(term_tokens(F.col("text"))).alias("token")))
     return toks.groupBy(*group, "token").agg(F.count(F.lit(1)).alias("n"))
 
@@ -89,7 +90,7 @@ def approx_term_counts(scored: DataFrame, min_share: float = 0.01) -> DataFrame:
 def collocations(scored: DataFrame, min_count: int = 2, min_llr: float = 30.0) -> DataFrame:
     """Two-word phrases of consecutive kept tokens within one comment, kept by
     Dunning's log-likelihood ratio (G-test on the 2x2 contingency table)."""
-    toks = (scored.where(F.col("text").isNotNull())
+    toks = (spread(scored.where(F.col("text").isNotNull()))
             .select("product", term_tokens(F.col("text")).alias("t"))
             .where(F.size("t") >= 2))
     pairs = toks.select("product", F.explode(F.zip_with(

@@ -43,7 +43,10 @@ def write_results(rows: DataFrame, root: str, clear_products: DataFrame | None =
         empty = (clear_products.select("product").distinct()
                  .join(rows.select("product").distinct(), "product", "left_anti"))
         data = data.unionByName(_conform(empty).withColumn("placeholder", F.lit(True)))
+    # The rebalance hint clusters each product's rows into few files while
+    # adaptive execution splits a hot product over several writers.
     (data.withColumn("product_key", product_key(F.col("product")))
+     .hint("rebalance", "product_key")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("product_key").parquet(root))
 
