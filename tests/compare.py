@@ -50,7 +50,7 @@ def rows_of(pdf: pd.DataFrame, columns: list[str]) -> Counter:
 def compare(spark_df, con, sql: str) -> tuple[bool, str]:
     columns = spark_df.columns
     got = rows_of(spark_df.toPandas(), columns)
-    want_pdf = con.execute(sql).to_arrow_table().to_pandas(date_as_object=True)
+    want_pdf = con.sql(sql).to_arrow_table().to_pandas(date_as_object=True)
     missing = [c for c in columns if c not in want_pdf.columns]
     if missing:
         return False, f"reference lacks columns {missing}"
