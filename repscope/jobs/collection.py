@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from repscope.operators import collect as C
 from repscope.operators.messages import encode_messages
+from repscope.plans.refresh import refresh_requested
 from repscope.session import work_path
+from repscope.sources.results_store import write_results
 from repscope.sources.log import write_topic
 from repscope.sources.tables import read_table
 
@@ -74,8 +76,14 @@ def comment_page_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def process_run_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.process_run_requests(read_table(spark, data_dir, "run_requests"),
-                                  read_table(spark, data_dir, "scored_comments"))
+    """Request status per product; products without stored results are collected
+    from the saved responses, published, scored and stored."""
+    root = work_path(spark, "results")
+    stored = read_table(spark, data_dir, "scored_comments")
+    write_results(stored, root)
+    refresh_requested(read_table(spark, data_dir, "run_requests"), stored, _searches(spark, data_dir),
+                      _pages(spark, data_dir), root, work_path(spark, "requested-messages"))
+    return C.process_run_requests(read_table(spark, data_dir, "run_requests"), stored)
 
 
 def pending_products(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from repscope.operators import messages as M
 from repscope.operators import scoring as S
+from repscope.plans.scoring import score_valid_messages
+from repscope.session import work_path
 from repscope.sources.tables import read_table
 
 
@@ -24,6 +26,10 @@ def encode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message's validation reason; bad messages are written to a quarantine
+    table and only valid ones are scored and stored."""
+    score_valid_messages(_messages(spark, data_dir), work_path(spark, "results"),
+                         work_path(spark, "quarantine"))
     return M.quarantine_messages(_messages(spark, data_dir))
 
 

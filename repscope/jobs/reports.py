@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from repscope.operators import reports as R
 from repscope.operators import terms as T
+from repscope.plans.reporting import write_dashboard_tables
+from repscope.session import work_path
 from repscope.sources.tables import read_table
 
 
@@ -36,7 +38,10 @@ def list_countries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reputation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.reputation_report(_scored(spark, data_dir))
+    """Writes the dashboard's tables (summary, verdicts, report, top terms) and
+    returns the per product and country report."""
+    paths = write_dashboard_tables(_scored(spark, data_dir), work_path(spark, "dashboard"))
+    return spark.read.parquet(paths["country_report"])
 
 
 def product_reputation_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

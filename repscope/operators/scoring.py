@@ -79,3 +79,13 @@ def word_list_scored_sql(decoded_sql: str) -> str:
 SELECT *, CASE WHEN text IS NOT NULL THEN CAST(pos_hits > neg_hits AS INTEGER) END AS sentiment
 FROM ({_word_list_sql(decoded_sql)})
 """
+
+
+def select_text(df: DataFrame) -> DataFrame:
+    """Only the comment text."""
+    return df.select("text")
+
+
+def select_sentiment(df: DataFrame, scorer: Scorer = word_list_scorer) -> DataFrame:
+    """Score the text and keep only the label."""
+    return scorer(df).select("sentiment")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repscope.operators.messages import decode_messages
+from repscope.operators.messages import decode_messages, split_valid
 from repscope.operators.scoring import Scorer, word_list_scorer
 from repscope.sources.results_store import write_results
 
@@ -34,3 +34,13 @@ def score_products(messages: DataFrame, store_root: str, scorer: Scorer = word_l
     scored = score_messages(messages, scorer, default_product)
     write_results(scored, store_root, requested_products)
     return scored
+
+
+def score_valid_messages(messages: DataFrame, store_root: str, quarantine_root: str,
+                         scorer: Scorer = word_list_scorer) -> None:
+    """Route messages breaking a validation rule, with their raw key, value and
+    reason, to the quarantine table; score and store only valid ones."""
+    good, bad = split_valid(messages)
+    bad.select("key", "value", "topic", "partition", "offset", "timestamp", "reason") \
+        .write.mode("append").parquet(quarantine_root)
+    write_results(score_messages(good, scorer), store_root)

@@ -104,3 +104,22 @@ def test_run_request_defaults(spark):
     stored = spark.createDataFrame([("Nova X",)], "product STRING")
     out = {r.product: (r.requests, r.stored) for r in C.process_run_requests(requests, stored).collect()}
     assert out == {"samsung S24": (7, False), "Nova X": (1, True), "nova x": (1, False)}
+
+
+def test_refresh_collects_and_stores_pending_products(spark, scratch):
+    from repscope.plans.refresh import refresh_requested
+    from repscope.sources.results_store import read_results, write_results
+    from tests.builders import scored_df
+
+    # Requests, searches and pages are made up for the test.
+    requests = spark.createDataFrame([(1, None, "api", '{"product_name": "P"}'), (2, None, "api", '{"product_name": "S"}')],
+                                     "request_id BIGINT, requested_at TIMESTAMP, source STRING, conf STRING")
+    stored = scored_df(spark, [("S", 0, "France", None, "old", 1)])
+    root = f"{scratch}/store"
+    write_results(stored, root)
+    searches = searches_df(spark, [("P", "Japan", ["v1"]), ("S", "Japan", ["v1"])])
+    pages = pages_df(spark, [("v1", 0, 4)])
+    status = {r.product: r.stored for r in refresh_requested(requests, stored, searches, pages, root).collect()}
+    assert status == {"P": False, "S": True}
+    got = sorted((r.product, r.seq) for r in read_results(spark, root).collect())
+    assert got == [("P", 0), ("P", 1), ("P", 2), ("P", 3), ("S", 0)]
