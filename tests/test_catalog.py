@@ -90,3 +90,40 @@ def test_upsert_is_idempotent_and_keeps_successes(spark, scratch):
     upsert_pages(spark, later, path, buckets=4)
     got = sorted((r.url, r.page_id) for r in read_current_pages(spark, path).collect())
     assert got == [(f"{BASE}/a", 1), (f"{BASE}/b", 11)]
+
+
+def brute_force_parts(pdf):
+    """Options, titles and links found with plain regular expressions (this markup is regular)."""
+    import html as H
+    import re
+
+    opts, titles_, links_ = {}, {}, {}
+    for url, h in zip(pdf.url, pdf.html):
+        base = "/".join(url.split("/")[:3])
+        m = re.search(r'<select id="searchDropdownBox"[^>]*>(.*?)(</select>|$)', h, re.S)
+        if m:
+            for i, o in enumerate(re.findall(r"<option[^>]*>(.*?)</option>", m.group(1), re.S)):
+                opts[(url, i)] = H.unescape(o)
+        main = re.findall(rf'<span class="{MAIN}">(.*?)</span>', h, re.S)
+        fallback = re.findall(rf'<span class="{FALLBACK}">(.*?)</span>', h, re.S)
+        for i, x in enumerate(main or fallback):
+            titles_[(url, i)] = "".join(p.strip() for p in re.split(r"<[^>]+>", H.unescape(x)))
+        for i, li in enumerate(re.findall(r'<li class="[^"]*apb-browse-refinements-indent-2[^"]*">(.*?)</li>', h, re.S)):
+            span = re.search(r'<span dir="auto">(.*?)</span>', li, re.S)
+            anchor = re.search(r"<a\b[^>]*?>", li)
+            href = re.search(r'href="([^"]*)"', anchor.group(0)) if anchor else None
+            name = H.unescape(span.group(1)).strip() if span else None
+            if name and href:
+                links_[(url, i)] = (name, base + H.unescape(href.group(1)))
+    return opts, titles_, links_
+
+
+def test_extraction_matches_brute_force_on_saved_pages(spark, sf001):
+    from repscope.sources.tables import read_table
+
+    pages = read_table(spark, sf001, "catalog_pages")
+    current = K.current_pages(pages).toPandas()
+    opts, titles_, links_ = brute_force_parts(current)
+    assert {(r.url, r.pos): r.name for r in K.extract_departments(pages).collect()} == opts
+    assert {(r.url, r.pos): r.title for r in K.extract_product_titles(pages).collect()} == titles_
+    assert {(r.page_url, r.pos): (r.name, r.url) for r in K.extract_category_links(pages).collect()} == links_
