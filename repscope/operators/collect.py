@@ -32,8 +32,8 @@ _JSON_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT}
 
 SEARCH_BODY_SCHEMA = f"items ARRAY<STRUCT<id: STRUCT<kind: STRING, videoId: STRING>>>, {CORRUPT} STRING"
 COMMENT_BODY_SCHEMA = (
-    "nextPageToken STRING, items ARRAY<STRUCT<snippet: STRUCT<topLevelComment: STRUCT<"
-    "snippet: STRUCT<textOriginal: STRING, publishedAt: STRING, updatedAt: STRING, "
+    "items ARRAY<STRUCT<snippet: STRUCT<topLevelComment: STRUCT<"
+    "snippet: STRUCT<textOriginal: STRING, publishedAt: STRING, "
     f"authorDisplayName: STRING, likeCount: STRING>>>>>, {CORRUPT} STRING")
 ERROR_SCHEMA = "error STRUCT<code: STRING, errors: ARRAY<STRUCT<reason: STRING>>>"
 
@@ -89,61 +89,75 @@ def top_videos(searches: DataFrame, k: int = VIDEOS_PER_SEARCH) -> DataFrame:
 # ---------------------------------------------------------------- comment pages
 
 def _page_fetches(pages: DataFrame) -> DataFrame:
-    """Fetches with their parse outcome. Identical copies of a fetch need no
-    de-duplication: they tie in the latest-fetch order, which keeps one."""
+    """Every fetch with its outcome, the body parsed once into a compact ``comments`` array.
+
+    Identical copies of a fetch need no de-duplication: they tie in the
+    latest-fetch order, which keeps one of them.
+    """
     body = parse_object(F.col("body"), COMMENT_BODY_SCHEMA)
-    err = F.from_json(F.col("error"), ERROR_SCHEMA)
-    disabled = F.coalesce(F.exists(err["error"]["errors"],
-                                   lambda e: e["reason"] == "commentsDisabled"), F.lit(False))
+    ok = (F.col("status") == 200) & body.isNotNull()
+    snippet = lambda it: it["snippet"]["topLevelComment"]["snippet"]
+    comments = F.transform(body["items"], lambda it: F.struct(
+        snippet(it)["publishedAt"].alias("updated_at"), snippet(it)["textOriginal"].alias("text"),
+        snippet(it)["authorDisplayName"].alias("author"), snippet(it)["likeCount"].alias("like_count")))
     return (spread(pages, "video_id", "page_no")
-            .withColumn("_j", body)
-            .withColumn("ok", (F.col("status") == 200) & F.col("_j").isNotNull())
-            .withColumn("disabled", disabled))
+            .select("video_id", "page_no", "page_id", "fetched_at", ok.alias("ok"),
+                    F.when(ok, comments).alias("comments")))
+
 
+def _latest_pages(pages: DataFrame) -> DataFrame:
+    """The latest fetch (fetched_at, then page_id) of each (video_id, page_no).
 
-def _latest_fetches(fetches: DataFrame) -> DataFrame:
-    """The latest fetch (fetched_at, then page_id) of each (video_id, page_no)."""
+    Every consumer reads the same columns, so the plans built from it share
+    one shuffle and the bodies are parsed once.
+    """
     w = Window.partitionBy("video_id", "page_no").orderBy(F.col("fetched_at").desc(),
                                                           F.col("page_id").desc())
-    return fetches.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    return (_page_fetches(pages).withColumn("_rn", F.row_number().over(w))
+            .where(F.col("_rn") == 1)
+            .select("video_id", "page_no", "page_id", "ok", "comments"))
+
+
+def _disabled_videos(pages: DataFrame) -> DataFrame:
+    """Videos with any fetch whose error says comments are disabled (reads only the error)."""
+    err = F.from_json(F.col("error"), ERROR_SCHEMA)
+    disabled = F.exists(err["error"]["errors"], lambda e: e["reason"] == "commentsDisabled")
+    return pages.where(F.coalesce(disabled, F.lit(False))).select("video_id").distinct()
 
 
 def parse_comment_pages(pages: DataFrame) -> DataFrame:
     """One row per top-level comment of each page's latest, successful fetch."""
-    latest = _latest_fetches(_page_fetches(pages)).where(F.col("ok"))
+    latest = _latest_pages(pages).where(F.col("ok"))
     items = latest.select("video_id", "page_no", "page_id",
-                          F.posexplode("_j.items").alias("item_pos", "item"))
-    s = F.col("item.snippet.topLevelComment.snippet")
+                          F.posexplode("comments").alias("item_pos", "c"))
     return items.select(
         "video_id", "page_no", F.col("item_pos").cast("int").alias("item_pos"), "page_id",
-        s["publishedAt"].alias("updated_at"), s["textOriginal"].alias("text"),
-        s["authorDisplayName"].alias("author"),
-        F.expr("try_cast(item.snippet.topLevelComment.snippet.likeCount AS BIGINT)").alias("like_count"))
+        F.col("c.updated_at").alias("updated_at"), F.col("c.text").alias("text"),
+        F.col("c.author").alias("author"),
+        F.expr("try_cast(c.like_count AS BIGINT)").alias("like_count"))
 
 
 def drop_failed_pages(pages: DataFrame) -> DataFrame:
     """Usable pages: per video, pages 0.. up to the first failed or missing one;
     none at all when any fetch says comments are disabled."""
-    fetches = _page_fetches(pages)
-    disabled = fetches.groupBy("video_id").agg(F.bool_or("disabled").alias("disabled"))
-    latest = (_latest_fetches(fetches)
+    latest = (_latest_pages(pages)
               .select("video_id", "page_no", "page_id", "ok",
-                      F.coalesce(F.size("_j.items"), F.lit(0)).cast("int").alias("n_items")))
+                      F.coalesce(F.size("comments"), F.lit(0)).cast("int").alias("n_items")))
     nums = latest.select("video_id", "page_no")
     # The first missing page number: 0 when page 0 is absent, otherwise one past a
     # page whose successor is absent.
     gaps = (nums.join(nums.select("video_id", (F.col("page_no") - 1).alias("page_no")),
                       ["video_id", "page_no"], "left_anti")
             .select("video_id", (F.col("page_no") + 1).alias("stop")))
+    disabled = _disabled_videos(pages).withColumn("disabled", F.lit(True))
     per_video = (latest.groupBy("video_id").agg(
         F.min(F.when(~F.col("ok"), F.col("page_no"))).alias("first_failed"),
         F.bool_or(F.col("page_no") == 0).alias("has_first"))
         .join(gaps.groupBy("video_id").agg(F.min("stop").alias("first_missing")), "video_id", "left")
         .join(disabled, "video_id", "left")
         .select("video_id",
-                F.when(F.col("disabled") | ~F.col("has_first"), F.lit(0))
-                .otherwise(F.least(F.coalesce("first_failed", "first_missing"),
-                                   F.coalesce("first_missing", "first_failed")))
+                F.when(F.col("disabled").isNotNull() | ~F.col("has_first"), F.lit(0))
+                .otherwise(F.least("first_failed", "first_missing"))
                 .alias("n_kept")))
     return (latest.join(per_video, "video_id")
             .where(F.col("page_no") < F.col("n_kept"))
