@@ -9,7 +9,6 @@ from repscope.operators import collect as C
 from repscope.operators.messages import encode_messages
 from repscope.plans.refresh import refresh_requested
 from repscope.session import work_path
-from repscope.sources.results_store import write_results
 from repscope.sources.log import write_topic
 from repscope.sources.tables import read_table
 
@@ -76,14 +75,14 @@ def comment_page_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def process_run_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Request status per product; products without stored results are collected
-    from the saved responses, published, scored and stored."""
-    root = work_path(spark, "results")
+    """Request status per product. Stored comments are reused as they are;
+    products without them are collected from the saved responses, published,
+    scored and written to a new store."""
     stored = read_table(spark, data_dir, "scored_comments")
-    write_results(stored, root)
-    refresh_requested(read_table(spark, data_dir, "run_requests"), stored, _searches(spark, data_dir),
-                      _pages(spark, data_dir), root, work_path(spark, "requested-messages"))
-    return C.process_run_requests(read_table(spark, data_dir, "run_requests"), stored)
+    requests = read_table(spark, data_dir, "run_requests")
+    refresh_requested(requests, stored, _searches(spark, data_dir), _pages(spark, data_dir),
+                      work_path(spark, "results"), work_path(spark, "requested-messages"))
+    return C.process_run_requests(requests, stored)
 
 
 def pending_products(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,14 +16,19 @@ def refresh_requested(requests: DataFrame, stored: DataFrame, searches: DataFram
     """Resolve requests; for products without stored results, run collection on the
     saved responses, publish the messages (when ``log_target`` is given), score
     them and store them. Returns the per-product request status."""
-    from repscope.sources.log import write_topic
+    from repscope.plans.scoring import score_messages
+    from repscope.sources.log import read_topic, write_topic
 
     status = process_run_requests(requests, stored)
     pending, _reused = split_requests(status)
     wanted = pending.select("product")
     rows = collect_comments(searches.join(wanted, "product", "left_semi"), pages)
     if log_target is not None:
+        # Publish, then score what the log holds, as the scoring job would;
+        # the collection plan runs once.
         write_topic(encode_messages(rows), log_target)
-    scored = scorer(rows.select("product", "seq", "country", "updated_at", "text"))
+        scored = score_messages(read_topic(requests.sparkSession, log_target), scorer)
+    else:
+        scored = scorer(rows.select("product", "seq", "country", "updated_at", "text"))
     write_results(scored, store_root, clear_products=wanted)
     return status
