@@ -96,7 +96,9 @@ def _page_fetches(pages: DataFrame) -> DataFrame:
     """
     body = parse_object(F.col("body"), COMMENT_BODY_SCHEMA)
     ok = (F.col("status") == 200) & body.isNotNull()
-    snippet = lambda it: it["snippet"]["topLevelComment"]["snippet"]
+    def snippet(item):
+        return item["snippet"]["topLevelComment"]["snippet"]
+
     comments = F.transform(body["items"], lambda it: F.struct(
         snippet(it)["publishedAt"].alias("updated_at"), snippet(it)["textOriginal"].alias("text"),
         snippet(it)["authorDisplayName"].alias("author"), snippet(it)["likeCount"].alias("like_count")))
@@ -336,7 +338,7 @@ def videos_near_anchor(videos: DataFrame, searches: DataFrame,
     return matched.select("product", "country", "video_id", "distance_km", "relevance")
 
 
-# Reference SQL (DuckDB) restating the collection rules, over views named like the tables.
+# SQL (DuckDB) stating the expected result restating the collection rules, over views named like the tables.
 _OBJ = "(CASE WHEN json_valid({c}) THEN json_type({c}) END = 'OBJECT')"
 
 _SEARCH_CTES = f"""

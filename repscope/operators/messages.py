@@ -137,7 +137,7 @@ def union_comments(stored: DataFrame, decoded: DataFrame) -> DataFrame:
     return s.unionByName(d)
 
 
-# Reference SQL (DuckDB) for the decoded message view used by the queries below.
+# SQL (DuckDB) stating the expected result for the decoded message view used by the queries below.
 DECODED_MESSAGES_SQL = """
 WITH raw AS (
   SELECT partition, "offset", "timestamp", key, value,

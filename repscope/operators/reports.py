@@ -194,7 +194,7 @@ def approx_comment_length_quantiles(scored: DataFrame, accuracy: int = 10000) ->
                     F.col("q")[1].cast("double").alias("p90")))
 
 
-# Reference SQL (DuckDB) for the reports above, over a view named scored_comments.
+# SQL (DuckDB) stating the expected result for the reports above, over a view named scored_comments.
 REPUTATION_SUMMARY_SQL = """
 SELECT product, count(*) AS total, CAST(count(*) FILTER (WHERE sentiment = 1) AS BIGINT) AS positive,
        CAST(count(*) FILTER (WHERE sentiment = 0) AS BIGINT) AS negative

@@ -74,7 +74,7 @@ FROM d
 
 
 def word_list_scored_sql(decoded_sql: str) -> str:
-    """Reference SQL (DuckDB): decoded rows with word-list hits and sentiment."""
+    """SQL (DuckDB) stating the expected result: decoded rows with word-list hits and sentiment."""
     return f"""
 SELECT *, CASE WHEN text IS NOT NULL THEN CAST(pos_hits > neg_hits AS INTEGER) END AS sentiment
 FROM ({_word_list_sql(decoded_sql)})

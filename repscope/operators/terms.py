@@ -122,7 +122,7 @@ def collocations(scored: DataFrame, min_count: int = 2, min_llr: float = 30.0) -
                     F.col("c12").alias("n"), "llr"))
 
 
-# Reference SQL (DuckDB) over a view named scored_comments.
+# SQL (DuckDB) stating the expected result over a view named scored_comments.
 _TOKENS_SQL = f"""
 toks AS (
   SELECT s.*, t.token

@@ -1,4 +1,4 @@
-"""Compare a Spark result with a DuckDB reference query over the same tables."""
+"""Compare a Spark result with a DuckDB statement of the expected result over the same tables."""
 
 from __future__ import annotations
 
@@ -53,11 +53,11 @@ def compare(spark_df, con, sql: str) -> tuple[bool, str]:
     want_pdf = con.sql(sql).to_arrow_table().to_pandas(date_as_object=True)
     missing = [c for c in columns if c not in want_pdf.columns]
     if missing:
-        return False, f"reference lacks columns {missing}"
+        return False, f"expected result lacks columns {missing}"
     want = rows_of(want_pdf, columns)
     if got == want:
         return True, f"{sum(got.values())} rows equal"
     extra = list((got - want).items())[:3]
     lack = list((want - got).items())[:3]
-    return False, (f"spark {sum(got.values())} rows, reference {sum(want.values())}; "
-                   f"only in spark {extra}; only in reference {lack}")
+    return False, (f"spark {sum(got.values())} rows, expected {sum(want.values())}; "
+                   f"only in spark {extra}; only in expected {lack}")
