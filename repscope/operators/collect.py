@@ -302,14 +302,15 @@ def _grams(text: Column, n: int) -> Column:
 
 
 def videos_near_anchor(videos: DataFrame, searches: DataFrame,
-                       radius_km: float = SEARCH_RADIUS_KM, gram: int = 3) -> DataFrame:
+                       radius_km: float = SEARCH_RADIUS_KM, gram: int = 8) -> DataFrame:
     """Videos within ``radius_km`` of an anchor whose title contains a searched product.
 
     The radius filter runs first (each video against the five literal
-    anchors). The substring match is made an equi-join: a title position
-    joins a product on the product's leading ``gram`` characters, and the
-    match is confirmed with ``locate`` at exactly the first occurrence, so
-    there is no cross product of titles and products.
+    anchors). The substring match is made an equi-join: each title position
+    joins the products whose first ``gram`` characters (all of them, for
+    shorter names) start there, and the match is confirmed with ``locate``
+    at exactly the first occurrence. Long keys keep the candidates close to
+    the true matches, and no title meets a product that shares no prefix.
     """
     near = (videos.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
             .select("video_id", "title", "relevance", "latitude", "longitude",
@@ -324,11 +325,14 @@ def videos_near_anchor(videos: DataFrame, searches: DataFrame,
                 .where(F.char_length("lp") > 0)
                 .withColumn("n", F.least(F.char_length("lp"), F.lit(gram)))
                 .withColumn("gram", F.substring("lp", 1, gram)))
+    # The key lengths in use: at most ``gram`` small integers.
+    lengths = sorted(r.n for r in products.select("n").distinct().collect())
+
     def tagged_grams(n):
         return F.transform(_grams(F.col("lt"), n), lambda g: F.struct(
             F.lit(n).alias("n"), g["pos"].alias("pos"), g["gram"].alias("gram")))
 
-    all_grams = F.flatten(F.array(*[tagged_grams(n) for n in range(1, gram + 1)]))
+    all_grams = F.flatten(F.array(*[tagged_grams(n) for n in lengths])) if lengths else F.array()
     title_grams = near.select("*", F.explode(all_grams).alias("g"))
     title_grams = title_grams.select("video_id", "lt", "relevance", "country", "distance_km",
                                      F.col("g.n").alias("n"), F.col("g.pos").alias("pos"),
@@ -338,7 +342,7 @@ def videos_near_anchor(videos: DataFrame, searches: DataFrame,
     return matched.select("product", "country", "video_id", "distance_km", "relevance")
 
 
-# SQL (DuckDB) stating the expected result restating the collection rules, over views named like the tables.
+# SQL (DuckDB) stating the expected results of the collection rules, over views named like the tables.
 _OBJ = "(CASE WHEN json_valid({c}) THEN json_type({c}) END = 'OBJECT')"
 
 _SEARCH_CTES = f"""

@@ -24,20 +24,30 @@ from repscope.operators.spread import spread
 
 SPECIAL_TOKENS = ["[PAD]", "[UNK]", "[CLS]", "[SEP]", "[MASK]"]
 PAD_ID = 0
+# Words, or single characters that are neither word characters nor spaces.
+PIECE_PATTERN = r"[\p{L}\p{N}_]+|[^\s\p{L}\p{N}_]"
 MAX_LENGTH = 512
 
 
 def build_vocabulary(texts: DataFrame, text_col: str = "text", words: int = 6000,
                      chars: int = 2000) -> list[str]:
     """Special tokens, then the ``chars`` most frequent characters (alone and as
-    ``##`` continuations), then the ``words`` most frequent words."""
-    lowered = texts.where(F.col(text_col).isNotNull()).select(F.lower(text_col).alias("t"))
-    char_rows = (lowered.select(F.explode(F.split("t", "")).alias("c"))
-                 .where(~F.col("c").rlike(r"^\s*$"))
-                 .groupBy("c").count().orderBy(F.desc("count"), "c").limit(chars).collect())
-    word_rows = (lowered.select(F.explode(F.regexp_extract_all("t", F.lit(TOKEN_PATTERN), 0)).alias("w"))
-                 .where(F.char_length("w") > 1)
-                 .groupBy("w").count().orderBy(F.desc("count"), "w").limit(words).collect())
+    ``##`` continuations), then the ``words`` most frequent words.
+
+    Texts are split once into words and single punctuation marks, which are
+    counted with a partial aggregation; characters are counted over the
+    distinct pieces weighted by their counts, so no step emits a row per
+    character of the corpus. Only the two bounded top lists reach the driver.
+    """
+    pieces = (texts.where(F.col(text_col).isNotNull())
+              .select(F.explode(F.regexp_extract_all(F.lower(text_col), F.lit(PIECE_PATTERN), 0)).alias("w"))
+              .groupBy("w").agg(F.count(F.lit(1)).alias("n")))
+    char_rows = (pieces.select(F.explode(F.split("w", "")).alias("c"), "n")
+                 .where(F.col("c") != "")
+                 .groupBy("c").agg(F.sum("n").alias("n"))
+                 .orderBy(F.desc("n"), "c").limit(chars).collect())
+    word_rows = (pieces.where(F.col("w").rlike("^" + TOKEN_PATTERN + "$") & (F.char_length("w") > 1))
+                 .orderBy(F.desc("n"), "w").limit(words).collect())
     vocab = list(SPECIAL_TOKENS)
     seen = set(vocab)
     for token in [r.c for r in char_rows] + ["##" + r.c for r in char_rows] + [r.w for r in word_rows]:
@@ -97,7 +107,11 @@ def attention_mask(ids: Column) -> Column:
 
 def encode_for_training(reviews: DataFrame, vocab: list[str], text_col: str = "reviews") -> DataFrame:
     """Ids truncated to 512 and padded to the longest sequence of the data set, with masks."""
-    unpadded = spread(reviews).withColumn("_ids", wordpiece_ids(F.col(text_col), vocab, MAX_LENGTH, pad=False))
+    # Tokenize once: the ids are written to the checkpoint folder, then both the
+    # longest length and the padded output read them from there.
+    unpadded = (spread(reviews)
+                .withColumn("_ids", wordpiece_ids(F.col(text_col), vocab, MAX_LENGTH, pad=False))
+                .checkpoint(eager=True))
     longest = unpadded.agg(F.max(F.size("_ids"))).first()[0] or 0
     padded = unpadded.withColumn("input_ids", pad_to(F.col("_ids"), longest)).drop("_ids")
     return padded.withColumn("attention_mask", attention_mask(F.col("input_ids")))

@@ -1,6 +1,7 @@
 """The collector's rules on small hand-built pages and searches."""
 
 import pytest
+from pyspark.sql import functions as F
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -123,3 +124,22 @@ def test_refresh_collects_and_stores_pending_products(spark, scratch):
     assert status == {"P": False, "S": True}
     got = sorted((r.product, r.seq) for r in read_results(spark, root).collect())
     assert got == [("P", 0), ("P", 1), ("P", 2), ("P", 3), ("S", 0)]
+
+
+def test_videos_near_anchor_matches_substrings_within_radius(spark):
+    from datetime import datetime
+
+    # Videos and searches are made up for the test; Paris is the France anchor.
+    videos = spark.createDataFrame([
+        ("v1", "Unboxing the NOVA X2 pro!", 48.86, 2.36),      # about 1 km away
+        ("v2", "nova x2", 48.86, 4.0),                         # about 120 km away
+        ("v3", "Ax2 review", 48.9, 2.3),
+        ("v4", "Nova X2", None, None),
+        ("v5", "x2 x2 x2", 35.68, 139.76),                     # Tokyo
+    ], "video_id STRING, title STRING, latitude DOUBLE, longitude DOUBLE").select(
+        "video_id", "title", F.lit("c").alias("channel_title"), F.lit(datetime(2024, 1, 1)).alias("published_at"),
+        "latitude", "longitude", F.lit(0.5).alias("relevance"), F.lit(1).cast("bigint").alias("view_count"))
+    searches = searches_df(spark, [("Nova X2 Pro", "France", []), ("X2", "France", []), (None, "USA", [])])
+    got = sorted((r.product, r.country, r.video_id) for r in C.videos_near_anchor(videos, searches).collect())
+    assert got == [("Nova X2 Pro", "France", "v1"), ("X2", "France", "v1"), ("X2", "France", "v3"),
+                   ("X2", "Japan", "v5")]
