@@ -101,3 +101,8 @@ def videos_near_anchor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.approx_distinct_authors(_pages(spark, data_dir))
+
+
+def video_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word-list sentiment of each selected video's collected comments."""
+    return C.video_sentiment(C.collect_comments(_searches(spark, data_dir), _pages(spark, data_dir)))

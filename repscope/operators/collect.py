@@ -531,3 +531,39 @@ WITH {_PAGE_CTES}
 SELECT video_id, CAST(count(DISTINCT author) AS DOUBLE) AS authors FROM page_comments
 WHERE author IS NOT NULL GROUP BY video_id
 """
+
+
+def video_sentiment(collected: DataFrame, scorer=None) -> DataFrame:
+    """Per product, country and video: collected comments and their sentiment split,
+    to see which videos drive a country's verdict."""
+    from repscope.operators.scoring import word_list_scorer
+
+    scored = (scorer or word_list_scorer)(collected)
+    return (scored.groupBy("product", "country", "video_id").agg(
+        F.count(F.lit(1)).alias("comments"),
+        F.count_if(F.col("sentiment") == 1).alias("positive"),
+        F.count_if(F.col("sentiment") == 0).alias("negative"))
+        .withColumn("positive_share", F.when(F.col("positive") + F.col("negative") > 0,
+                                             F.col("positive") / (F.col("positive") + F.col("negative")))))
+
+
+def _video_sentiment_sql() -> str:
+    from repscope.functions.text import NEGATIVE_WORDS, POSITIVE_WORDS
+    from repscope.operators.scoring import hits_sql
+
+    return f"""
+WITH {_SEARCH_CTES}, {_PAGE_CTES}, {_SELECTION_CTES},
+s AS (
+  SELECT product, country, video_id,
+    CASE WHEN text IS NOT NULL THEN CASE WHEN {hits_sql('text', POSITIVE_WORDS)} > {hits_sql('text', NEGATIVE_WORDS)} THEN 1 ELSE 0 END END AS sentiment
+  FROM indexed
+)
+SELECT product, country, video_id, count(*) AS comments,
+       count(*) FILTER (WHERE sentiment = 1) AS positive, count(*) FILTER (WHERE sentiment = 0) AS negative,
+       CASE WHEN count(*) FILTER (WHERE sentiment IN (0, 1)) > 0
+            THEN count(*) FILTER (WHERE sentiment = 1) / count(*) FILTER (WHERE sentiment IN (0, 1)) END AS positive_share
+FROM s GROUP BY ALL
+"""
+
+
+VIDEO_SENTIMENT_SQL = _video_sentiment_sql()

@@ -33,10 +33,19 @@ def read_stream(spark: SparkSession, folder: str, schema: str, file_glob: str |
 
 
 def read_log_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
-                    kafka_servers: str | None = None, topic: str = "youtube") -> DataFrame:
+                    kafka_servers: str | None = None, topic: str = "youtube",
+                    max_offsets_per_trigger: int | None = None) -> DataFrame:
+    """The comment log as a stream: a Kafka topic, or a folder in the log's schema.
+
+    ``max_offsets_per_trigger`` bounds each micro-batch when catching up on a
+    large backlog, so one batch never has to hold the whole retained log.
+    """
     if kafka_servers:
-        return (spark.readStream.format("kafka").option("kafka.bootstrap.servers", kafka_servers)
-                .option("subscribe", topic).option("startingOffsets", "earliest").load())
+        reader = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", kafka_servers)
+                  .option("subscribe", topic).option("startingOffsets", "earliest"))
+        if max_offsets_per_trigger:
+            reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+        return reader.load()
     return read_stream(spark, folder, SCHEMAS["messages"], file_glob)
 
 
