@@ -42,15 +42,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Stores, stream checkpoints and lineage cuts live there so that every
-    executor sees them and they survive the loss of any one machine.
+    executor sees them and they survive the loss of any one machine. When the
+    session names no such folder, a folder under its warehouse directory (where
+    the cluster keeps shared tables) is used and set as the checkpoint folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        spark.sparkContext.setCheckpointDir(f"{warehouse}/_repscope_checkpoints")
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise ValueError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by "
-            "the whole cluster (for example an object-store or HDFS path)")
     return root.rstrip("/")
 
 
