@@ -61,8 +61,7 @@ def message_reason(messages: DataFrame) -> DataFrame:
     v = F.col("_v")
     reason = (F.when(F.col("value").isNull(), "null_value")
               .when(~J.is_object(v), "bad_json")
-              .when(J.json_type(v, "$.product") != "STRING", "no_product")
-              .when(J.json_type(v, "$.product").isNull(), "no_product")
+              .when(F.coalesce(J.json_type(v, "$.product") != "STRING", F.lit(True)), "no_product")
               .when(F.coalesce(J.json_type(v, "$.text") != "STRING", F.lit(True)), "bad_text")
               .when(~F.coalesce(J.string_field(v, "$.country").isin(*ANCHOR_COUNTRIES), F.lit(False)),
                     "bad_country")

@@ -27,3 +27,22 @@ def test_cap_is_pre_limited_before_shuffle(spark, sf001):
 def test_country_filter_pushed_to_scan(spark, sf001):
     plan = plan_of(JR.filter_comments(spark, sf001))
     assert "PushedFilters: [IsNotNull(country), IsNotNull(sentiment), EqualTo(country,France)" in plan
+
+
+def test_hot_product_is_pre_aggregated_before_shuffle(spark, sf001):
+    for df in (JR.reputation_summary(spark, sf001), JR.term_frequencies(spark, sf001),
+               JR.sentiment_trend_weekly(spark, sf001)):
+        assert "partial_count" in plan_of(df)
+
+
+def test_top_terms_limit_runs_before_shuffle(spark, sf001):
+    plan = plan_of(JR.top_terms(spark, sf001))
+    assert plan.count("WindowGroupLimit") >= 2
+
+
+def test_no_cross_products(spark, sf001):
+    from repscope.jobs import collection as JC
+
+    for df in (JC.videos_near_anchor(spark, sf001), JC.collect_comments(spark, sf001), JC.search_plan(spark, sf001)):
+        plan = plan_of(df)
+        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
