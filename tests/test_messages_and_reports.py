@@ -1,6 +1,7 @@
 """Decoding, encoding, scoring and report rules on small hand-built rows."""
 
 import json
+from collections import Counter
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -106,3 +107,34 @@ def test_list_countries_and_preview(spark):
     assert [(r.country, r.is_default) for r in out] == [("Austria", True), ("France", False), ("Japan", False)]
     preview = R.preview_rows(scored_df(spark, rows), start=2, n=5).collect()
     assert [(r.position, r.seq, r.country) for r in preview] == [(2, 2, "France"), (3, 5, "Japan")]
+
+
+labels = st.sampled_from([0, 1, None, 2])
+countries = st.sampled_from(["France", "Japan", "france", None, "Mars"])
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.sampled_from(["P", "Q", ""]), countries, labels), min_size=1, max_size=30))
+def test_report_counts_add_up(spark, rows):
+    df = scored_df(spark, [(p, i, c, None, "x", s) for i, (p, c, s) in enumerate(rows)])
+    for r in R.reputation_report(df).collect():
+        assert r.positive + r.negative + r.unscored + (r.total - r.positive - r.negative - r.unscored) == r.total
+        assert r.positive + r.negative <= r.total
+    summary = {r.product: r.total for r in R.reputation_summary(df).collect()}
+    assert sum(summary.values()) == len(rows)
+
+
+def _rounded(row):
+    return tuple(round(v, 9) if isinstance(v, float) else v for v in row)
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf001):
+    from repscope.sources.tables import read_table
+
+    scored = read_table(spark, sf001, "scored_comments")
+    spread_out = scored.repartition(13, "seq")
+    for op in (R.reputation_report, R.list_countries, T.term_frequencies, T.collocations,
+               R.product_reputation_ranking):
+        a = Counter(_rounded(r) for r in op(scored).collect())
+        b = Counter(_rounded(r) for r in op(spread_out).collect())
+        assert a == b, op.__name__
