@@ -60,20 +60,38 @@ def _node(op: str, inputs: list[str], outputs: list[str], attrs: bytes = b"") ->
             + _str(4, op) + attrs)
 
 
-def word_list_model(vocab: list[str], positive: set[str], negative: set[str]) -> bytes:
-    """ONNX model bytes: logits = sum over tokens of [is negative word, is positive word]."""
+def word_list_model(vocab: list[str], positive: set[str], negative: set[str],
+                    with_mask: bool = False) -> bytes:
+    """ONNX model bytes: logits = sum over tokens of [is negative word, is positive word].
+
+    With ``with_mask`` the graph takes a second input, ``attention_mask``
+    (int64, same shape), and sums only over positions where it is 1.
+    """
     weights = []
     for token in vocab:
         weights += [1.0 if token in negative else 0.0, 1.0 if token in positive else 0.0]
-    axes = _str(1, "axes") + _int(20, ATTR_INTS) + _int(8, 1)
-    keep = _str(1, "keepdims") + _int(20, ATTR_INT) + _int(3, 0)
-    graph = (
-        _bytes(1, _node("Gather", ["weights", "input_ids"], ["per_token"], _bytes(5, _str(1, "axis") + _int(20, ATTR_INT) + _int(3, 0))))
-        + _bytes(1, _node("ReduceSum", ["per_token"], ["logits"], _bytes(5, axes) + _bytes(5, keep)))
-        + _str(2, "word_list_sentiment")
-        + _bytes(5, _tensor("weights", [len(vocab), 2], weights))
-        + _bytes(11, _value_info("input_ids", INT64, ["batch", "length"]))
-        + _bytes(12, _value_info("logits", FLOAT, ["batch", 2]))
-    )
+
+    def attr_int(name, value):
+        return _bytes(5, _str(1, name) + _int(20, ATTR_INT) + _int(3, value))
+
+    def attr_ints(name, values):
+        return _bytes(5, _str(1, name) + _int(20, ATTR_INTS) + b"".join(_int(8, v) for v in values))
+
+    nodes = [_node("Gather", ["weights", "input_ids"], ["per_token"], attr_int("axis", 0))]
+    summed = "per_token"
+    if with_mask:
+        nodes += [_node("Cast", ["attention_mask"], ["mask_f"], attr_int("to", FLOAT)),
+                  _node("Unsqueeze", ["mask_f"], ["mask_3d"], attr_ints("axes", [2])),
+                  _node("Mul", ["per_token", "mask_3d"], ["masked"])]
+        summed = "masked"
+    nodes.append(_node("ReduceSum", [summed], ["logits"], attr_ints("axes", [1]) + attr_int("keepdims", 0)))
+    inputs = [_value_info("input_ids", INT64, ["batch", "length"])]
+    if with_mask:
+        inputs.append(_value_info("attention_mask", INT64, ["batch", "length"]))
+    graph = (b"".join(_bytes(1, n) for n in nodes)
+             + _str(2, "word_list_sentiment")
+             + _bytes(5, _tensor("weights", [len(vocab), 2], weights))
+             + b"".join(_bytes(11, i) for i in inputs)
+             + _bytes(12, _value_info("logits", FLOAT, ["batch", 2])))
     opset = _str(1, "") + _int(2, 11)
     return _int(1, 7) + _str(2, "repscope") + _bytes(7, graph) + _bytes(8, opset)

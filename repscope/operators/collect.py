@@ -509,6 +509,18 @@ WHERE d.distance_km <= 100
 """
 
 
+def top_nearby_videos(near: DataFrame, k: int = VIDEOS_PER_SEARCH) -> DataFrame:
+    """Per (product, country): the ``k`` most relevant matching videos (ties by video_id),
+    an alternative to saved search results as the input of ``tag_comments``.
+
+    A ``row_number`` limit, pre-applied in every task before the shuffle."""
+    w = Window.partitionBy("product", "country").orderBy(F.col("relevance").desc(), F.col("video_id"))
+    return (near.withColumn("video_rank", (F.row_number().over(w) - 1).cast("int"))
+            .where(F.col("video_rank") < k)
+            .select("product", "country", "video_rank", F.lit(None).cast("bigint").alias("search_id"),
+                    "video_id"))
+
+
 def approx_distinct_authors(pages: DataFrame, method: str = "pairs", rsd: float = 0.01) -> DataFrame:
     """Per video: distinct non-null comment authors, in one aggregation pass.
 

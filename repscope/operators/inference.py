@@ -132,10 +132,17 @@ def onnx_logits(ids: Column, model: str | bytes, length: int = MAX_LENGTH, batch
         options.intra_op_num_threads = 1
         options.inter_op_num_threads = 1
         session = ort.InferenceSession(model, options, providers=["CPUExecutionProvider"])
-        input_name = session.get_inputs()[0].name
+        names = [i.name for i in session.get_inputs()]
+        # Graphs that take an attention mask get one derived from the pad id;
+        # graphs without one see the fixed-length padded ids only.
+        mask_name = next((n for n in names[1:] if "mask" in n), None)
 
         def predict(batch: np.ndarray) -> np.ndarray:
-            return session.run(None, {input_name: batch.astype(np.int64)})[0].astype(np.float32)
+            ids = batch.astype(np.int64)
+            feed = {names[0]: ids}
+            if mask_name:
+                feed[mask_name] = (ids != PAD_ID).astype(np.int64)
+            return session.run(None, feed)[0].astype(np.float32)
         return predict
 
     udf = predict_batch_udf(make_predict_fn, return_type=T.ArrayType(T.FloatType()),

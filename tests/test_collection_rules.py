@@ -143,3 +143,11 @@ def test_videos_near_anchor_matches_substrings_within_radius(spark):
     got = sorted((r.product, r.country, r.video_id) for r in C.videos_near_anchor(videos, searches).collect())
     assert got == [("Nova X2 Pro", "France", "v1"), ("X2", "France", "v1"), ("X2", "France", "v3"),
                    ("X2", "Japan", "v5")]
+
+
+def test_nearby_videos_ranked_by_relevance(spark):
+    near = spark.createDataFrame(
+        [("P", "France", f"v{i}", 1.0, r) for i, r in enumerate([0.1, 0.9, 0.5, 0.9, 0.2, 0.3, 0.05])],
+        "product STRING, country STRING, video_id STRING, distance_km DOUBLE, relevance DOUBLE")
+    rows = sorted(C.top_nearby_videos(near).collect(), key=lambda r: r.video_rank)
+    assert [r.video_id for r in rows] == ["v1", "v3", "v2", "v5", "v4"]

@@ -71,3 +71,14 @@ def test_onnx_scoring_equals_direct_runtime(spark):
         direct = session.run(None, {"input_ids": np.array([ids], dtype=np.int64)})[0][0]
         assert list(row.logits) == [float(x) for x in direct]
     assert [r.sentiment for r in out] == [1, 0, 0, None]
+
+
+def test_onnx_mask_input_hides_padding(spark):
+    # A made-up vocabulary where the pad token counts as positive, so padding shows unless masked.
+    vocab = I.SPECIAL_TOKENS + ["good", "bad"]
+    positive = {"good", "[PAD]"}
+    df = spark.createDataFrame([("good bad bad",)], "text STRING")
+    plain = I.onnx_scorer(word_list_model(vocab, positive, {"bad"}), vocab)(df).first()
+    masked = I.onnx_scorer(word_list_model(vocab, positive, {"bad"}, with_mask=True), vocab)(df).first()
+    assert list(masked.logits) == [2.0, 1.0] and masked.sentiment == 0
+    assert plain.logits[1] > 100 and plain.sentiment == 1
