@@ -33,8 +33,14 @@ def drop_failed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.drop_failed_pages(_pages(spark, data_dir))
 
 
+def _capped(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Capped comments, reading the parsed pages from a checkpoint (parsed once)."""
+    pages = _pages(spark, data_dir)
+    return C.cap_per_video(pages, latest=C.latest_pages(pages, materialize=True))
+
+
 def cap_per_video(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.cap_per_video(_pages(spark, data_dir))
+    return _capped(spark, data_dir)
 
 
 def top_videos(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,24 +48,24 @@ def top_videos(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tag_comments(spark: SparkSession, data_dir: str) -> DataFrame:
-    tagged = C.tag_comments(C.top_videos(_searches(spark, data_dir)), C.cap_per_video(_pages(spark, data_dir)))
+    tagged = C.tag_comments(C.top_videos(_searches(spark, data_dir)), _capped(spark, data_dir))
     return tagged.drop("page_no", "item_pos")
 
 
 def country_quota(spark: SparkSession, data_dir: str) -> DataFrame:
-    tagged = C.tag_comments(C.top_videos(_searches(spark, data_dir)), C.cap_per_video(_pages(spark, data_dir)))
+    tagged = C.tag_comments(C.top_videos(_searches(spark, data_dir)), _capped(spark, data_dir))
     return C.country_quota(tagged).drop("page_no", "item_pos")
 
 
 def message_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = C.collect_comments(_searches(spark, data_dir), _pages(spark, data_dir))
+    rows = C.collect_comments(_searches(spark, data_dir), _pages(spark, data_dir), materialize=True)
     return rows.select("product", "seq", "country", "video_rank", "comment_rank", "video_id")
 
 
 def collect_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """A collection run for every searched product: the comment rows, also
     published as log messages to a folder under the checkpoint root."""
-    rows = (C.collect_comments(_searches(spark, data_dir), _pages(spark, data_dir))
+    rows = (C.collect_comments(_searches(spark, data_dir), _pages(spark, data_dir), materialize=True)
             .select("product", "seq", "country", "video_id", "updated_at", "text"))
     target = work_path(spark, "collected-messages")
     write_topic(encode_messages(rows), target)
@@ -67,7 +73,7 @@ def collect_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def video_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.video_coverage(_searches(spark, data_dir), _pages(spark, data_dir))
+    return C.video_coverage(_searches(spark, data_dir), _pages(spark, data_dir), materialize=True)
 
 
 def comment_page_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,4 +111,5 @@ def approx_distinct_authors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def video_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word-list sentiment of each selected video's collected comments."""
-    return C.video_sentiment(C.collect_comments(_searches(spark, data_dir), _pages(spark, data_dir)))
+    return C.video_sentiment(C.collect_comments(_searches(spark, data_dir), _pages(spark, data_dir),
+                                                materialize=True))

@@ -107,31 +107,38 @@ def _page_fetches(pages: DataFrame) -> DataFrame:
                     F.when(ok, comments).alias("comments")))
 
 
-def _latest_pages(pages: DataFrame) -> DataFrame:
-    """The latest fetch (fetched_at, then page_id) of each (video_id, page_no).
-
-    Every consumer reads the same columns, so the plans built from it share
-    one shuffle and the bodies are parsed once.
+def latest_pages(pages: DataFrame, materialize: bool = False) -> DataFrame:
+    """The latest fetch (fetched_at, then page_id) of each (video_id, page_no):
+    (video_id, page_no, page_id, ok, comments).
+
+    With ``materialize`` the table is checkpointed to the session's shared
+    checkpoint folder: every later step reads the compact comment arrays
+    instead of parsing the raw bodies again, and the lineage is cut, so a lost
+    executor does not send the run back to the raw pages.
     """
     w = Window.partitionBy("video_id", "page_no").orderBy(F.col("fetched_at").desc(),
                                                           F.col("page_id").desc())
-    return (_page_fetches(pages).withColumn("_rn", F.row_number().over(w))
-            .where(F.col("_rn") == 1)
-            .select("video_id", "page_no", "page_id", "ok", "comments"))
+    latest = (_page_fetches(pages).withColumn("_rn", F.row_number().over(w))
+              .where(F.col("_rn") == 1)
+              .select("video_id", "page_no", "page_id", "ok", "comments"))
+    if materialize:
+        from repscope.session import checkpoint_root
+        checkpoint_root(latest.sparkSession)
+        latest = latest.checkpoint(eager=True)
+    return latest
 
 
-def _disabled_videos(pages: DataFrame) -> DataFrame:
+def disabled_videos(pages: DataFrame) -> DataFrame:
     """Videos with any fetch whose error says comments are disabled (reads only the error)."""
     err = F.from_json(F.col("error"), ERROR_SCHEMA)
     disabled = F.exists(err["error"]["errors"], lambda e: e["reason"] == "commentsDisabled")
     return pages.where(F.coalesce(disabled, F.lit(False))).select("video_id").distinct()
 
 
-def parse_comment_pages(pages: DataFrame) -> DataFrame:
-    """One row per top-level comment of each page's latest, successful fetch."""
-    latest = _latest_pages(pages).where(F.col("ok"))
-    items = latest.select("video_id", "page_no", "page_id",
-                          F.posexplode("comments").alias("item_pos", "c"))
+def comments_of(latest: DataFrame) -> DataFrame:
+    """One row per top-level comment of the successful pages of ``latest``."""
+    items = latest.where(F.col("ok")).select("video_id", "page_no", "page_id",
+                                             F.posexplode("comments").alias("item_pos", "c"))
     return items.select(
         "video_id", "page_no", F.col("item_pos").cast("int").alias("item_pos"), "page_id",
         F.col("c.updated_at").alias("updated_at"), F.col("c.text").alias("text"),
@@ -139,37 +146,47 @@ def parse_comment_pages(pages: DataFrame) -> DataFrame:
         F.expr("try_cast(c.like_count AS BIGINT)").alias("like_count"))
 
 
-def drop_failed_pages(pages: DataFrame) -> DataFrame:
-    """Usable pages: per video, pages 0.. up to the first failed or missing one;
-    none at all when any fetch says comments are disabled."""
-    latest = (_latest_pages(pages)
-              .select("video_id", "page_no", "page_id", "ok",
-                      F.coalesce(F.size("comments"), F.lit(0)).cast("int").alias("n_items")))
-    nums = latest.select("video_id", "page_no")
+def parse_comment_pages(pages: DataFrame) -> DataFrame:
+    """One row per top-level comment of each page's latest, successful fetch."""
+    return comments_of(latest_pages(pages))
+
+
+def usable_pages(latest: DataFrame, disabled: DataFrame) -> DataFrame:
+    """Per video, pages 0.. up to the first failed or missing one; none for disabled videos."""
+    meta = latest.select("video_id", "page_no", "page_id", "ok",
+                         F.coalesce(F.size("comments"), F.lit(0)).cast("int").alias("n_items"))
+    nums = meta.select("video_id", "page_no")
     # The first missing page number: 0 when page 0 is absent, otherwise one past a
     # page whose successor is absent.
     gaps = (nums.join(nums.select("video_id", (F.col("page_no") - 1).alias("page_no")),
                       ["video_id", "page_no"], "left_anti")
             .select("video_id", (F.col("page_no") + 1).alias("stop")))
-    disabled = _disabled_videos(pages).withColumn("disabled", F.lit(True))
-    per_video = (latest.groupBy("video_id").agg(
+    per_video = (meta.groupBy("video_id").agg(
         F.min(F.when(~F.col("ok"), F.col("page_no"))).alias("first_failed"),
         F.bool_or(F.col("page_no") == 0).alias("has_first"))
         .join(gaps.groupBy("video_id").agg(F.min("stop").alias("first_missing")), "video_id", "left")
-        .join(disabled, "video_id", "left")
+        .join(disabled.withColumn("disabled", F.lit(True)), "video_id", "left")
         .select("video_id",
                 F.when(F.col("disabled").isNotNull() | ~F.col("has_first"), F.lit(0))
                 .otherwise(F.least("first_failed", "first_missing"))
                 .alias("n_kept")))
-    return (latest.join(per_video, "video_id")
+    return (meta.join(per_video, "video_id")
             .where(F.col("page_no") < F.col("n_kept"))
             .select("video_id", "page_no", "page_id", "n_items"))
 
 
-def cap_per_video(pages: DataFrame, cap: int = COMMENTS_PER_VIDEO) -> DataFrame:
+def drop_failed_pages(pages: DataFrame) -> DataFrame:
+    """Usable pages: per video, pages 0.. up to the first failed or missing one;
+    none at all when any fetch says comments are disabled."""
+    return usable_pages(latest_pages(pages), disabled_videos(pages))
+
+
+def cap_per_video(pages: DataFrame, cap: int = COMMENTS_PER_VIDEO,
+                  latest: DataFrame | None = None) -> DataFrame:
     """Each video's first ``cap`` comments in thread order across its usable pages."""
-    kept = drop_failed_pages(pages).select("video_id", "page_no", "page_id")
-    comments = parse_comment_pages(pages).join(kept, ["video_id", "page_no", "page_id"], "left_semi")
+    latest = latest if latest is not None else latest_pages(pages)
+    kept = usable_pages(latest, disabled_videos(pages)).select("video_id", "page_no", "page_id")
+    comments = comments_of(latest).join(kept, ["video_id", "page_no", "page_id"], "left_semi")
     w = Window.partitionBy("video_id").orderBy("page_no", "item_pos")
     return (comments.withColumn("comment_rank", F.row_number().over(w))
             .where(F.col("comment_rank") <= cap)
@@ -213,16 +230,19 @@ def message_index(quota_rows: DataFrame) -> DataFrame:
             .drop("anchor_ord"))
 
 
-def collect_comments(searches: DataFrame, pages: DataFrame) -> DataFrame:
-    """Saved searches and pages -> each product's ordered, country-tagged comments."""
-    tagged = tag_comments(top_videos(searches), cap_per_video(pages))
-    return message_index(country_quota(tagged))
+def collect_comments(searches: DataFrame, pages: DataFrame, materialize: bool = False) -> DataFrame:
+    """Saved searches and pages -> each product's ordered, country-tagged comments.
+
+    ``materialize`` checkpoints the parsed latest pages first (see ``latest_pages``).
+    """
+    capped = cap_per_video(pages, latest=latest_pages(pages, materialize))
+    return message_index(country_quota(tag_comments(top_videos(searches), capped)))
 
 
-def video_coverage(searches: DataFrame, pages: DataFrame) -> DataFrame:
+def video_coverage(searches: DataFrame, pages: DataFrame, materialize: bool = False) -> DataFrame:
     """Per (product, country): videos found, videos with comments, videos and comments used."""
     found = top_videos(searches)
-    capped = cap_per_video(pages)
+    capped = cap_per_video(pages, latest=latest_pages(pages, materialize))
     with_comments = capped.select("video_id").distinct()
     quota_rows = country_quota(tag_comments(found, capped))
     found_counts = (found.join(with_comments.withColumn("has", F.lit(True)), "video_id", "left")

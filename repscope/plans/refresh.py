@@ -22,7 +22,7 @@ def refresh_requested(requests: DataFrame, stored: DataFrame, searches: DataFram
     status = process_run_requests(requests, stored)
     pending, _reused = split_requests(status)
     wanted = pending.select("product")
-    rows = collect_comments(searches.join(wanted, "product", "left_semi"), pages)
+    rows = collect_comments(searches.join(wanted, "product", "left_semi"), pages, materialize=True)
     if log_target is not None:
         # Publish, then score what the log holds, as the scoring job would;
         # the collection plan runs once.
