@@ -1,10 +1,11 @@
-"""Global positions without a single-task window.
+"""Positions in a total order without putting a whole group in one task.
 
-A window with no ``partitionBy`` moves every row into one task. Instead,
-rows are range-partitioned on the sort key, numbered inside each range,
-and shifted by the row counts of the earlier ranges. The per-range counts
-are one row per partition, a table whose size is bounded by the partition
-count, so broadcasting it is safe.
+A window with no ``partitionBy`` moves every row into one task, and a window
+partitioned by a low-cardinality key (a handful of log partitions, say) keeps
+the work in that many tasks. Instead, rows are range-partitioned on
+(group, order), numbered inside each range, and shifted by the row counts of
+the same group in earlier ranges. The counts table has one row per range and
+group that meet, so it is small next to the rows themselves.
 """
 
 from __future__ import annotations
@@ -13,20 +14,30 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def global_row_number(df: DataFrame, order: list[Column], name: str = "row_number",
+def row_number_within(df: DataFrame, group: list[str], order: list[Column], name: str = "row_number",
                       partitions: int | None = None) -> DataFrame:
-    """Adds ``name`` = 1, 2, 3... in the total order ``order`` (which must break ties)."""
+    """Adds ``name`` = 1, 2, 3... within each ``group`` in the order ``order`` (which must
+    break ties). With no group, the numbering is global."""
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, *order)
+    ranged = (df.repartitionByRange(n, *[F.col(g) for g in group], *order)
               .withColumn("_range", F.spark_partition_id()))
     local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_range").orderBy(*order)))
-    counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+        "_local", F.row_number().over(Window.partitionBy("_range", *group).orderBy(*order)))
+    counts = ranged.groupBy("_range", *group).agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
-        "_range",
-        (F.sum("_n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_before"))
-    return (local.join(F.broadcast(offsets), "_range")
+        "_range", *group,
+        F.sum("_n").over(Window.partitionBy(*group).orderBy("_range")
+                         .rowsBetween(Window.unboundedPreceding, -1)).alias("_before"))
+    if not group:
+        # One row per range: a table bounded by the partition count.
+        offsets = F.broadcast(offsets)
+    return (local.join(offsets, ["_range", *group])
             .withColumn(name, F.coalesce(F.col("_before"), F.lit(0)) + F.col("_local"))
             .drop("_range", "_local", "_before"))
+
+
+def global_row_number(df: DataFrame, order: list[Column], name: str = "row_number",
+                      partitions: int | None = None) -> DataFrame:
+    """Adds ``name`` = 1, 2, 3... in the total order ``order`` (which must break ties)."""
+    return row_number_within(df, [], order, name, partitions)

@@ -8,9 +8,10 @@ accepts unchanged.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from repscope.operators.ordering import row_number_within
 from repscope.sources.tables import SCHEMAS
 
 LOG_SCHEMA = SCHEMAS["messages"]
@@ -31,7 +32,8 @@ def write_topic(messages: DataFrame, target: str, topic: str = "youtube",
 
     To Kafka only key and value are sent. To a folder, each product's
     messages go to one log partition (so they stay in order, as a keyed
-    producer would place them) and get consecutive offsets there.
+    producer would place them) and get consecutive offsets there; offsets
+    are numbered over ranges, so a large partition is not one task.
     """
     if kafka_servers:
         (messages.select("key", "value").write.format("kafka")
@@ -39,8 +41,8 @@ def write_topic(messages: DataFrame, target: str, topic: str = "youtube",
         return
     placed = messages.withColumn(
         "partition", F.pmod(F.xxhash64(F.coalesce("product", F.lit(""))), F.lit(partitions)).cast("int"))
-    w = Window.partitionBy("partition").orderBy("product", "seq")
-    (placed.withColumn("offset", (F.row_number().over(w) - 1).cast("bigint"))
+    numbered = row_number_within(placed, ["partition"], [F.col("product"), F.col("seq")], "_n")
+    (numbered.withColumn("offset", (F.col("_n") - 1).cast("bigint"))
      .select("key", "value", F.lit(topic).alias("topic"), "partition", "offset",
              F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"))
      .write.mode("errorifexists").parquet(target))

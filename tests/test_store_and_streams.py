@@ -92,3 +92,18 @@ def test_new_products_emitted_once(spark, scratch):
 def test_decoded_stream_matches_batch(spark, sf001):
     batch = M.decode_messages(spark.read.schema(SCHEMAS["messages"]).parquet(f"{sf001}/messages.parquet"))
     assert batch.count() == batch.select("partition", "offset").distinct().count()
+
+
+def test_published_offsets_are_consecutive_per_partition(spark, scratch):
+    from repscope.sources.log import read_topic, write_topic
+
+    rows = [(f"P{i % 7}", i, "France", None, f"t{i}", None) for i in range(300)]
+    messages = M.encode_messages(scored_df(spark, rows))
+    write_topic(messages, f"{scratch}/log", partitions=3)
+    log = read_topic(spark, f"{scratch}/log").toPandas()
+    assert len(log) == 300
+    for _, part in log.groupby("partition"):
+        assert sorted(part["offset"]) == list(range(len(part)))
+    decoded = M.decode_messages(read_topic(spark, f"{scratch}/log")).toPandas()
+    for _, prod in decoded.sort_values(["partition", "offset"]).groupby("product"):
+        assert list(prod["seq"]) == sorted(prod["seq"])
