@@ -103,3 +103,8 @@ def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.approx_term_counts(_scored(spark, data_dir))
+
+
+def country_term_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Terms that set each country apart within a product's comments."""
+    return T.country_term_contrast(_scored(spark, data_dir))

@@ -122,6 +122,43 @@ def collocations(scored: DataFrame, min_count: int = 2, min_llr: float = 30.0) -
                     F.col("c12").alias("n"), "llr"))
 
 
+def g_test(a, b, c, d):
+    """Log-likelihood ratio (G statistic) of the 2x2 table [[a, b], [c, d]]; 0 ln 0 = 0."""
+    n = a + b + c + d
+    cells = ((a, a + b, a + c), (b, a + b, b + d), (c, c + d, a + c), (d, c + d, b + d))
+
+    def term(o, row, col):
+        o = o.cast("double")
+        return F.when(o > 0, o * F.log(o * n / (row.cast("double") * col.cast("double")))).otherwise(0.0)
+
+    return 2 * sum((term(o, r, k) for o, r, k in cells), F.lit(0.0))
+
+
+def country_term_contrast(scored: DataFrame, min_count: int = 2, min_llr: float = 10.83) -> DataFrame:
+    """Per product and country: terms used more there than in the product's other
+    countries, kept when the log-likelihood ratio is at least ``min_llr``
+    (10.83 is p < 0.001 for one degree of freedom). Plurals fold as in term counts.
+
+    Every input is an aggregate (term counts per country, per product, and
+    their totals), so the joins never see raw comment rows.
+    """
+    by_country = terms_by_country(scored)
+    by_product = by_country.groupBy("product", "term").agg(F.sum("n").alias("n_all"))
+    country_total = by_country.groupBy("product", "country").agg(F.sum("n").alias("t_country"))
+    product_total = by_country.groupBy("product").agg(F.sum("n").alias("t_all"))
+    t = (by_country.where(F.col("n") >= min_count)
+         .join(by_product, ["product", "term"]).join(country_total, ["product", "country"])
+         .join(product_total, "product"))
+    a = F.col("n")
+    b = F.col("n_all") - F.col("n")
+    c = F.col("t_country") - F.col("n")
+    d = F.col("t_all") - F.col("t_country") - b
+    over = a * (b + d) > b * (a + c)
+    return (t.withColumn("llr", g_test(a, b, c, d))
+            .where(over & (F.col("llr") >= min_llr))
+            .select("product", "country", "term", "n", "llr"))
+
+
 # SQL (DuckDB) stating the expected result over a view named scored_comments.
 _TOKENS_SQL = f"""
 toks AS (
@@ -189,3 +226,29 @@ j AS (
 )
 SELECT product, phrase, CAST(n AS BIGINT) AS n, llr FROM l WHERE llr >= 30
 """
+
+COUNTRY_TERM_CONTRAST_SQL = f"""
+WITH {_TOKENS_SQL},
+bc AS (SELECT product, country, term, count(*) AS n FROM termed WHERE country IS NOT NULL GROUP BY ALL),
+bp AS (SELECT product, term, sum(n) AS n_all FROM bc GROUP BY ALL),
+tc AS (SELECT product, country, sum(n) AS t_country FROM bc GROUP BY ALL),
+tp AS (SELECT product, sum(n) AS t_all FROM bc GROUP BY ALL),
+j AS (
+  SELECT bc.product, bc.country, bc.term, bc.n,
+         bc.n::DOUBLE AS a, (n_all - bc.n)::DOUBLE AS b, (t_country - bc.n)::DOUBLE AS c,
+         (t_all - t_country - (n_all - bc.n))::DOUBLE AS d
+  FROM bc JOIN bp USING (product, term) JOIN tc USING (product, country) JOIN tp USING (product)
+  WHERE bc.n >= 2
+), l AS (
+  SELECT *, a + b + c + d AS nn FROM j
+)
+SELECT * FROM (
+SELECT product, country, term, n,
+  2 * ((CASE WHEN a > 0 THEN a * ln(a * nn / ((a + b) * (a + c))) ELSE 0 END)
+     + (CASE WHEN b > 0 THEN b * ln(b * nn / ((a + b) * (b + d))) ELSE 0 END)
+     + (CASE WHEN c > 0 THEN c * ln(c * nn / ((c + d) * (a + c))) ELSE 0 END)
+     + (CASE WHEN d > 0 THEN d * ln(d * nn / ((c + d) * (b + d))) ELSE 0 END)) AS llr
+FROM l
+WHERE a * (b + d) > b * (a + c)
+) WHERE llr >= 10.83
+"""
