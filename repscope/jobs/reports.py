@@ -98,13 +98,13 @@ def top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return T.collocations(_scored(spark, data_dir))
+    return T.collocations(_scored(spark, data_dir), materialize=True)
 
 
 def approx_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return T.approx_term_counts(_scored(spark, data_dir))
+    return T.approx_term_counts(_scored(spark, data_dir), materialize=True)
 
 
 def country_term_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Terms that set each country apart within a product's comments."""
-    return T.country_term_contrast(_scored(spark, data_dir))
+    return T.country_term_contrast(_scored(spark, data_dir), materialize=True)

@@ -13,25 +13,46 @@ from pyspark.sql import functions as F
 
 from repscope.functions.text import STOP_WORDS, term_tokens
 from repscope.operators.spread import spread
+from repscope.session import materialized
 
 _STOP_SQL = ", ".join(f"'{w}'" for w in STOP_WORDS)
 
 
 def _token_counts(scored: DataFrame, group: list[str]) -> DataFrame:
-    """(group..., token, n) counts of kept tokens, rows with null text adding nothing."""
-    toks = (spread(scored.where(F.col("text").isNotNull()))
+    """(group..., token, n) counts of kept tokens; rows with null text add nothing.
+
+    Rows must name a product (stored comments always do). Stating it here
+    makes every use of the counts the same plan, so Spark computes them once
+    and reuses the shuffle for the vocabulary, the plural folds and the sums.
+    """
+    toks = (spread(scored.where(F.col("text").isNotNull() & F.col("product").isNotNull()))
             .select(*group, F.explode(term_tokens(F.col("text"))).alias("token")))
     return toks.groupBy(*group, "token").agg(F.count(F.lit(1)).alias("n"))
 
 
+def with_terms(product_tokens: DataFrame) -> DataFrame:
+    """Adds ``term`` to (product, token, ...) rows: a token ending in 's' (not 'ss')
+    folds to its singular when the singular is also among the product's tokens.
+
+    Each token has one singular key (itself, or itself without the final 's');
+    a window over (product, key) holds at most the singular and its plural, so
+    the check needs no second pass over the counts and no large partition.
+    """
+    token = F.col("token")
+    key = F.when(token.endswith("s") & ~token.endswith("ss"),
+                 F.expr("substring(token, 1, char_length(token) - 1)")).otherwise(token)
+    has_singular = F.max((token == F.col("_key")).cast("int")).over(
+        Window.partitionBy("product", "_key")) == 1
+    return (product_tokens.withColumn("_key", key)
+            .withColumn("term", F.when((token != F.col("_key")) & has_singular, F.col("_key"))
+                        .otherwise(token))
+            .drop("_key"))
+
+
 def plural_folds(product_tokens: DataFrame) -> DataFrame:
-    """(product, token, term): a token ending in 's' (not 'ss') folds to its singular
-    when the singular is also among the product's tokens."""
-    vocab = product_tokens.select("product", F.col("token").alias("term")).distinct()
-    plurals = (product_tokens.select("product", "token").distinct()
-               .where(F.col("token").endswith("s") & ~F.col("token").endswith("ss"))
-               .withColumn("term", F.expr("substring(token, 1, char_length(token) - 1)")))
-    return plurals.join(vocab, ["product", "term"], "left_semi")
+    """(product, token, term) for the tokens that fold to a singular."""
+    return (with_terms(product_tokens).where(F.col("term") != F.col("token"))
+            .select("product", "token", "term"))
 
 
 def _fold(counts: DataFrame, folds: DataFrame, group: list[str]) -> DataFrame:
@@ -42,8 +63,8 @@ def _fold(counts: DataFrame, folds: DataFrame, group: list[str]) -> DataFrame:
 
 def term_frequencies(scored: DataFrame) -> DataFrame:
     """(product, term, n) over all of a product's comments, plurals folded."""
-    counts = _token_counts(scored, ["product"])
-    return _fold(counts, plural_folds(counts), ["product"])
+    counts = with_terms(_token_counts(scored, ["product"]))
+    return counts.groupBy("product", "term").agg(F.sum("n").alias("n"))
 
 
 def terms_by(scored: DataFrame, column: str) -> DataFrame:
@@ -74,22 +95,30 @@ def top_terms(frequencies: DataFrame, k: int = 200) -> DataFrame:
         (F.col("n") / F.max("n").over(Window.partitionBy("product"))).alias("weight"))
 
 
-def approx_term_counts(scored: DataFrame, min_share: float = 0.01) -> DataFrame:
+def approx_term_counts(scored: DataFrame, min_share: float = 0.01, materialize: bool = False) -> DataFrame:
     """Each product's terms holding at least ``min_share`` of its term count.
 
     Counts come from one partially aggregated pass (exact, which is within
     any error bound); only terms at or above the share are returned.
+    ``materialize`` checkpoints the counts so the totals reuse them.
     """
     freq = term_frequencies(scored)
+    if materialize:
+        freq = materialized(freq)
     totals = freq.groupBy("product").agg(F.sum("n").alias("total"))
     return (freq.join(totals, "product")
             .where(F.col("n") >= F.lit(min_share) * F.col("total"))
             .select("product", "term", F.col("n").cast("double").alias("n")))
 
 
-def collocations(scored: DataFrame, min_count: int = 2, min_llr: float = 30.0) -> DataFrame:
+def collocations(scored: DataFrame, min_count: int = 2, min_llr: float = 30.0,
+                 materialize: bool = False) -> DataFrame:
     """Two-word phrases of consecutive kept tokens within one comment, kept by
-    Dunning's log-likelihood ratio (G-test on the 2x2 contingency table)."""
+    Dunning's log-likelihood ratio (G-test on the 2x2 contingency table).
+
+    The pair counts feed four aggregates; ``materialize`` checkpoints them so
+    the comments are tokenized once.
+    """
     toks = (spread(scored.where(F.col("text").isNotNull()))
             .select("product", term_tokens(F.col("text")).alias("t"))
             .where(F.size("t") >= 2))
@@ -98,6 +127,8 @@ def collocations(scored: DataFrame, min_count: int = 2, min_llr: float = 30.0) -
         lambda a, b: F.struct(a.alias("w1"), b.alias("w2")))).alias("p"))
     c12 = (pairs.groupBy("product", F.col("p.w1").alias("w1"), F.col("p.w2").alias("w2"))
            .agg(F.count(F.lit(1)).alias("c12")))
+    if materialize:
+        c12 = materialized(c12)
     c1 = c12.groupBy("product", "w1").agg(F.sum("c12").alias("c1"))
     c2 = c12.groupBy("product", "w2").agg(F.sum("c12").alias("c2"))
     total = c12.groupBy("product").agg(F.sum("c12").alias("N"))
@@ -134,21 +165,29 @@ def g_test(a, b, c, d):
     return 2 * sum((term(o, r, k) for o, r, k in cells), F.lit(0.0))
 
 
-def country_term_contrast(scored: DataFrame, min_count: int = 2, min_llr: float = 10.83) -> DataFrame:
+def country_term_contrast(scored: DataFrame, min_count: int = 2, min_llr: float = 10.83,
+                          materialize: bool = False) -> DataFrame:
     """Per product and country: terms used more there than in the product's other
     countries, kept when the log-likelihood ratio is at least ``min_llr``
     (10.83 is p < 0.001 for one degree of freedom). Plurals fold as in term counts.
 
-    Every input is an aggregate (term counts per country, per product, and
-    their totals), so the joins never see raw comment rows.
+    The term's count over all countries is a window over (product, term),
+    which holds one row per country; the token totals per country come from
+    one more aggregate (folding never changes a count), with the product
+    total a window over its few country rows. No join sees raw comment rows
+    and no window holds a product's whole vocabulary.
     """
-    by_country = terms_by_country(scored)
-    by_product = by_country.groupBy("product", "term").agg(F.sum("n").alias("n_all"))
-    country_total = by_country.groupBy("product", "country").agg(F.sum("n").alias("t_country"))
-    product_total = by_country.groupBy("product").agg(F.sum("n").alias("t_all"))
-    t = (by_country.where(F.col("n") >= min_count)
-         .join(by_product, ["product", "term"]).join(country_total, ["product", "country"])
-         .join(product_total, "product"))
+    counts = terms_by_country(scored)
+    if materialize:
+        counts = materialized(counts)
+        totals = counts.groupBy("product", "country").agg(F.sum("n").alias("t_country"))
+    else:
+        totals = (spread(scored.where(F.col("text").isNotNull() & F.col("country").isNotNull()))
+                  .groupBy("product", "country")
+                  .agg(F.sum(F.size(term_tokens(F.col("text")))).alias("t_country")))
+    totals = totals.withColumn("t_all", F.sum("t_country").over(Window.partitionBy("product")))
+    by_country = counts.withColumn("n_all", F.sum("n").over(Window.partitionBy("product", "term")))
+    t = by_country.where(F.col("n") >= min_count).join(totals, ["product", "country"])
     a = F.col("n")
     b = F.col("n_all") - F.col("n")
     c = F.col("t_country") - F.col("n")

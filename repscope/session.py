@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that suit this workload: adaptive execution re-plans joins from
 # measured sizes (broadcasting a side only when it is small), splits skewed
@@ -62,3 +62,13 @@ def work_path(spark: SparkSession, name: str) -> str:
 def table_path(data_dir: str, name: str) -> str:
     """Path of table ``name`` inside a folder of Parquet tables."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
+def materialized(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder and read back, lineage cut.
+
+    Used where one intermediate table feeds several branches of a plan: it is
+    computed once, and a lost executor does not send the job back to the raw input.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
