@@ -1,9 +1,9 @@
 """The collector's rules on small hand-built pages and searches."""
 
 import pytest
-from pyspark.sql import functions as F
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from repscope.operators import collect as C
 from tests.builders import pages_df, searches_df
@@ -151,3 +151,29 @@ def test_nearby_videos_ranked_by_relevance(spark):
         "product STRING, country STRING, video_id STRING, distance_km DOUBLE, relevance DOUBLE")
     rows = sorted(C.top_nearby_videos(near).collect(), key=lambda r: r.video_rank)
     assert [r.video_id for r in rows] == ["v1", "v3", "v2", "v5", "v4"]
+
+
+page_state = st.one_of(st.integers(min_value=0, max_value=3), st.sampled_from(["failed", "disabled"]))
+
+
+def plain_usable(videos):
+    """The paging rule, written directly: stop at the first missing or failed page."""
+    kept = set()
+    for video, pages in videos.items():
+        if "disabled" in pages.values():
+            continue
+        p = 0
+        while p in pages and isinstance(pages[p], int):
+            kept.add((video, p))
+            p += 1
+    return kept
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.dictionaries(st.sampled_from(["a", "b", "c"]),
+                       st.dictionaries(st.integers(min_value=0, max_value=5), page_state, min_size=1, max_size=5),
+                       min_size=1, max_size=3))
+def test_usable_pages_match_plain_rule(spark, videos):
+    rows = [(v, p, content) for v, pages in videos.items() for p, content in pages.items()]
+    kept = {(r.video_id, r.page_no) for r in C.drop_failed_pages(pages_df(spark, rows)).collect()}
+    assert kept == plain_usable(videos)
