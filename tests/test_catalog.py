@@ -127,3 +127,19 @@ def test_extraction_matches_brute_force_on_saved_pages(spark, sf001):
     assert {(r.url, r.pos): r.name for r in K.extract_departments(pages).collect()} == opts
     assert {(r.url, r.pos): r.title for r in K.extract_product_titles(pages).collect()} == titles_
     assert {(r.page_url, r.pos): (r.name, r.url) for r in K.extract_category_links(pages).collect()} == links_
+
+
+def test_upsert_order_and_batching_do_not_matter(spark, scratch):
+    fetches = [(f"{BASE}/{u}", None, status, page("x" * k) if status == 200 else None)
+               for u, status, k in [("a", 200, 1), ("b", 200, 2), ("a", 503, 0), ("a", 200, 3), ("c", 404, 0),
+                                    ("b", 200, 4)]]
+    everything = pages_df(spark, fetches)
+    rows = everything.collect()
+    whole, split = f"{scratch}/whole", f"{scratch}/split"
+    upsert_pages(spark, everything, whole, buckets=4)
+    for i in (4, 2, 0):
+        upsert_pages(spark, spark.createDataFrame(rows[i:i + 2], everything.schema), split, buckets=4)
+    def got(path):
+        return sorted(tuple(r) for r in read_current_pages(spark, path).collect())
+
+    assert got(whole) == got(split)

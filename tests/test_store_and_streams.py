@@ -107,3 +107,12 @@ def test_published_offsets_are_consecutive_per_partition(spark, scratch):
     decoded = M.decode_messages(read_topic(spark, f"{scratch}/log")).toPandas()
     for _, prod in decoded.sort_values(["partition", "offset"]).groupby("product"):
         assert list(prod["seq"]) == sorted(prod["seq"])
+
+
+def test_rerun_leaves_the_same_store(spark, scratch):
+    values = ['{"product": "P", "text": "good", "country": "France"}', '{"product": "Q", "text": "bad"}'] * 3
+    root = os.path.join(scratch, "store")
+    score_products(messages_df(spark, values), root)
+    first = sorted(tuple(r) for r in store.read_results(spark, root).collect())
+    score_products(messages_df(spark, values), root)
+    assert sorted(tuple(r) for r in store.read_results(spark, root).collect()) == first
