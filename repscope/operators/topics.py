@@ -16,14 +16,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from repscope.functions.text import term_tokens
+from repscope.operators.spread import spread
+from repscope.session import materialized
 
 
 def comment_topic_clusters(scored: DataFrame, k: int = 8, vocab_size: int = 4096,
                            top_terms: int = 8, seed: int = 42) -> DataFrame:
     """(product, topic, comments, share, top_terms) for every product and topic it has."""
-    docs = (scored.where(F.col("text").isNotNull())
-            .select("product", term_tokens(F.col("text")).alias("terms"))
-            .where(F.size("terms") > 0))
+    # The documents feed four passes (vocabulary, IDF, k-means, assignment):
+    # tokenize once and read them from the checkpoint folder.
+    docs = materialized(spread(scored.where(F.col("text").isNotNull()))
+                        .select("product", term_tokens(F.col("text")).alias("terms"))
+                        .where(F.size("terms") > 0))
     features = Pipeline(stages=[
         CountVectorizer(inputCol="terms", outputCol="tf", vocabSize=vocab_size, minDF=2.0),
         IDF(inputCol="tf", outputCol="tfidf"),
