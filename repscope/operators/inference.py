@@ -150,14 +150,61 @@ def onnx_logits(ids: Column, model: str | bytes, length: int = MAX_LENGTH, batch
     return udf(ids)
 
 
+def _onnx_session(model: str | bytes):
+    import onnxruntime as ort
+    options = ort.SessionOptions()
+    options.intra_op_num_threads = 1
+    options.inter_op_num_threads = 1
+    return ort.InferenceSession(model, options, providers=["CPUExecutionProvider"])
+
+
+def onnx_text_logits(text: Column, model: str | bytes, vocab: list[str], length: int = MAX_LENGTH,
+                     batch_size: int = 64) -> Column:
+    """Logits of a whole text: its WordPiece ids are cut into windows of ``length``
+    (each with [CLS] and [SEP], padded), every window is scored, and the window
+    logits are summed, so no part of a long text is dropped. Null text gives null."""
+    body = length - 2
+
+    @F.pandas_udf(T.ArrayType(T.FloatType()))
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        tok = _tokenizer(vocab, None, pad=False)
+        cls_id, sep_id = vocab.index("[CLS]"), vocab.index("[SEP]")
+        session = _onnx_session(model)
+        names = [i.name for i in session.get_inputs()]
+        mask_name = next((n for n in names[1:] if "mask" in n), None)
+        for texts in batches:
+            values = texts.tolist()
+            present = [i for i, t in enumerate(values) if isinstance(t, str)]
+            windows, owner = [], []
+            for i, enc in zip(present, tok.encode_batch([values[i] for i in present], add_special_tokens=False)):
+                ids = enc.ids
+                for start in range(0, max(len(ids), 1), body):
+                    piece = ids[start:start + body]
+                    windows.append([cls_id, *piece, sep_id] + [PAD_ID] * (body - len(piece)))
+                    owner.append(i)
+            totals = {}
+            for start in range(0, len(windows), batch_size):
+                ids = np.asarray(windows[start:start + batch_size], dtype=np.int64)
+                feed = {names[0]: ids}
+                if mask_name:
+                    feed[mask_name] = (ids != PAD_ID).astype(np.int64)
+                for j, row in enumerate(session.run(None, feed)[0]):
+                    i = owner[start + j]
+                    totals[i] = row.astype(np.float64) + totals[i] if i in totals else row.astype(np.float64)
+            out = [None] * len(values)
+            for i, total in totals.items():
+                out[i] = total.astype(np.float32)
+            yield pd.Series(out, index=texts.index, dtype=object)
+
+    return score(text)
+
+
 def onnx_scorer(model: str | bytes, vocab: list[str]):
-    """A pluggable scorer: WordPiece ids -> ONNX logits -> the larger logit's index."""
+    """A pluggable scorer: whole-text ONNX logits -> the larger logit's index."""
     from repscope.operators.scoring import predict_class
 
     def score(df: DataFrame) -> DataFrame:
         df = spread(df)
-        ids = wordpiece_ids(F.coalesce(F.col("text"), F.lit("")), vocab)
-        logits = onnx_logits(ids, model)
-        return (df.withColumn("logits", F.when(F.col("text").isNotNull(), logits))
+        return (df.withColumn("logits", onnx_text_logits(F.col("text"), model, vocab))
                 .withColumn("sentiment", predict_class(F.col("logits"))))
     return score

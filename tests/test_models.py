@@ -82,3 +82,11 @@ def test_onnx_mask_input_hides_padding(spark):
     masked = I.onnx_scorer(word_list_model(vocab, positive, {"bad"}, with_mask=True), vocab)(df).first()
     assert list(masked.logits) == [2.0, 1.0] and masked.sentiment == 0
     assert plain.logits[1] > 100 and plain.sentiment == 1
+
+
+def test_onnx_scores_whole_long_texts(spark):
+    vocab = I.SPECIAL_TOKENS + ["good", "bad"]
+    model = word_list_model(vocab, {"good"}, {"bad"})
+    text = " ".join(["bad"] * 700 + ["good"] * 3)
+    row = I.onnx_scorer(model, vocab)(spark.createDataFrame([(text,)], "text STRING")).first()
+    assert list(row.logits) == [700.0, 3.0] and row.sentiment == 0
