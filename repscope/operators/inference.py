@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from repscope.functions.text import TOKEN_PATTERN
 from repscope.operators.spread import spread
+from repscope.session import materialized
 
 SPECIAL_TOKENS = ["[PAD]", "[UNK]", "[CLS]", "[SEP]", "[MASK]"]
 PAD_ID = 0
@@ -39,9 +40,10 @@ def build_vocabulary(texts: DataFrame, text_col: str = "text", words: int = 6000
     distinct pieces weighted by their counts, so no step emits a row per
     character of the corpus. Only the two bounded top lists reach the driver.
     """
-    pieces = (texts.where(F.col(text_col).isNotNull())
-              .select(F.explode(F.regexp_extract_all(F.lower(text_col), F.lit(PIECE_PATTERN), 0)).alias("w"))
-              .groupBy("w").agg(F.count(F.lit(1)).alias("n")))
+    pieces = materialized(
+        spread(texts.where(F.col(text_col).isNotNull()))
+        .select(F.explode(F.regexp_extract_all(F.lower(text_col), F.lit(PIECE_PATTERN), 0)).alias("w"))
+        .groupBy("w").agg(F.count(F.lit(1)).alias("n")))
     char_rows = (pieces.select(F.explode(F.split("w", "")).alias("c"), "n")
                  .where(F.col("c") != "")
                  .groupBy("c").agg(F.sum("n").alias("n"))
