@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from repscope.operators.catalog import latest_successful
+from repscope.session import path_exists
 
 CURRENT_PAGES_SCHEMA = ("url STRING, page_id BIGINT, fetched_at TIMESTAMP, department STRING, "
                         "html_length BIGINT, bucket INT")
@@ -30,14 +31,11 @@ def read_current_pages(spark: SparkSession, path: str) -> DataFrame:
 def upsert_pages(spark: SparkSession, fetched: DataFrame, path: str, buckets: int = 64) -> None:
     """Merge a batch of fetched pages (the raw ``catalog_pages`` schema) into the table at ``path``."""
     incoming = latest_successful(fetched).withColumn("bucket", _bucket(buckets))
-    try:
+    if path_exists(spark, path):
         existing = spark.read.schema(CURRENT_PAGES_SCHEMA).parquet(path)
-        existing.limit(0).collect()
         touched = incoming.select("bucket").distinct()
         merged_input = existing.join(touched, "bucket", "left_semi").unionByName(incoming)
-    except Exception as missing:
-        if "PATH_NOT_FOUND" not in str(missing) and "does not exist" not in str(missing):
-            raise
+    else:
         merged_input = incoming
     w = Window.partitionBy("url").orderBy(F.col("fetched_at").desc(), F.col("page_id").desc())
     merged = (merged_input.withColumn("_rn", F.row_number().over(w))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from repscope.operators.messages import decode_messages
 from repscope.operators.scoring import Scorer, word_list_scorer
 from repscope.plans.scoring import SCORED_COLUMNS
+from repscope.session import path_exists
 from repscope.sources.tables import SCHEMAS
 
 
@@ -108,6 +109,10 @@ def product_first_seen(messages: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("messages"))
 
 
+ALERT_SCHEMA = ("product STRING, first STRUCT<timestamp: TIMESTAMP, partition: INT, offset: BIGINT>, "
+                "batch_id INT")
+
+
 def run_new_products(messages: DataFrame, out: str, alerts: str, checkpoint: str,
                      available_now: bool = True):
     """Keep per-product first-seen rows current, and emit each product once to ``alerts``."""
@@ -116,13 +121,10 @@ def run_new_products(messages: DataFrame, out: str, alerts: str, checkpoint: str
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
         fresh = batch.select("product", "first")
-        try:
-            earlier = spark.read.parquet(alerts).where(F.col("batch_id") < batch_id).select("product")
-            earlier.limit(0).collect()
+        if path_exists(spark, alerts):
+            earlier = (spark.read.schema(ALERT_SCHEMA).parquet(alerts)
+                       .where(F.col("batch_id") < batch_id).select("product"))
             fresh = fresh.join(earlier, "product", "left_anti")
-        except Exception as missing:
-            if "PATH_NOT_FOUND" not in str(missing) and "Unable to infer schema" not in str(missing):
-                raise
         fresh.write.mode("overwrite").parquet(f"{alerts}/batch_id={batch_id}")
 
     writer = (product_first_seen(messages).writeStream.outputMode("update").foreachBatch(write)
