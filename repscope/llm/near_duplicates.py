@@ -32,7 +32,7 @@ BANDS, ROWS = 40, 5
 #: Pairs whose estimated similarity is this far below the wanted one are not confirmed: five deviations.
 MARGIN = 0.15
 #: Texts compared with each other in one block.
-BLOCK = 1000
+BLOCK = 500
 
 _SKETCH = "id long, n_shingles long, set_a long, set_b long, bands array<long>, bytes binary"
 
@@ -97,33 +97,52 @@ def _confirmed(docs: DataFrame, pairs: DataFrame, least: float) -> DataFrame:
             .select("a", "b", "text_a", "text_b").mapInArrow(keep, "a long, b long"))
 
 
-def _across(bands: DataFrame, sketches: DataFrame, least: float) -> DataFrame:
-    """Pairs of texts that share a band, lie in different components and look alike."""
+def _across(bands: DataFrame, sketches: DataFrame, docs: DataFrame, least: float) -> DataFrame:
+    """Confirmed links (a, b) between texts that share a band but lie in different components.
+
+    Texts of a band meet in blocks of bounded size, with their full texts. A block gives
+    at most one link for each text, since what has become connected is not compared again;
+    texts like most others come first, so a group around a common origin connects at once.
+    """
     opened = stored(bands.groupBy("band").agg(F.count("*").alias("n"), F.min("component").alias("x"),
                                               F.max("component").alias("y"))
                     .where("x <> y").select("band", F.ceil(F.col("n") / BLOCK).alias("blocks")), "open-bands")
     parts = opened.agg(F.sum(F.col("blocks") * F.col("blocks"))).first()[0] or 0
-    members = (bands.join(small(opened), "band")
-               .withColumn("own", F.pmod(F.xxhash64("id"), "blocks"))
-               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-               .select("band", "id", "component", "own", F.least("own", "other").alias("i"),
-                       F.greatest("own", "other").alias("j")))
-    members = members.join(sketches.select("id", "bytes"), "id").withColumn(
-        "part", F.pmod(F.xxhash64("band", "i", "j"), F.lit(parts // 100 + 1)))
+    members = stored(bands.join(small(opened), "band"), "open-members")
+    texts = stored(docs.join(small(members.select("id").distinct()), "id", "left_semi").join(
+        sketches.select("id", "bytes"), "id"), "open-texts")
+    met = (members.withColumn("own", F.pmod(F.xxhash64("id"), "blocks"))
+           .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+           .select("band", "id", "component", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+           .join(texts, "id").withColumn("part", F.pmod(F.xxhash64("band", "i", "j"), F.lit(parts // 100 + 1))))
+    percent = round(100 * least)
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        out = [np.zeros((0, 2), np.int64)]
-        for (_, i, j), block in rows.groupby(["band", "i", "j"]):
-            left, right = block[block.own == i], block[block.own == j]
-            theirs = np.frombuffer(b"".join(right.bytes), np.uint8).reshape(len(right), -1)
-            for id, component, own in zip(left.id, left.component, left.bytes, strict=True):
-                apart = np.flatnonzero((right.component.to_numpy() != component) & ((i != j) | (right.id.to_numpy() > id)))
-                near = apart[_estimate(theirs[apart], np.frombuffer(own, np.uint8)) >= least - MARGIN]
-                out.append(np.c_[np.full(len(near), id), right.id.to_numpy()[near]])
-        found = np.concatenate(out)
-        return pd.DataFrame({"a": found.min(axis=1), "b": found.max(axis=1)}).drop_duplicates()
+        out, sets = [], {}
+
+        def shingled(id: int, text: str) -> np.ndarray:
+            if id not in sets:
+                sets[id] = next(s for _, data, starts in runs(pa.array([text])) for s in shingles(words(data, starts)))
+            return sets[id]
 
-    return members.groupBy("part").applyInPandas(compare, "a long, b long").distinct()
+        for (_, i, j), block in rows.groupby(["band", "i", "j"]):
+            ids, texts, own, label = (block[c].to_numpy() for c in ("id", "text", "own", "component"))
+            label, waits = label.copy(), np.ones(len(block), bool)
+            marks = np.frombuffer(b"".join(block.bytes), np.uint8).reshape(len(block), -1)
+            usual = sum((marks == marks[k]).sum(axis=1) for k in range(0, len(block), len(block) // 32 + 1))
+            for k in np.argsort(-usual, kind="stable").tolist():
+                waits[k] = False
+                apart = np.flatnonzero(waits & (label != label[k]) & ((i == j) | (own != own[k])))
+                for m in apart[_estimate(marks[apart], marks[k]) >= least - MARGIN].tolist():
+                    if label[m] != label[k]:
+                        x, y = shingled(ids[k], texts[k]), shingled(ids[m], texts[m])
+                        both = len(np.intersect1d(x, y, assume_unique=True))
+                        if 100 * both >= percent * (len(x) + len(y) - both):
+                            out.append((ids[k], ids[m]))
+                            label[label == label[m]] = label[k]
+        return pd.DataFrame(np.array(out, np.int64).reshape(-1, 2), columns=["a", "b"])
+
+    return met.groupBy("part").applyInPandas(compare, "a long, b long").distinct()
 
 
 def near_duplicates(documents: DataFrame, least: float = 0.75) -> DataFrame:
@@ -154,7 +173,7 @@ def near_duplicates(documents: DataFrame, least: float = 0.75) -> DataFrame:
     found = components(confirmed, "a", "b")
     label = F.coalesce("component", "id").alias("component")
     placed = bands.join(found, "id", "left").select("band", "id", label)
-    more = stored(_confirmed(docs, stored(_across(placed, sketched, least), "more-pairs"), least), "more-links")
+    more = stored(_across(placed, sketched, docs, least), "more-links")
     if not more.isEmpty():
         ends = [more.join(found.select(F.col("id").alias(c), F.col("component").alias(f"of_{c}")), c, "left")
                 .select("a", "b", F.coalesce(f"of_{c}", c).alias(f"of_{c}")) for c in ("a", "b")]
@@ -167,7 +186,7 @@ def near_duplicates(documents: DataFrame, least: float = 0.75) -> DataFrame:
     classes = stored(sets.join(found, sets["first"] == found["id"], "left")
                      .select("n_shingles", "set_a", "set_b", F.coalesce("component", "first").alias("component_id")), "classes")
     return (sketches.join(classes, ["n_shingles", "set_a", "set_b"], "left")
-            .select(F.col("id").alias("doc_id"), "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
+            .select(F.col("id").alias("doc_id"), "n_shingles", F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id")).alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
