@@ -33,6 +33,8 @@ from repscope.session import work_path
 #: The end of a text, counted as a word, and the start, which is only a context.
 END, START = np.uint64(hash_of("end of text")) ^ np.uint64(1), np.uint64(hash_of("start of text")) ^ np.uint64(1)
 _HIGH, _LOW = np.uint64(32), np.uint64(2**32 - 1)
+#: Words whose counts a task sums before it passes them on.
+HELD_TOKENS = 3_000_000
 _BLOCK = "kind int, part int, keys binary, counts binary"
 #: Of each word: its count, how many words precede it, the sum of its pairs, and how many of these occur once, twice and more often.
 _FIGURES = 6
@@ -78,12 +80,22 @@ def _batch(rows: list[tuple]) -> pa.RecordBatch:
 
 def _counting(parts: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[np.ndarray, np.ndarray]] = []
+
+        def counted() -> Iterator[pa.RecordBatch]:
+            for kind in (0, 1):
+                keys, n = np.unique(np.concatenate([h[kind] for h in held]), return_counts=True)
+                yield _batch(_cut(kind, parts, keys, n.astype(np.uint32)))
+            held.clear()
+
         for batch in batches:
-            for _, data, starts in runs(batch.column("text"), 1 << 24):
+            for _, data, starts in runs(batch.column("text")):
                 tokens, row = _with_ends(words(data, starts))
-                for kind, keys in enumerate((tokens, _pairs(tokens, row))):
-                    keys, n = np.unique(keys, return_counts=True)
-                    yield _batch(_cut(kind, parts, keys, n.astype(np.uint32)))
+                held.append((tokens, _pairs(tokens, row)))
+                if sum(len(tokens) for tokens, _ in held) > HELD_TOKENS:
+                    yield from counted()
+        if held:
+            yield from counted()
     return count
 
 
