@@ -34,7 +34,7 @@ from repscope.session import work_path
 END, START = np.uint64(hash_of("end of text")) ^ np.uint64(1), np.uint64(hash_of("start of text")) ^ np.uint64(1)
 _HIGH, _LOW = np.uint64(32), np.uint64(2**32 - 1)
 #: Words whose counts a task sums before it passes them on.
-HELD_TOKENS = 3_000_000
+HELD_TOKENS = 1_500_000
 _BLOCK = "kind int, part int, keys binary, counts binary"
 #: Of each word: its count, how many words precede it, the sum of its pairs, and how many of these occur once, twice and more often.
 _FIGURES = 6
@@ -136,11 +136,11 @@ def learn(documents: DataFrame, folder: str | None = None, parts: int | None = N
 
     ``folder`` is a new shared folder that all executors have mounted, by default one
     under the session's checkpoint folder. ``parts`` is the number of hash ranges, by
-    default that of shuffle partitions; a task holds one range.
+    default twice that of shuffle partitions; a task holds one range.
     """
     spark = documents.sparkSession
     folder = _local(folder or work_path(spark, "language-model"))
-    parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = parts or 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     os.makedirs(folder)
     counted = documents.select("text").mapInArrow(_counting(parts), _BLOCK)
 
