@@ -1,10 +1,9 @@
 """Reading loosely typed JSON fields with exact rules.
 
-A value is decoded as UTF-8 (invalid bytes make it null), parsed into a
-Spark VARIANT (malformed JSON makes it null), and each field is then read
-by its JSON type: strings as they are, numbers as their decimal text, and
-anything else (objects, arrays, booleans, null) as null. All of this stays
-inside the JVM and whole-stage code generation.
+A text is parsed as one JSON object, whole: anything else, text after the object
+included, makes it null. Each wanted field becomes a Spark VARIANT (the last one of
+repeated keys) and is then read by its JSON type: strings as they are, numbers as
+their decimal text, and anything else as null. All of this stays inside the JVM.
 """
 
 from __future__ import annotations
@@ -20,32 +19,34 @@ def utf8_text(raw: Column) -> Column:
     return F.try_validate_utf8(raw.cast("string"))
 
 
-def parse_variant(text: Column) -> Column:
-    """Parsed JSON as a VARIANT, null for null or malformed text."""
-    return F.try_parse_json(text)
+def parse_fields(text: Column, *names: str) -> Column:
+    """The named fields of a JSON object as a struct of VARIANTs, null if ``text`` isn't one object.
 
+    The text is read as the only element of an array, since a parser stops after the
+    first complete value and would not see what follows it.
+    """
+    schema = f"ARRAY<STRUCT<{', '.join(f'{name}: VARIANT' for name in names)}>>"
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), schema)
+    return F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0)))
 
-def json_type(v: Column, path: str) -> Column:
-    """Spark's type name of the JSON value at ``path`` ('STRING', 'BIGINT', 'OBJECT<...>', ...)."""
-    return F.schema_of_variant(F.try_variant_get(v, path, "variant"))
 
+def json_type(v: Column, name: str) -> Column:
+    """Spark's type name of the field's JSON value ('STRING', 'BIGINT', 'OBJECT<...>', ...)."""
+    return F.schema_of_variant(v[name])
 
-def is_object(v: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
 
+def string_field(v: Column, name: str) -> Column:
+    """The field when it is a JSON string, else null."""
+    return F.when(json_type(v, name) == "STRING", F.try_variant_get(v[name], "$", "string"))
 
-def string_field(v: Column, path: str) -> Column:
-    """Field at ``path`` when it is a JSON string, else null."""
-    return F.when(json_type(v, path) == "STRING", F.try_variant_get(v, path, "string"))
 
-
-def text_field(v: Column, path: str) -> Column:
-    """Field at ``path`` as text: a string as is, a number as its decimal text, else null."""
-    t = json_type(v, path)
+def text_field(v: Column, name: str) -> Column:
+    """The field as text: a string as is, a number as its decimal text, else null."""
+    t = json_type(v, name)
     is_textual = (t == "STRING") | t.isin(*_NUMBER_TYPES) | t.startswith("DECIMAL")
-    return F.when(is_textual, F.try_variant_get(v, path, "string"))
+    return F.when(is_textual, F.try_variant_get(v[name], "$", "string"))
 
 
-def integer_field(v: Column, path: str) -> Column:
-    """Field at ``path`` when it is a JSON integer, else null."""
-    return F.when(json_type(v, path) == "BIGINT", F.try_variant_get(v, path, "bigint"))
+def integer_field(v: Column, name: str) -> Column:
+    """The field when it is a JSON integer, else null."""
+    return F.when(json_type(v, name) == "BIGINT", F.try_variant_get(v[name], "$", "bigint"))

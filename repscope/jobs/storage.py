@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from repscope.operators.messages import decode_messages
 from repscope.plans.scoring import SCORED_COLUMNS, score_products as run_scoring
-from repscope.session import work_path
+from repscope.session import table_path, work_path
 from repscope.sources import results_store as store
-from repscope.sources.tables import read_table
+from repscope.sources.tables import SCHEMAS, read_table
 from repscope.streaming import jobs as S
 
 
@@ -52,26 +52,25 @@ def score_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log scored incrementally into its own appended table, read back."""
     out, ck = work_path(spark, "scored-stream"), work_path(spark, "scored-stream-checkpoint")
-    S.score_stream(S.read_log_stream(spark, data_dir, "messages.parquet"), out, ck)
+    S.score_stream(S.read_log_stream(spark, table_path(data_dir, "messages")), out, ck)
     return spark.read.parquet(out).select(*SCORED_COLUMNS)
 
 
 def stream_reputation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ck = work_path(spark, "reputation-counts"), work_path(spark, "reputation-counts-checkpoint")
-    scored = S.read_stream(spark, data_dir, "product STRING, seq BIGINT, country STRING, updated_at STRING, "
-                           "text STRING, sentiment INT", "scored_comments.parquet")
+    scored = S.read_stream(spark, table_path(data_dir, "scored_comments"), SCHEMAS["scored_comments"])
     S.run_versioned(S.reputation_counts(scored), out, ck)
     return S.read_latest(spark, out, ["product"]).select("product", "total", "positive", "negative")
 
 
 def stream_hourly_message_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ck = work_path(spark, "hourly-counts"), work_path(spark, "hourly-counts-checkpoint")
-    S.run_versioned(S.hourly_message_counts(S.read_log_stream(spark, data_dir, "messages.parquet")), out, ck)
+    S.run_versioned(S.hourly_message_counts(S.read_log_stream(spark, table_path(data_dir, "messages"))), out, ck)
     return S.read_latest(spark, out, ["product", "window_start"]).select("product", "window_start", "n")
 
 
 def stream_new_products(spark: SparkSession, data_dir: str) -> DataFrame:
     out, alerts = work_path(spark, "first-seen"), work_path(spark, "new-products")
     ck = work_path(spark, "first-seen-checkpoint")
-    S.run_new_products(S.read_log_stream(spark, data_dir, "messages.parquet"), out, alerts, ck)
+    S.run_new_products(S.read_log_stream(spark, table_path(data_dir, "messages")), out, alerts, ck)
     return S.flatten_first_seen(S.read_latest(spark, out, ["product"]))

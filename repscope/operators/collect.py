@@ -5,8 +5,8 @@ each video's comment pages until it held 20 comments, and took whole
 videos per country until the country held at least 20 comments. Here the
 same rules run over saved responses for every product at once:
 
-* bodies are parsed once per row with declared JSON schemas; malformed
-  bodies are flagged by the parser's corrupt-record column, not re-parsed;
+* bodies are parsed once per row as whole JSON objects, whose items are read
+  one by one, so an odd item leaves the others as they are;
 * per-page and per-video decisions are aggregates over page metadata,
   never a window over a video's comments;
 * the 20-comment cap is a ``row_number`` limit, which Spark pre-applies in
@@ -27,14 +27,6 @@ from repscope.functions.anchors import (SEARCH_RADIUS_KM, anchor_array, anchor_o
 from repscope.functions.text import strip_unicode
 from repscope.operators.spread import spread
 
-CORRUPT = "_corrupt_record"
-_JSON_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT}
-
-SEARCH_BODY_SCHEMA = f"items ARRAY<STRUCT<id: STRUCT<kind: STRING, videoId: STRING>>>, {CORRUPT} STRING"
-COMMENT_BODY_SCHEMA = (
-    "items ARRAY<STRUCT<snippet: STRUCT<topLevelComment: STRUCT<"
-    "snippet: STRUCT<textOriginal: STRING, publishedAt: STRING, "
-    f"authorDisplayName: STRING, likeCount: STRING>>>>>, {CORRUPT} STRING")
 ERROR_SCHEMA = "error STRUCT<code: STRING, errors: ARRAY<STRUCT<reason: STRING>>>"
 
 DEFAULT_PRODUCT = "samsung S24"
@@ -43,28 +35,29 @@ COMMENTS_PER_VIDEO = 20
 COMMENTS_PER_COUNTRY = 20
 
 
-def parse_object(text: Column, schema: str) -> Column:
-    """``from_json`` struct, or null unless ``text`` is a well-formed JSON object."""
-    parsed = F.from_json(text, schema, _JSON_OPTIONS)
-    return F.when(text.isNotNull() & parsed[CORRUPT].isNull(), parsed)
+def body_items(body: Column) -> Column:
+    """The ``items`` array of a parsed response body as VARIANTs, null if it has none."""
+    return F.try_variant_get(body["items"], "$", "array<variant>")
 
 
 # ---------------------------------------------------------------- searches
 
 def _usable_searches(searches: DataFrame) -> DataFrame:
-    parsed = parse_object(F.col("body"), SEARCH_BODY_SCHEMA)
+    """Successful searches whose body is a JSON object, with the video ids of all items in ``videos``."""
+    body = J.parse_fields(F.col("body"), "items")
     return (spread(searches.where(F.col("status") == 200), "search_id")
-            .withColumn("_j", parsed)
-            .where(F.col("_j.items").isNotNull()))
+            .withColumn("_j", body).where(F.col("_j").isNotNull())
+            .withColumn("videos", F.transform(body_items(F.col("_j")),
+                                              lambda item: F.try_variant_get(item, "$.id.videoId", "string"))))
 
 
 def parse_search_responses(searches: DataFrame) -> DataFrame:
     """One row per returned item of each successful search, in response order."""
     return (_usable_searches(searches)
             .select("search_id", "product", "country",
-                    F.posexplode("_j.items").alias("item_pos", "item"))
+                    F.posexplode("videos").alias("item_pos", "video_id"))
             .select("search_id", F.col("item_pos").cast("int").alias("item_pos"), "product",
-                    "country", F.col("item.id.videoId").alias("video_id")))
+                    "country", "video_id"))
 
 
 def top_videos(searches: DataFrame, k: int = VIDEOS_PER_SEARCH) -> DataFrame:
@@ -73,8 +66,7 @@ def top_videos(searches: DataFrame, k: int = VIDEOS_PER_SEARCH) -> DataFrame:
     The latest search is a ``row_number`` limit (pre-applied per task), and the
     de-duplication and cut to ``k`` happen inside each search's own item array.
     """
-    vids = F.array_distinct(F.filter(F.transform("_j.items", lambda it: it["id"]["videoId"]),
-                                     lambda v: v.isNotNull()))
+    vids = F.array_distinct(F.filter("videos", lambda v: v.isNotNull()))
     w = Window.partitionBy("product", "country").orderBy(F.col("requested_at").desc(),
                                                          F.col("search_id").desc())
     latest = (_usable_searches(searches).where(F.col("product").isNotNull())
@@ -94,14 +86,15 @@ def _page_fetches(pages: DataFrame) -> DataFrame:
     Identical copies of a fetch need no de-duplication: they tie in the
     latest-fetch order, which keeps one of them.
     """
-    body = parse_object(F.col("body"), COMMENT_BODY_SCHEMA)
+    body = J.parse_fields(F.col("body"), "items")
     ok = (F.col("status") == 200) & body.isNotNull()
-    def snippet(item):
-        return item["snippet"]["topLevelComment"]["snippet"]
 
-    comments = F.transform(body["items"], lambda it: F.struct(
-        snippet(it)["publishedAt"].alias("updated_at"), snippet(it)["textOriginal"].alias("text"),
-        snippet(it)["authorDisplayName"].alias("author"), snippet(it)["likeCount"].alias("like_count")))
+    def field(item: Column, name: str) -> Column:
+        return F.try_variant_get(item, f"$.snippet.topLevelComment.snippet.{name}", "string")
+
+    comments = F.transform(body_items(body), lambda item: F.struct(
+        field(item, "publishedAt").alias("updated_at"), field(item, "textOriginal").alias("text"),
+        field(item, "authorDisplayName").alias("author"), field(item, "likeCount").alias("like_count")))
     return (spread(pages, "video_id", "page_no")
             .select("video_id", "page_no", "page_id", "fetched_at", ok.alias("ok"),
                     F.when(ok, comments).alias("comments")))
@@ -260,7 +253,7 @@ def video_coverage(searches: DataFrame, pages: DataFrame, materialize: bool = Fa
 
 def comment_page_quality(pages: DataFrame) -> DataFrame:
     """Fetches by status and error reason, counting distinct pages and videos."""
-    body_ok = (F.col("status") == 200) & parse_object(F.col("body"), f"{CORRUPT} STRING").isNotNull()
+    body_ok = (F.col("status") == 200) & J.parse_fields(F.col("body"), "items").isNotNull()
     return (pages.select(
         "status", "page_id", "video_id",
         F.coalesce(F.when(F.col("error").isNotNull(), F.try_element_at(
@@ -275,8 +268,8 @@ def comment_page_quality(pages: DataFrame) -> DataFrame:
 def resolve_product(conf: Column, default_product: str = DEFAULT_PRODUCT) -> Column:
     """The requested product: the conf's product_name, trimmed, case kept;
     the default when conf is bad or the name is missing, not a string or blank."""
-    v = J.parse_variant(conf)
-    name = strip_unicode(J.string_field(v, "$.product_name"))
+    v = J.parse_fields(conf, "product_name")
+    name = strip_unicode(J.string_field(v, "product_name"))
     return F.when(F.length(name) > 0, name).otherwise(F.lit(default_product))
 
 
@@ -368,11 +361,11 @@ _OBJ = "(CASE WHEN json_valid({c}) THEN json_type({c}) END = 'OBJECT')"
 _SEARCH_CTES = f"""
 usable AS (
   SELECT * FROM search_responses
-  WHERE status = 200 AND {_OBJ.format(c='body')} AND json_type(body, '$.items') = 'ARRAY'
+  WHERE status = 200 AND {_OBJ.format(c='body')}
 ), items AS (
   SELECT search_id, product, country, requested_at, CAST(i AS INTEGER) AS item_pos,
          json_extract_string(body, '$.items[' || i || '].id.videoId') AS video_id
-  FROM usable, range(CAST(json_array_length(body, '$.items') AS BIGINT)) AS r(i)
+  FROM usable, range(CAST(coalesce(json_array_length(body, '$.items'), 0) AS BIGINT)) AS r(i)
 ), latest AS (
   SELECT search_id FROM usable WHERE product IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY product, country ORDER BY requested_at DESC, search_id DESC) = 1

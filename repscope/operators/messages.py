@@ -23,8 +23,8 @@ def _parsed(messages: DataFrame) -> DataFrame:
     value_text = J.utf8_text(F.col("value"))
     messages = spread(messages, "partition", "offset")
     return (messages
-            .withColumn("_v", J.parse_variant(value_text))
-            .withColumn("_k", J.parse_variant(J.utf8_text(F.col("key")))))
+            .withColumn("_v", J.parse_fields(value_text, *VALUE_FIELDS))
+            .withColumn("_k", J.parse_fields(J.utf8_text(F.col("key")), "index")))
 
 
 def decode_messages(messages: DataFrame, topic: str | None = TOPIC) -> DataFrame:
@@ -39,8 +39,8 @@ def decode_messages(messages: DataFrame, topic: str | None = TOPIC) -> DataFrame
     p = _parsed(messages)
     return p.select(
         "partition", "offset", "timestamp",
-        J.integer_field(F.col("_k"), "$.index").alias("seq"),
-        *[J.text_field(F.col("_v"), f"$.{f}").alias(f) for f in ("product", "country", "updated_at", "text")],
+        J.integer_field(F.col("_k"), "index").alias("seq"),
+        *[J.text_field(F.col("_v"), f).alias(f) for f in ("product", "country", "updated_at", "text")],
     )
 
 
@@ -60,12 +60,12 @@ def message_reason(messages: DataFrame) -> DataFrame:
     p = _parsed(messages)
     v = F.col("_v")
     reason = (F.when(F.col("value").isNull(), "null_value")
-              .when(~J.is_object(v), "bad_json")
-              .when(F.coalesce(J.json_type(v, "$.product") != "STRING", F.lit(True)), "no_product")
-              .when(F.coalesce(J.json_type(v, "$.text") != "STRING", F.lit(True)), "bad_text")
-              .when(~F.coalesce(J.string_field(v, "$.country").isin(*ANCHOR_COUNTRIES), F.lit(False)),
+              .when(v.isNull(), "bad_json")
+              .when(F.coalesce(J.json_type(v, "product") != "STRING", F.lit(True)), "no_product")
+              .when(F.coalesce(J.json_type(v, "text") != "STRING", F.lit(True)), "bad_text")
+              .when(~F.coalesce(J.string_field(v, "country").isin(*ANCHOR_COUNTRIES), F.lit(False)),
                     "bad_country")
-              .when(J.integer_field(F.col("_k"), "$.index").isNull(), "bad_key")
+              .when(J.integer_field(F.col("_k"), "index").isNull(), "bad_key")
               .otherwise("ok"))
     return p.withColumn("reason", reason).drop("_v", "_k")
 
@@ -96,8 +96,8 @@ def message_quality_report(messages: DataFrame) -> DataFrame:
     p = p.select(
         "key", "value", "partition", "offset", "timestamp",
         F.col("value").isNull().alias("null_value"),
-        (F.col("value").isNotNull() & ~J.is_object(v)).alias("bad_json"),
-        (J.is_object(v) & F.coalesce(J.json_type(v, "$.product") != "STRING", F.lit(True))).alias("no_product"),
+        (F.col("value").isNotNull() & v.isNull()).alias("bad_json"),
+        (v.isNotNull() & F.coalesce(J.json_type(v, "product") != "STRING", F.lit(True))).alias("no_product"),
     )
     both = F.col("key").isNotNull() & F.col("value").isNotNull()
     first = (p.where(both).groupBy("key", "value").agg(F.min("offset").alias("first_offset")))

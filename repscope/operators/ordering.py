@@ -3,8 +3,9 @@
 A window with no ``partitionBy`` moves every row into one task, and a window
 partitioned by a low-cardinality key (a handful of log partitions, say) keeps
 the work in that many tasks. Instead, rows are range-partitioned on
-(group, order), numbered inside each range, and shifted by the row counts of
-the same group in earlier ranges. The counts table has one row per range and
+(group, order) and checkpointed with their range, then numbered inside each range
+and shifted by the row counts of the same group in earlier ranges. Ranges are cut at
+sampled values, so rows and counts must both come from the one checkpoint. The counts table has one row per range and
 group that meet, so it is small next to the rows themselves.
 """
 
@@ -13,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from repscope.session import materialized
+
 
 def row_number_within(df: DataFrame, group: list[str], order: list[Column], name: str = "row_number",
                       partitions: int | None = None) -> DataFrame:
@@ -20,8 +23,8 @@ def row_number_within(df: DataFrame, group: list[str], order: list[Column], name
     break ties). With no group, the numbering is global."""
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, *[F.col(g) for g in group], *order)
-              .withColumn("_range", F.spark_partition_id()))
+    ranged = materialized(df.repartitionByRange(n, *[F.col(g) for g in group], *order)
+                          .withColumn("_range", F.spark_partition_id()))
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_range", *group).orderBy(*order)))
     counts = ranged.groupBy("_range", *group).agg(F.count(F.lit(1)).alias("_n"))

@@ -1,17 +1,16 @@
 """Topics of discussion per product, beyond the word cloud.
 
-Comments become TF-IDF vectors of their kept terms (vocabulary bounded
-by ``vocab_size``), are L2-normalized and clustered with MLlib k-means
-(cosine k-means); every product then reports how its comments spread over
-the topics, with each topic's most weighted terms. All steps are
-distributed MLlib stages; only the k cluster centers reach the driver.
+Comments become TF-IDF vectors of all their terms, hashed into ``buckets``, and are
+clustered with MLlib k-means on normalized vectors (cosine k-means). Every product then
+reports how its comments spread over the topics, with the terms that weigh most in each
+topic. Comments without any term are counted under a null topic.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, Normalizer
+from pyspark.ml.feature import IDF, HashingTF, Normalizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,29 +19,32 @@ from repscope.operators.spread import spread
 from repscope.session import materialized
 
 
-def comment_topic_clusters(scored: DataFrame, k: int = 8, vocab_size: int = 4096,
+def comment_topic_clusters(scored: DataFrame, k: int = 8, buckets: int = 1 << 13,
                            top_terms: int = 8, seed: int = 42) -> DataFrame:
     """(product, topic, comments, share, top_terms) for every product and topic it has."""
-    # The documents feed four passes (vocabulary, IDF, k-means, assignment):
-    # tokenize once and read them from the checkpoint folder.
+    # The documents feed several passes (IDF, k-means, assignment): tokenize once
+    # and read them from the checkpoint folder.
     docs = materialized(spread(scored.where(F.col("text").isNotNull()))
-                        .select("product", term_tokens(F.col("text")).alias("terms"))
-                        .where(F.size("terms") > 0))
+                        .select("product", term_tokens(F.col("text")).alias("terms")))
+    worded = docs.where(F.size("terms") > 0)
     features = Pipeline(stages=[
-        CountVectorizer(inputCol="terms", outputCol="tf", vocabSize=vocab_size, minDF=2.0),
+        HashingTF(inputCol="terms", outputCol="tf", numFeatures=buckets),
         IDF(inputCol="tf", outputCol="tfidf"),
         Normalizer(inputCol="tfidf", outputCol="features", p=2.0),
-    ]).fit(docs)
-    vectors = features.transform(docs)
+    ]).fit(worded)
+    vectors = features.transform(worded)
     kmeans = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="topic").fit(vectors)
-    vocabulary = features.stages[0].vocabulary
-    topic_terms = [
-        (i, [vocabulary[j] for j in center.argsort()[::-1][:top_terms] if center[j] > 0])
-        for i, center in enumerate(kmeans.clusterCenters())]
-    terms_df = scored.sparkSession.createDataFrame(topic_terms, "topic INT, top_terms ARRAY<STRING>")
-    counts = (kmeans.transform(vectors).groupBy("product", "topic")
-              .agg(F.count(F.lit(1)).alias("comments")))
-    w = Window.partitionBy("product")
-    return (counts.withColumn("share", F.col("comments") / F.sum("comments").over(w))
-            .join(F.broadcast(terms_df), "topic")
+    placed = materialized(kmeans.transform(vectors).select("product", "terms", "topic"))
+    # A term's weight in a topic: its comments there, discounted by those in all topics.
+    used = (placed.select("topic", F.explode(F.array_distinct("terms")).alias("term"))
+            .groupBy("topic", "term").agg(F.count(F.lit(1)).alias("n")))
+    spread_out = used.groupBy("term").agg(F.sum("n").alias("everywhere"))
+    best = Window.partitionBy("topic").orderBy(F.desc(F.col("n") * F.col("n") / F.col("everywhere")), "term")
+    names = (used.join(spread_out, "term").withColumn("_rn", F.row_number().over(best)).where(F.col("_rn") <= top_terms)
+             .groupBy("topic").agg(F.sort_array(F.collect_list(F.struct("_rn", "term")))["term"].alias("top_terms")))
+    counts = (placed.select("product", "topic")
+              .union(docs.where(F.size("terms") == 0).select("product", F.lit(None).cast("int")))
+              .groupBy("product", "topic").agg(F.count(F.lit(1)).alias("comments")))
+    return (counts.withColumn("share", F.col("comments") / F.sum("comments").over(Window.partitionBy("product")))
+            .join(F.broadcast(names), "topic", "left")  # one row for each of the k topics
             .select("product", F.col("topic").cast("int").alias("topic"), "comments", "share", "top_terms"))

@@ -18,27 +18,27 @@ from pyspark.sql import functions as F
 from repscope.operators.messages import decode_messages
 from repscope.operators.scoring import Scorer, word_list_scorer
 from repscope.plans.scoring import SCORED_COLUMNS
-from repscope.session import path_exists
+from repscope.session import is_folder, path_exists
 from repscope.sources.tables import SCHEMAS
 
 
-def read_stream(spark: SparkSession, folder: str, schema: str, file_glob: str | None = None,
-                max_files: int | None = None) -> DataFrame:
-    """A Parquet folder as a stream (optionally only files matching ``file_glob``)."""
+def read_stream(spark: SparkSession, table: str, schema: str, max_files: int | None = None) -> DataFrame:
+    """A Parquet table as a stream: a folder to which files are added, or a single file."""
     reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    if is_folder(spark, table):
+        return reader.parquet(table)
+    folder, _, name = table.rstrip("/").rpartition("/")
+    return reader.option("pathGlobFilter", name).parquet(folder)
 
 
-def read_log_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
+def read_log_stream(spark: SparkSession, table: str, max_files: int | None = None,
                     kafka_servers: str | None = None, topic: str = "youtube",
                     max_offsets_per_trigger: int | None = None) -> DataFrame:
-    """The comment log as a stream: a Kafka topic, or a folder in the log's schema.
+    """The comment log as a stream: a Kafka topic, or a Parquet table in the log's schema.
 
-    ``max_offsets_per_trigger`` bounds each micro-batch when catching up on a
+    ``max_files`` and ``max_offsets_per_trigger`` bound each micro-batch when catching up on a
     large backlog, so one batch never has to hold the whole retained log.
     """
     if kafka_servers:
@@ -47,7 +47,7 @@ def read_log_stream(spark: SparkSession, folder: str, file_glob: str | None = No
         if max_offsets_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
         return reader.load()
-    return read_stream(spark, folder, SCHEMAS["messages"], file_glob)
+    return read_stream(spark, table, SCHEMAS["messages"], max_files)
 
 
 def _run(writer, available_now: bool = True):
@@ -119,8 +119,9 @@ def run_new_products(messages: DataFrame, out: str, alerts: str, checkpoint: str
     spark = messages.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        # Written once and read back: the stateful aggregate runs a single time.
         batch.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
-        fresh = batch.select("product", "first")
+        fresh = spark.read.schema(batch.schema).parquet(f"{out}/batch_id={batch_id}").select("product", "first")
         if path_exists(spark, alerts):
             earlier = (spark.read.schema(ALERT_SCHEMA).parquet(alerts)
                        .where(F.col("batch_id") < batch_id).select("product"))

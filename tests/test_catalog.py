@@ -2,6 +2,7 @@
 
 from datetime import datetime, timedelta
 
+from repscope.functions.html import DROPDOWN_ID, LINK_CLASS, MAIN_TITLE_CLASS, page_parts
 from repscope.operators import catalog as K
 from repscope.sources.pages_store import read_current_pages, upsert_pages
 from repscope.sources.tables import SCHEMAS
@@ -143,3 +144,17 @@ def test_upsert_order_and_batching_do_not_matter(spark, scratch):
         return sorted(tuple(r) for r in read_current_pages(spark, path).collect())
 
     assert got(whole) == got(split)
+
+
+def test_pages_without_end_tags_nested_items_and_bare_signs():
+    # The page is made up for the test.
+    page = page_parts(
+        f"<select id='{DROPDOWN_ID}'><option> All<option>Toys &amp; Games</option><option>Pets</select>"
+        "<select><option>Other</option></select><ul>"
+        f"<li class='x {LINK_CLASS}'><a href='/a'><span dir='auto'> A </span></a>"
+        f"<li class='{LINK_CLASS}'><span dir='auto'>B</span><a href='/b'>b</a><ul><li class='{LINK_CLASS}'><a href='/c'>"
+        "<span dir='auto'>C</span></a></ul></ul>"
+        f"<span class='{MAIN_TITLE_CLASS}'> Size < 10 cm <b> new </b></span><select id='{DROPDOWN_ID}'><option>Cut o")
+    assert page.options == [" All", "Toys & Games", "Pets"]
+    assert page.links == [("A", "/a"), ("B", "/b"), ("C", "/c")]
+    assert page.titles == [("main", "Size < 10 cmnew")]

@@ -177,3 +177,28 @@ def test_usable_pages_match_plain_rule(spark, videos):
     rows = [(v, p, content) for v, pages in videos.items() for p, content in pages.items()]
     kept = {(r.video_id, r.page_no) for r in C.drop_failed_pages(pages_df(spark, rows)).collect()}
     assert kept == plain_usable(videos)
+
+
+def _with_body(df, bodies):
+    """Replace the bodies of rows by id; the bodies are made up for the test."""
+    key = df.columns[0]
+    return df.withColumn("body", F.coalesce(*[F.when(F.col(key) == k, F.lit(v)) for k, v in bodies.items()], "body"))
+
+
+def test_odd_items_and_text_after_the_body(spark):
+    searches = _with_body(searches_df(spark, [("P", "France", ["a"])] * 3), {
+        1: '{"items": [{"id": "chan"}, {"id": {"videoId": "v"}}, 5]}', 2: '{"items": []} rest', 3: '{"items": 1, "items": [{"id": {"videoId": "w"}}]}'})
+    found = {(r.search_id, r.item_pos): r.video_id for r in C.parse_search_responses(searches).collect()}
+    assert found == {(1, 0): None, (1, 1): "v", (1, 2): None, (3, 0): "w"}
+
+
+def test_a_newest_search_without_items_gives_no_videos(spark):
+    searches = _with_body(searches_df(spark, [("P", "France", ["a"]), ("P", "France", ["b"]), ("Q", "France", ["c"])]), {2: "{}"})
+    assert [(r.product, r.video_id) for r in C.top_videos(searches).collect()] == [("Q", "c")]
+
+
+def test_one_odd_comment_leaves_its_page_usable(spark):
+    pages = _with_body(pages_df(spark, [("v", 0, 1), ("w", 0, 1)]), {
+        1: '{"items": [7, {"snippet": {"topLevelComment": {"snippet": {"textOriginal": "fine"}}}}]}', 2: '{"items": []} rest'})
+    assert [r.video_id for r in C.drop_failed_pages(pages).collect()] == ["v"]
+    assert [(r.item_pos, r.text) for r in C.parse_comment_pages(pages).collect()] == [(0, None), (1, "fine")]

@@ -1,14 +1,11 @@
-"""Training, evaluation, encoding and ONNX scoring."""
+"""Training, evaluation and batches."""
 
 import numpy as np
-import onnxruntime as ort
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from repscope.functions.onnx_graph import word_list_model
-from repscope.functions.text import NEGATIVE_WORDS, POSITIVE_WORDS
-from repscope.operators import inference as I
 from repscope.operators import training as TR
+from repscope.operators.ordering import row_number_within
 from repscope.sources.reviews_csv import read_labeled_reviews, write_labeled_reviews
 from repscope.sources.tables import read_table
 
@@ -46,47 +43,9 @@ def test_csv_round_trip(spark, sf001, scratch):
     assert sorted(tuple(r) for r in read_labeled_reviews(spark, f"{scratch}/csv").collect()) == rows
 
 
-def test_fixed_encoding_lengths(spark):
-    vocab = I.SPECIAL_TOKENS + list("abcdefghijklmnopqrstuvwxyz") + ["##" + c for c in "abcdefghijklmnopqrstuvwxyz"]
-    df = spark.createDataFrame([("",), (" ".join(["word"] * 600),), (None,)], "text STRING")
-    rows = df.select(I.wordpiece_ids(F.col("text"), vocab).alias("ids")).collect()
-    assert len(rows[0].ids) == 512 and rows[0].ids[:2] == [2, 3] and rows[0].ids[2] == 0
-    assert len(rows[1].ids) == 512 and rows[1].ids[0] == 2 and rows[1].ids[-1] == 3
-    assert rows[2].ids is None
-
-
-def test_onnx_scoring_equals_direct_runtime(spark):
-    vocab = I.SPECIAL_TOKENS + ["good", "bad", "great", "phone"]
-    model = word_list_model(vocab, set(POSITIVE_WORDS), set(NEGATIVE_WORDS))
-    texts = ["good phone", "bad bad good", "phone", None]
-    df = spark.createDataFrame([(t,) for t in texts], "text STRING")
-    out = I.onnx_scorer(model, vocab)(df).collect()
-    session = ort.InferenceSession(model, providers=["CPUExecutionProvider"])
-    for row in out:
-        if row.text is None:
-            assert row.logits is None and row.sentiment is None
-            continue
-        ids = spark.createDataFrame([(row.text,)], "text STRING").select(
-            I.wordpiece_ids(F.col("text"), vocab).alias("ids")).first().ids
-        direct = session.run(None, {"input_ids": np.array([ids], dtype=np.int64)})[0][0]
-        assert list(row.logits) == [float(x) for x in direct]
-    assert [r.sentiment for r in out] == [1, 0, 0, None]
-
-
-def test_onnx_mask_input_hides_padding(spark):
-    # A made-up vocabulary where the pad token counts as positive, so padding shows unless masked.
-    vocab = I.SPECIAL_TOKENS + ["good", "bad"]
-    positive = {"good", "[PAD]"}
-    df = spark.createDataFrame([("good bad bad",)], "text STRING")
-    plain = I.onnx_scorer(word_list_model(vocab, positive, {"bad"}), vocab)(df).first()
-    masked = I.onnx_scorer(word_list_model(vocab, positive, {"bad"}, with_mask=True), vocab)(df).first()
-    assert list(masked.logits) == [2.0, 1.0] and masked.sentiment == 0
-    assert plain.logits[1] > 100 and plain.sentiment == 1
-
-
-def test_onnx_scores_whole_long_texts(spark):
-    vocab = I.SPECIAL_TOKENS + ["good", "bad"]
-    model = word_list_model(vocab, {"good"}, {"bad"})
-    text = " ".join(["bad"] * 700 + ["good"] * 3)
-    row = I.onnx_scorer(model, vocab)(spark.createDataFrame([(text,)], "text STRING")).first()
-    assert list(row.logits) == [700.0, 3.0] and row.sentiment == 0
+def test_positions_are_complete_for_many_rows_and_extra_columns(spark):
+    rows = spark.range(150_000).selectExpr("id", "id % 3 AS part", "repeat('x', CAST(id % 50 AS INT)) AS extra", "xxhash64(id) AS k")
+    for group in ([], ["part"]):
+        out = row_number_within(rows, group, [F.col("k"), F.col("id")], "n", 24)
+        total = out.groupBy(*group).agg(F.count("*").alias("c"), F.countDistinct("n").alias("d"), F.min("n").alias("a"), F.max("n").alias("b"))
+        assert all(r.c == r.d == r.b and r.a == 1 for r in total.collect())

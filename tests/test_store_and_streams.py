@@ -89,9 +89,17 @@ def test_new_products_emitted_once(spark, scratch):
     assert latest == {"P": (0, 2), "Q": (1, 1), "R": (3, 1)}
 
 
-def test_decoded_stream_matches_batch(spark, sf001):
-    batch = M.decode_messages(spark.read.schema(SCHEMAS["messages"]).parquet(f"{sf001}/messages.parquet"))
-    assert batch.count() == batch.select("partition", "offset").distinct().count()
+def test_stream_of_a_table_folder_equals_batch(spark, sf001, scratch):
+    messages = spark.read.schema(SCHEMAS["messages"]).parquet(f"{sf001}/messages.parquet")
+    messages.repartition(3).write.parquet(f"{scratch}/messages.parquet")
+    want = S.hourly_message_counts(messages)
+    S.run_versioned(S.hourly_message_counts(S.read_log_stream(spark, f"{scratch}/messages.parquet", max_files=1)),
+                    f"{scratch}/out", f"{scratch}/ck")
+    got = S.read_latest(spark, f"{scratch}/out", ["product", "window_start"]).select(want.columns)
+    assert spark.read.parquet(f"{scratch}/out").select("batch_id").distinct().count() == 3
+    assert want.count() > 0 and want.exceptAll(got).isEmpty() and got.exceptAll(want).isEmpty()
+    S.score_stream(S.read_log_stream(spark, f"{sf001}/messages.parquet"), f"{scratch}/scored", f"{scratch}/scored-ck")
+    assert spark.read.parquet(f"{scratch}/scored").count() == messages.where("topic = 'youtube'").count()
 
 
 def test_published_offsets_are_consecutive_per_partition(spark, scratch):
