@@ -29,6 +29,8 @@ from repscope.llm.text import runs, words
 GROUPS = 64
 #: Words whose ids a task remembers before it starts afresh.
 REMEMBERED = 300_000
+#: Words that the tokenizer gets at once; it takes longer for each word of a very long text.
+WORDS_PER_CALL = 5_000
 
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -68,7 +70,9 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int = 2048
                         known, new = {}, range(len(keys))
                     spans = _spans(data, starts)
                     texts = [data[a:b].tobytes().decode() for a, b in spans[at[new]].tolist()]
-                    known.update(zip([keys[k] for k in new], _ids_of(tokenizer, texts), strict=True))
+                    for k in range(0, len(texts), WORDS_PER_CALL):
+                        known.update(zip([keys[n] for n in new[k:k + WORDS_PER_CALL]],
+                                         _ids_of(tokenizer, texts[k:k + WORDS_PER_CALL]), strict=True))
                 coded = [known[key] for key in keys]
                 sizes = np.fromiter(map(len, coded), np.int64, len(coded)) // 4
                 flat = np.frombuffer(b"".join(coded), "<u4")
