@@ -64,6 +64,11 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return keys[first], np.add.reduceat(counts[order], first, axis=0) if len(first) else counts[:0]
 
 
+def _word_parts(parts: int) -> int:
+    """Hash ranges of the words, which are fewer than pairs; every range of pairs adds to all of them."""
+    return parts // 3 + 1
+
+
 def _cut(kind: int, parts: int, keys: np.ndarray, counts: np.ndarray) -> list[tuple]:
     """Sorted keys and counts as one row for each range of keys."""
     of = (keys >> _HIGH) * np.uint64(parts) >> _HIGH
@@ -85,7 +90,7 @@ def _counting(parts: int):
         def counted() -> Iterator[pa.RecordBatch]:
             for kind in (0, 1):
                 keys, n = np.unique(np.concatenate([h[kind] for h in held]), return_counts=True)
-                yield _batch(_cut(kind, parts, keys, n.astype(np.uint32)))
+                yield _batch(_cut(kind, parts if kind else _word_parts(parts), keys, n.astype(np.uint32)))
             held.clear()
 
         for batch in batches:
@@ -148,7 +153,7 @@ def learn(documents: DataFrame, folder: str | None = None, parts: int | None = N
         """Write one range of pairs or pass words on; returns both words' figures of each pair."""
         if blocks.kind.iloc[0] == 0:
             keys, counts = _joined(blocks)
-            rows = _cut(2, parts, keys, np.pad(counts, ((0, 0), (0, _FIGURES - 1))).astype(np.uint32))
+            rows = _cut(2, _word_parts(parts), keys, np.pad(counts, ((0, 0), (0, _FIGURES - 1))).astype(np.uint32))
             return pd.DataFrame(rows, columns=["kind", "part", "keys", "counts"])
         part = int(blocks.part.iloc[0])
         keys, counts = _joined(blocks)
@@ -158,7 +163,7 @@ def learn(documents: DataFrame, folder: str | None = None, parts: int | None = N
         both, one = unmixed(keys), np.ones(len(keys), np.int64)
         context = _summed(both >> _HIGH << _HIGH, np.c_[one * 0, one * 0, counts, counts == 1, counts == 2, counts > 2])
         word = _summed(both << _HIGH, np.c_[one * 0, one, one * 0, one * 0, one * 0, one * 0])
-        rows = [r for k, c in (context, word) for r in _cut(2, parts, k, c.astype(np.uint32))]
+        rows = [r for k, c in (context, word) for r in _cut(2, _word_parts(parts), k, c.astype(np.uint32))]
         rows.append((3, 0, b"", np.array(_levels(counts), np.int64).tobytes()))
         return pd.DataFrame(rows, columns=["kind", "part", "keys", "counts"])
 
@@ -228,7 +233,7 @@ def score(documents: DataFrame, model: dict) -> DataFrame:
     log10 probabilities of the text. With an empty model all words are equally unlikely.
     """
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _Arrays(model["folder"], "words", "word-figures", np.float64, _FIGURES, model["parts"])
+        known = _Arrays(model["folder"], "words", "word-figures", np.float64, _FIGURES, _word_parts(model["parts"]))
         seen = _Arrays(model["folder"], "pairs", "pair-counts", np.uint32, 1, model["parts"])
         uniform, single, double = 1 / (model["words"] + 1), model["word_discounts"], model["pair_discounts"]
         start = known.find(np.array([START >> _HIGH << _HIGH]))
