@@ -37,6 +37,9 @@ def fold(key: str, n: int) -> Column:
 
 def labelled_sample(labels: DataFrame, key: str, label: str, most: int) -> DataFrame:
     """At most ``most`` rows of each label, chosen by a hash of the key, so always the same ones."""
-    return labels.select(key, label).dropna().selectExpr(
-        key, label, f"row_number() OVER (PARTITION BY {label} ORDER BY xxhash64({key}), {key}) AS place"
-    ).where(F.col("place") <= most).drop("place")
+    rows = labels.select(key, label).dropna()
+    # First in 64 parts of each label, so that no task sorts all rows of a frequent one.
+    for part in (f", crc32(CAST({key} AS STRING)) % 64", ""):
+        rows = rows.selectExpr(key, label, f"row_number() OVER (PARTITION BY {label}{part} ORDER BY xxhash64({key}), {key}) AS place") \
+            .where(F.col("place") <= most).drop("place")
+    return rows
