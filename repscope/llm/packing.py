@@ -23,22 +23,41 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from repscope.llm.sampling import small, stored, table
-from repscope.llm.text import runs, words
+from repscope.llm.text import LOWER, hashed, runs, spans
 
 #: Groups in which the pieces of one length are numbered side by side.
 GROUPS = 64
 #: Words whose ids a task remembers before it starts afresh.
 REMEMBERED = 300_000
-#: Words that the tokenizer gets at once; it takes longer for each word of a very long text.
-WORDS_PER_CALL = 5_000
+#: Words that the tokenizer prepares at once; it takes longer for each word of a very long text.
+WORDS_PER_CALL = 200
+
+#: Of each byte: 1 for ASCII letters and digits, 2 for common punctuation, 3 for the apostrophe.
+_KINDS = np.zeros(256, np.uint8)
+_KINDS[48:58] = _KINDS[65:91] = _KINDS[97:123] = 1
+_KINDS[list(b'!"(),-./:;?_')] = 2
+_KINDS[ord("'")] = 3
 
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
 def _ids_of(tokenizer, texts: list[str]) -> list[bytes]:
-    """Ids of single words, from one call: a byte that no word has parts them."""
+    """Ids of single words: the model takes ASCII letters as they are, all else is prepared by the tokenizer."""
+    out = [np.array([x.id for x in tokenizer.model.tokenize(text.lower())], "<u4").tobytes()
+           if text.isascii() and text.isalpha() else None for text in texts]
+    others = [k for k, ids in enumerate(out) if ids is None]
+    for k in range(0, len(others), WORDS_PER_CALL):
+        some = others[k:k + WORDS_PER_CALL]
+        for n, ids in zip(some, _prepared(tokenizer, [texts[n] for n in some]), strict=True):
+            out[n] = ids
+    return out
+
+
+def _prepared(tokenizer, texts: list[str]) -> list[bytes]:
+    """Ids of words of any kind, from one call: a byte that no word has parts them."""
     mark = tokenizer.encode("\0", add_special_tokens=False).ids
-    joined = np.array(tokenizer.encode(" \0 ".join(texts), add_special_tokens=False).ids, "<u4")
+    joined = tokenizer.encode_batch_fast([" \0 ".join(texts)], add_special_tokens=False)[0]
+    joined = np.array(joined.ids, "<u4")
     ends = np.flatnonzero(joined == mark[0])
     if len(mark) != 1 or len(ends) != len(texts) - 1:
         return [np.array(x.ids, "<u4").tobytes() for x in tokenizer.encode_batch(texts, add_special_tokens=False)]
@@ -48,7 +67,8 @@ def _ids_of(tokenizer, texts: list[str]) -> list[bytes]:
 def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int = 2048, end: int = 0) -> DataFrame:
     """Cut each document's token ids, closed by ``end``, into pieces of at most ``capacity``.
 
-    The tokenizer must drop white space and treat words apart from each other, so that
+    The tokenizer must lower-case, drop white space, treat words and the punctuation
+    around them apart, and pass ASCII letters to its model unchanged and unsplit. So
     equal words are encoded once. Null texts are empty: they have the end alone.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
@@ -61,18 +81,17 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int = 2048
         for batch in batches:
             ids, out = batch.column("doc_id"), []
             for row, data, starts in runs(batch.column("text"), 1 << 21):
-                found = words(data, starts)
+                opens, closes = spans(data, starts, cuts=_cuts(data, starts))
+                # Special tokens count only in their own case.
+                found = hashed(data if b"<|" in data.tobytes() else LOWER[data], starts, opens, closes)
                 unique, at, where = np.unique(found.hashes, return_index=True, return_inverse=True)
                 keys = unique.tolist()
                 new = [k for k, key in enumerate(keys) if key not in known]
                 if new:
                     if len(known) > REMEMBERED:
                         known, new = {}, range(len(keys))
-                    spans = _spans(data, starts)
-                    texts = [data[a:b].tobytes().decode() for a, b in spans[at[new]].tolist()]
-                    for k in range(0, len(texts), WORDS_PER_CALL):
-                        known.update(zip([keys[n] for n in new[k:k + WORDS_PER_CALL]],
-                                         _ids_of(tokenizer, texts[k:k + WORDS_PER_CALL]), strict=True))
+                    texts = [data[a:b].tobytes().decode() for a, b in zip(opens[at[new]], closes[at[new]], strict=True)]
+                    known.update(zip([keys[n] for n in new], _ids_of(tokenizer, texts), strict=True))
                 coded = [known[key] for key in keys]
                 sizes = np.fromiter(map(len, coded), np.int64, len(coded)) // 4
                 flat = np.frombuffer(b"".join(coded), "<u4")
@@ -93,15 +112,17 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int = 2048
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, _PIECES)
 
 
-def _spans(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """First and last byte of each word, in the order of ``words``."""
-    from repscope.llm.text import SPACED
+def _cuts(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Where ASCII letters or digits meet common punctuation within a row.
 
-    inside = np.r_[SPACED[data], False]
-    before = np.r_[False, inside[:-1]]
-    opens, closes = inside & ~before, before & ~inside
-    opens[starts[:-1]], closes[starts[:-1]] = inside[starts[:-1]], before[starts[:-1]]
-    return np.c_[np.flatnonzero(opens), np.flatnonzero(closes)]
+    An apostrophe stays with the letters after it, as in "'ll". The signs of special
+    tokens, such as "<|", are no such punctuation, so these tokens stay whole.
+    """
+    kinds = _KINDS[data]
+    a, b = kinds[:-1], kinds[1:]
+    cut = ((a == 1) & (b > 1)) | ((a == 2) & (b == 1))
+    cut[starts[(starts > 0) & (starts < len(data))] - 1] = False
+    return np.flatnonzero(cut) + 1
 
 
 def _exact(gap: int, left: np.ndarray) -> list[int]:

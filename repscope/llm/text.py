@@ -74,9 +74,12 @@ def runs(column: pa.Array, limit: int = 1 << 19) -> Iterator[tuple[int, np.ndarr
         row = end
 
 
-def words(data: np.ndarray, starts: np.ndarray, letters: np.ndarray = SPACED) -> Words:
-    """Hash every lower-cased word, a longest stretch of ``letters`` bytes within a row."""
-    data = LOWER[data]
+def spans(data: np.ndarray, starts: np.ndarray, letters: np.ndarray = SPACED,
+          cuts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """First and last byte of every word, a longest stretch of ``letters`` bytes within a row.
+
+    ``cuts`` are further places, all inside words, at which a new word begins.
+    """
     inside = np.r_[letters[data], False]
     before = np.r_[False, inside[:-1]]
     edge = starts[:-1]
@@ -84,7 +87,13 @@ def words(data: np.ndarray, starts: np.ndarray, letters: np.ndarray = SPACED) ->
     opens[edge] = inside[edge]
     closes = before & ~inside
     closes[edge] = before[edge]
-    opens, closes = np.flatnonzero(opens), np.flatnonzero(closes)
+    if cuts is not None:
+        opens[cuts] = closes[cuts] = True
+    return np.flatnonzero(opens), np.flatnonzero(closes)
+
+
+def hashed(data: np.ndarray, starts: np.ndarray, opens: np.ndarray, closes: np.ndarray) -> Words:
+    """Hash the bytes of each word as they are."""
     size = 1 << max(19, int(len(data)).bit_length())
     power, inverse = _powers(size)
     total = np.zeros(len(data) + 1, np.uint64)
@@ -92,6 +101,12 @@ def words(data: np.ndarray, starts: np.ndarray, letters: np.ndarray = SPACED) ->
     return Words(mixed((total[closes] - total[opens]) * inverse[opens]), np.searchsorted(opens, starts))
 
 
+def words(data: np.ndarray, starts: np.ndarray, letters: np.ndarray = SPACED) -> Words:
+    """Hash every lower-cased word."""
+    data = LOWER[data]
+    return hashed(data, starts, *spans(data, starts, letters))
+
+
 def hash_of(word: str) -> int:
     """The hash that ``words`` gives a single word."""
     data = np.frombuffer(word.encode(), np.uint8)

@@ -111,7 +111,8 @@ def test_pieces_hold_the_tokenizers_ids(spark):
     from tokenizers import Tokenizer
 
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    texts = ["It's 12 o'clock,\tÜBER all\n\n", "zero \0 byte", None, "", "word " * 70, "word word"]
+    texts = ["It's 12 o'clock,\tÜBER all\n\n", "zero \0 byte", None, "", "word " * 70, "word word",
+             "a<|endoftext|>b <|ENDOFTEXT|> c", "don't 'S x-'s ''s a'.b", "U.S.A. 3.14 (a-b)/c_d \"q\"?!", "a. \u0338 a.\u0301b \u00c0B.\u00e7,"]
     rows = packing.packed(frame(spark, list(enumerate(texts))), file, 64).collect()
     for i, text in enumerate(texts):
         ids = np.array([*Tokenizer.from_file(file).encode(text or "", add_special_tokens=False).ids, 0], "<u4")
