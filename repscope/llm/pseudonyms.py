@@ -24,12 +24,18 @@ KINDS = {
     "date": r"\d{4}-\d\d-\d\d(?!-?\d)",
     "social": r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?!-?\d)",
     "phone": r"(?:\+?1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}(?!\d)",
-    "card": r"\d(?:[ -]?\d){12,18}(?![ -]?\d)",
+    "card": r"\d(?:[ -]?\d){12,18}",
     "key": r"AKIA[0-9A-Z]{16}(?![0-9A-Za-z])",
     "abroad": r"\+[1-9]\d{0,2}(?:[ .-]?\(?\d{1,4}\)?){2,5}(?!\d)",
 }
 _SECRET = r"""(?<=(?:password|passwd|secret|token|api_key|apikey) {0,2}[=:] {0,2}["']?)[A-Za-z0-9+/_.-]{8,}"""
-_ANY = rf"(?:(?<![A-Za-z0-9._%+-])(?:{KINDS['email']})|{_SECRET}|(?<![A-Za-z0-9.-])(?:{'|'.join(v for k, v in KINDS.items() if k != 'email')}))"
+_ANY = rf"(?:(?<![A-Za-z0-9._%+-])(?:{KINDS['email']})|{_SECRET}|(?<![A-Za-z0-9.-])(?:{'|'.join(v for k, v in KINDS.items() if k not in ('email', 'card'))}))"
+
+#: Where a card number may begin, and digits in the usual groups of cards; one of 19 digits may also be one of 16 with a number after it.
+_BEFORE_CARD = r"(?<![A-Za-z0-9])(?<!\d\.)"
+_CARDS = (r"\d{13,19}|" + "|".join(sign.join(rf"\d{{{n}}}" for n in sizes) for sign in " -"
+                                  for sizes in ((4, 4, 4, 4), (4, 6, 5), (4, 6, 4), (4, 3, 3, 3))),
+          "|".join(sign.join([r"\d{4}"] * 4 + [r"\d{3}"]) for sign in " -"))
 
 #: Days from 1800-01-01 to 2199-12-31, a whole 400-year cycle: 189 * 773.
 _DAYS = (189, 773)
@@ -81,10 +87,27 @@ def _luhn(digits: str) -> str:
         CAST(d AS INT) * 2 - IF(d > '4', 9, 0))), 0, (n, d) -> n + d)"""
 
 
+def _valid_card(value: str) -> str:
+    return f"{_luhn(f"regexp_replace({value}, '[^0-9]', '')")} % 10 = 0"
+
+
+def _sought(text: str) -> Column:
+    """The pattern for a text: its card numbers with a valid check digit, then all other kinds.
+
+    Cards are looked for from every number on, as other numbers may stand beside them. Digits in
+    unusual groups count if nothing but them stands there and no usual card is among them.
+    """
+    usual = " , ".join(rf"regexp_extract_all({text}, r'{_BEFORE_CARD}(?=({card})(?!\d))', 1)" for card in _CARDS)
+    other = rf"regexp_extract_all({text}, r'(?<![A-Za-z0-9.-]){KINDS['card']}(?![ -]?\d)', 0)"
+    cards = f"""transform(array(filter(concat({usual}), v -> {_valid_card('v')})), cards -> concat(cards,
+        filter({other}, v -> NOT exists(cards, card -> contains(v, card)) AND {_valid_card('v')})))[0]"""
+    found = F.when(F.col(text).rlike(r"\d(?:[ -]?\d){12}"), F.expr(f"array_join(array_distinct({cards}), '|')")).otherwise("")
+    return F.when(found == "", F.lit(_ANY)).otherwise(F.concat(F.lit(f"{_BEFORE_CARD}(?:"), found, F.lit(rf")(?!\d)|{_ANY}")))
+
+
 def _pseudonym(key: str) -> str:
-    """SQL for the pseudonym of a match ``v``; numbers and dates that aren't valid stay."""
+    """SQL for the pseudonym of a match ``v``; dates that aren't valid stay."""
     fits = {kind: f"v RLIKE r'^(?:{pattern})$'" for kind, pattern in KINDS.items()}
-    digits = "regexp_replace(v, '[^0-9]', '')"
     part = lambda k, sep: f"CAST(split(v, '{sep}')[{k}] AS BIGINT)"
     number = lambda kind, a, m, b, n, out: f"transform(array({_numbers(key, kind, a, m, b, n)}), p -> {out})[0]"
     area = "(p.a DIV 99 + 1 + IF(p.a DIV 99 >= 665, 1, 0))"
@@ -104,7 +127,7 @@ def _pseudonym(key: str) -> str:
             898 * 99, f"{part(2, '-')} - 1", 9999,
             f"concat_ws('-', lpad({area}, 3, '0'), lpad(p.a % 99 + 1, 2, '0'), lpad(p.b + 1, 4, '0'))")}
         WHEN {fits['phone']} THEN {_characters(key, 'v', phone)}
-        WHEN {fits['card']} THEN IF({_luhn(digits)} % 10 = 0, {card}, v)
+        WHEN {fits['card']} AND {_valid_card('v')} THEN {card}
         WHEN {fits['key']} THEN concat('AKIA', {_characters(key, 'substr(v, 5)', _mask('substr(v, 5)'))})
         ELSE {_characters(key, 'v', f"IF(v RLIKE '^[0-9a-f]+$', translate({_mask('v')}, 'a', 'f'), {_mask('v')})")} END"""
 
@@ -118,12 +141,13 @@ def pseudonymized(documents: DataFrame, key: str) -> DataFrame:
     as they are; null texts stay null with 0 values. Each row is treated for itself, and
     an existing column n_private is replaced.
     """
+    sought = _sought("text")
     found = documents.withColumn("n_private", F.when(F.col("text").rlike("[0-9@=:]"), F.regexp_extract_all(
-        "text", F.lit(_ANY), F.lit(0))))
+        "text", sought, F.lit(0))))
     changed = found.withColumn("n_private", F.expr(
         f"IF(size(n_private) > 0, transform(n_private, v -> struct(v, {_pseudonym(key)} AS new)), NULL)"))
     text = F.when(F.col("n_private").isNull(), F.col("text")).otherwise(F.array_join(F.zip_with(
-        F.split("text", _ANY, -1), "n_private", lambda rest, value: F.concat(rest, F.coalesce(value["new"], F.lit("")))), ""))
+        F.split("text", sought, -1), "n_private", lambda rest, value: F.concat(rest, F.coalesce(value["new"], F.lit("")))), ""))
     return (changed.withColumn("text", text)
             .withColumn("n_private", F.coalesce(F.expr("size(filter(n_private, x -> x.v <> x.new))"), F.lit(0)))
             .withColumn("n_private", F.greatest("n_private", F.lit(0))))

@@ -67,6 +67,18 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(card[::-1])) % 10 == 0
 
 
+def test_cards_beside_other_numbers(spark):
+    card, plain = "4111 1111 1111 1111", "4111111111111111"
+    # Card numbers made up for the test, with the number of cards in each text.
+    texts = [(f"{card} 12/27", 1), (f"{plain} {plain}", 2), (f"2024 {card} 123", 1), (f"12 {plain} 7", 1), (f"7-{card.replace(' ', '-')}-12", 1),
+             ("3782 822463 10005 1234", 1), (f"{card} 2024-02-29", 2), ("41111111 11111111", 1), ("4111 1111 1111 1112 12", 0), (f"0.{plain}", 0)]
+    rows = sorted(pseudonyms.pseudonymized(frame(spark, [(i, t) for i, (t, _) in enumerate(texts)]), "k").collect())
+    assert [r.n_private for r in rows] == [n for _, n in texts]
+    new = rows[0].text[:19]
+    assert rows[0].text == f"{new} 12/27" and rows[2].text == f"2024 {new} 123" and rows[6].text.startswith(new)
+    assert rows[1].text[:16] == rows[1].text[17:] == rows[3].text[3:-2] != plain
+
+
 def test_number_permutation_is_one_to_one(spark):
     sql = pseudonyms._numbers("k", "t", "id DIV 13", 11, "id % 13", 13)
     assert spark.range(143).select(F.expr(sql)).distinct().count() == 143
