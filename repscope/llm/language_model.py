@@ -27,11 +27,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repscope.llm.sampling import fold, stored, table
-from repscope.llm.text import Words, hash_of, mixed, runs, unmixed, words
+from repscope.llm.text import Words, hashed, mixed, runs, unmixed, words
 from repscope.session import work_path
 
+
+def _mark(name: bytes) -> np.uint64:
+    """Hash of a name with spaces, which no word has; both its halves are its own."""
+    return hashed(np.frombuffer(name, np.uint8), np.array([0, len(name)]), np.array([0]), np.array([len(name)])).hashes[0]
+
+
 #: The end of a text, counted as a word, and the start, which is only a context.
-END, START = np.uint64(hash_of("end of text")) ^ np.uint64(1), np.uint64(hash_of("start of text")) ^ np.uint64(1)
+END, START = _mark(b"end of text"), _mark(b"start of text")
 _HIGH, _LOW = np.uint64(32), np.uint64(2**32 - 1)
 #: Words whose counts a task sums before it passes them on.
 HELD_TOKENS = 1_500_000

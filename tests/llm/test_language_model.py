@@ -8,8 +8,9 @@ import pytest
 from repscope.llm.language_model import _discounts, learn, score
 
 TEXTS = ["the cat sat on the mat", "The cat ate the fish", "a dog sat on the log", "", None, "the the the the",
-         "Über\tstraße the cat", "a dog ate a fish on the mat", "the cat sat on the mat"]
-ASKED = ["the cat sat", "an unseen word", "", "the fish sat on a dog", None]
+         "Über\tstraße the cat", "a dog ate a fish on the mat", "the cat sat on the mat",
+         "start at the end of the start", "the end"]
+ASKED = ["the cat sat", "an unseen word", "", "the fish sat on a dog", None, "the end of a start", "end", "start the cat"]
 
 
 def tokens(text):
