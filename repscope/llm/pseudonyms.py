@@ -22,13 +22,16 @@ KINDS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "address": rf"{_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)",
     "date": r"\d{4}-\d\d-\d\d(?!-?\d)",
+    "written": "(?:" + "|".join(rf"\d\d?{sign}\d\d?{sign}" for sign in ("[.]", "/", "-")) + r")(?:1[89]|2[01])\d\d(?!\d|[.]\d)",
     "social": r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?!-?\d)",
     "phone": r"(?:\+?1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}(?!\d)",
     "card": r"\d(?:[ -]?\d){12,18}",
     "key": r"AKIA[0-9A-Z]{16}(?![0-9A-Za-z])",
     "abroad": r"\+[1-9]\d{0,2}(?:[ .-]?\(?\d{1,4}\)?){2,5}(?!\d)",
 }
-_SECRET = r"""(?<=(?:password|passwd|secret|token|api_key|apikey) {0,2}[=:] {0,2}["']?)[A-Za-z0-9+/_.-]{8,}"""
+#: Values after a name and = or :, also in quotes, as in JSON; other signs count only inside a value.
+_SECRET = r"""(?<=[=: "'])(?<=(?i:password|passwd|secret|token|(?:api|secret|access|private)[_-]?key)[\\"']{0,2} {0,2}[=:] {0,2}[\\"']{0,2})""" \
+          r"(?:[A-Za-z0-9+/_.-]|[!@#$%^*~?](?=[A-Za-z0-9])){8,}"
 _ANY = rf"(?:(?<![A-Za-z0-9._%+-])(?:{KINDS['email']})|{_SECRET}|(?<![A-Za-z0-9.-])(?:{'|'.join(v for k, v in KINDS.items() if k not in ('email', 'card'))}))"
 
 #: Where a card number may begin, and digits in the usual groups of cards; one of 19 digits may also be one of 16 with a number after it.
@@ -55,6 +58,25 @@ def _numbers(key: str, kind: str, a: str, m: int, b: str, n: int) -> str:
             'b', (s.b + {_hashed(key, repr(kind), '-r', 's.a')} % {n}) % {n}))[0])"""
 
 
+def _written_date(key: str) -> str:
+    """Permute a date with the year last, day or month first.
+
+    Both first numbers stay from 1 to 9, 10 to 12 or 13 to 31, so the pseudonym has the same order
+    and as many digits, and no two dates share one. What isn't a date, as 31 June, is permuted again.
+    """
+    least = lambda x: f"CASE WHEN {x} < 10 THEN 1 WHEN {x} < 13 THEN 10 ELSE 13 END"
+    many = lambda x: f"CASE WHEN {x} < 10 THEN 9 WHEN {x} < 13 THEN 3 ELSE 19 END"
+    valid = "try_to_date(concat_ws('-', d.y, lpad(least(d.p, d.q), 2, '0'), lpad(greatest(d.p, d.q), 2, '0')), 'yyyy-MM-dd') IS NOT NULL"
+    mixed = _numbers(key, "written", "d.y - 1800", 400, "(d.p - o.p) * o.n + d.q - o.q", "(o.m * o.n)")
+    number = lambda k: f"CAST(split(v, '[./-]')[{k}] AS BIGINT)"
+    text = "concat(lpad(d.p, o.a, '0'), o.sign, lpad(d.q, o.b, '0'), o.sign, d.y)"
+    return f"""transform(array(named_struct('p', {number(0)}, 'q', {number(1)}, 'y', {number(2)})), d -> IF({valid}, transform(array(
+        named_struct('p', {least('d.p')}, 'q', {least('d.q')}, 'm', {many('d.p')}, 'n', {many('d.q')}, 'sign', substr(v, -5, 1),
+            'a', length(split(v, '[./-]')[0]), 'b', length(split(v, '[./-]')[1]))),
+        o -> aggregate(sequence(1, 40), d, (d, k) -> IF(k > 1 AND {valid}, d, transform(array({mixed}), x -> named_struct(
+            'p', x.b DIV o.n + o.p, 'q', x.b % o.n + o.q, 'y', x.a + 1800))[0]), d -> {text}))[0], v))[0]"""
+
+
 def _characters(key: str, value: str, mask: str) -> str:
     """Permute a text's characters within their kinds, which ``mask`` names place by place.
 
@@ -123,6 +145,7 @@ def _pseudonym(key: str) -> str:
             "concat_ws('.', p.a DIV 256, p.a % 256, p.b DIV 256, p.b % 256)")}
         WHEN {fits['date']} THEN IF({day} BETWEEN 0 AND {_DAYS[0] * _DAYS[1] - 1}, {number('date', f'{day} DIV {_DAYS[1]}', _DAYS[0],
             f'{day} % {_DAYS[1]}', _DAYS[1], f"date_format(date_add(DATE'1800-01-01', CAST(p.a * {_DAYS[1]} + p.b AS INT)), 'yyyy-MM-dd')")}, v)
+        WHEN {fits['written']} THEN {_written_date(key)}
         WHEN {fits['social']} THEN {number('social', f"({part(0, '-')} - 1 - IF({part(0, '-')} > 666, 1, 0)) * 99 + {part(1, '-')} - 1",
             898 * 99, f"{part(2, '-')} - 1", 9999,
             f"concat_ws('-', lpad({area}, 3, '0'), lpad(p.a % 99 + 1, 2, '0'), lpad(p.b + 1, 4, '0'))")}
@@ -136,10 +159,11 @@ def pseudonymized(documents: DataFrame, key: str) -> DataFrame:
     """``documents`` with personal values in ``text`` replaced, and ``n_private``, their number.
 
     Found are e-mail and IP addresses, phone and social security numbers, payment cards
-    with a valid check digit, ISO dates of 1800 to 2199, access keys, and values given
-    after names such as password or token. All other columns and the rest of a text stay
-    as they are; null texts stay null with 0 values. Each row is treated for itself, and
-    an existing column n_private is replaced.
+    with a valid check digit, dates of 1800 to 2199 (ISO, or day and month before a year of
+    four digits), access keys, and values of eight or more characters given after names such
+    as password or token. All other columns and the rest of a text stay as they are; null
+    texts stay null with 0 values. Each row is treated for itself, and an existing column
+    n_private is replaced.
     """
     sought = _sought("text")
     found = documents.withColumn("n_private", F.when(F.col("text").rlike("[0-9@=:]"), F.regexp_extract_all(

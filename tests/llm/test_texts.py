@@ -2,6 +2,7 @@
 
 import re
 import zlib
+from datetime import datetime
 
 import numpy as np
 import pytest
@@ -79,6 +80,26 @@ def test_cards_beside_other_numbers(spark):
     assert rows[1].text[:16] == rows[1].text[17:] == rows[3].text[3:-2] != plain
 
 
+def test_secrets_in_usual_notations(spark):
+    # Names and values made up for the test.
+    texts = ["PASSWORD={}", "API_KEY={}", "Password: {}", '{{"token": "{}", "n": 1}}', "Secret-Key = '{}'", "password={}"]
+    for value in ("hunter2hunter2", "P@ssw0rd!x"):
+        rows = sorted(pseudonyms.pseudonymized(frame(spark, [(i, t.format(value)) for i, t in enumerate(texts)]), "k").collect())
+        new = rows[-1].text.removeprefix("password=")
+        assert new != value and [(r.text, r.n_private) for r in rows] == [(t.format(new), 1) for t in texts]
+
+
+def test_written_dates_keep_their_format(spark):
+    for first, form in (("dd.MM.yyyy", "%d.%m.%Y"), ("MM/dd/yyyy", "%m/%d/%Y"), ("d-M-yyyy", "%d-%m-%Y")):
+        days = spark.range(1500).selectExpr("id AS doc_id", f"date_format(date_add(DATE'1987-01-01', CAST(id AS INT)), '{first}') AS text")
+        old, rows = {r.doc_id: r.text for r in days.collect()}, pseudonyms.pseudonymized(days, "k").collect()
+        assert len({r.text for r in rows}) == 1500 and sum(r.n_private for r in rows) > 1490
+        for r in rows:
+            assert datetime.strptime(r.text, form) and re.sub(r"\d", "9", r.text) == re.sub(r"\d", "9", old[r.doc_id])
+    other = frame(spark, [(1, "31.02.1987, 13/13/1987, 1.12.1987.4, 12/27")])
+    assert pseudonyms.pseudonymized(other, "k").first().text == other.first().text
+
+
 def test_number_permutation_is_one_to_one(spark):
     sql = pseudonyms._numbers("k", "t", "id DIV 13", 11, "id % 13", 13)
     assert spark.range(143).select(F.expr(sql)).distinct().count() == 143
