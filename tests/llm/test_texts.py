@@ -109,7 +109,8 @@ def test_leaks_equal_a_comparison_of_all_windows(spark):
     words = [f"w{i}" for i in range(400)]
     items = {1: words[:30], 2: words[100:159], 3: ["a", "b"], 4: []}
     docs = {1: words[200:240] + items[1] + words[300:320], 2: items[2][:20] + ["new"] + items[2][21:], 3: words[160:300],
-            4: items[1][3:], 5: ["A,", "b!"], 6: items[1][:12], 7: []}
+            4: items[1][3:], 5: ["A,", "b!"], 6: items[1][:12], 7: [],
+            8: words[300:320] + items[2][30:] + items[2][:30] + words[320:340], 9: items[2][32:] + items[2][4:30] + words[320:340]}
     grams = lambda w: {tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))}
     clean = lambda w: [re.sub(r"\W", "", x).lower() for x in w]
     want = set()
@@ -121,7 +122,7 @@ def test_leaks_equal_a_comparison_of_all_windows(spark):
                     want.add((d, i))
     both = [frame(spark, [(k, " ".join(w)) for k, w in x.items()] + [(None, None)], f"{n} long, text string")
             for x, n in ((docs, "doc_id"), (items, "item_id"))]
-    assert {(r.doc_id, r.item_id) for r in decontamination.leaks(*both).collect()} == want == {(1, 1), (2, 2), (4, 1), (5, 3)}
+    assert {(r.doc_id, r.item_id) for r in decontamination.leaks(*both).collect()} == want == {(1, 1), (2, 2), (4, 1), (5, 3), (8, 2), (9, 2)}
     assert decontamination.leaks(both[0], both[1].limit(0)).count() == 0
     assert {r.doc_id for r in decontamination.without_leaks(*both).collect()} == {3, 6, 7, None}
 
