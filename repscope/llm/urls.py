@@ -35,10 +35,10 @@ LABELLED = (
     ("https://m.theatre.example.net/en/627/", 0), ("https://rivers.example.org/en/584", 0),
     ("https://www.thornhill.example.net/de/786/", 0), ("https://blog.weather-station.example.org/fr/901.html", 0),
     ("https://thatcher.example.net/en/4821", 0), ("https://stations.example.org/es/77/", 0),
-    ("https://m.ads-track.example.org/en/101", 1), ("http://www.ads-track.example.net/de/2042/", 1),
-    ("https://ads-track.example.net/click?id=1", 1), ("https://ads.example.org/banner/728x90", 1),
+    ("https://m.popads.example.org/en/44", 1), ("http://www.clickads.example.net/de/830/", 1),
+    ("https://bannerads.example.net/click?id=1", 1), ("https://ads.example.org/banner/728x90", 1),
     ("https://casino-bonus.example.net/free-spins", 1), ("https://best-casino.example.org/en/slots/win", 1),
-    ("https://track.example.net/pixel/redirect", 1), ("https://cheap-pills.example.org/buy-now", 1),
+    ("https://track.example.net/pixel/redirect", 1), ("https://pills-discount.example.org/buy-now", 1),
     ("https://xxx-videos.example.net/adult/free", 1), ("https://adult-cams.example.org/live", 1),
     ("https://click-tracker.example.net/out/track", 1), ("https://payday-loans.example.org/apply-now", 1),
     ("https://free-download-crack.example.net/keygen", 1), ("https://porn-tube.example.org/xxx", 1),
@@ -98,8 +98,9 @@ def judge(pages: DataFrame, model: PipelineModel, rules: tuple = RULES) -> DataF
         F.coalesce("found.verdict", F.when(score >= 0.5, "block").otherwise("allow")).alias("verdict"), score.alias("score"))
 
 
-def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Verdicts on all pages' URLs by the default rules and labelled URLs."""
-    rows = ", ".join(f"('{url}', {label})" for url, label in LABELLED)
-    model = learn(spark.sql(f"SELECT * FROM VALUES {rows} AS labelled(url, label)"))
-    return judge(table(spark, data_dir, "pages"), model)
+def page_verdicts(spark: SparkSession, data_dir: str, labelled: DataFrame | None = None) -> DataFrame:
+    """Verdicts on all pages' URLs by the default rules and ``labelled`` URLs (url, label), by default ``LABELLED``."""
+    if labelled is None:
+        rows = ", ".join(f"('{url}', {label})" for url, label in LABELLED)
+        labelled = spark.sql(f"SELECT * FROM VALUES {rows} AS labelled(url, label)")
+    return judge(table(spark, data_dir, "pages"), learn(labelled))

@@ -189,3 +189,11 @@ def test_url_rules_and_model(spark):
     pages = spark.createDataFrame(list(enumerate(cases)), "page_id int, url string")
     for row, want in zip(sorted(urls.judge(pages, model).collect()), cases.values(), strict=True):
         assert tuple(row[1:4]) == want[:3] and (row.verdict == want[3] or want[3] is None and row.verdict in ("allow", "block"))
+
+
+def test_verdicts_follow_the_given_urls(spark, scratch):
+    # URLs made up for the test.
+    spark.createDataFrame([(1, "http://apples.example/a"), (2, "http://pears.example/a")], "page_id long, url string").write.parquet(f"{scratch}/pages.parquet")
+    for bad in ("apples", "pears"):
+        given = spark.createDataFrame([(f"http://{x}.example/b", int(x == bad)) for x in ("apples", "pears")], "url string, label int")
+        assert [r.verdict for r in sorted(urls.page_verdicts(spark, scratch, given).collect())] == [("allow", "block")[x == bad] for x in ("apples", "pears")]
