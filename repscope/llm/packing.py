@@ -23,106 +23,42 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from repscope.llm.sampling import small, stored, table
-from repscope.llm.text import LOWER, hashed, runs, spans
+from repscope.llm.tokens import encoder
 
 #: Groups in which the pieces of one length are numbered side by side.
 GROUPS = 64
-#: Words whose ids a task remembers before it starts afresh.
-REMEMBERED = 300_000
-#: Words that the tokenizer prepares at once; it takes longer for each word of a very long text.
-WORDS_PER_CALL = 200
-
-#: Of each byte: 1 for ASCII letters and digits, 2 for common punctuation, 3 for the apostrophe.
-_KINDS = np.zeros(256, np.uint8)
-_KINDS[48:58] = _KINDS[65:91] = _KINDS[97:123] = 1
-_KINDS[list(b'!"(),-./:;?_')] = 2
-_KINDS[ord("'")] = 3
-
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
-def _ids_of(tokenizer, texts: list[str]) -> list[bytes]:
-    """Ids of single words: the model takes ASCII letters as they are, all else is prepared by the tokenizer."""
-    out = [np.array([x.id for x in tokenizer.model.tokenize(text.lower())], "<u4").tobytes()
-           if text.isascii() and text.isalpha() else None for text in texts]
-    others = [k for k, ids in enumerate(out) if ids is None]
-    for k in range(0, len(others), WORDS_PER_CALL):
-        some = others[k:k + WORDS_PER_CALL]
-        for n, ids in zip(some, _prepared(tokenizer, [texts[n] for n in some]), strict=True):
-            out[n] = ids
-    return out
-
-
-def _prepared(tokenizer, texts: list[str]) -> list[bytes]:
-    """Ids of words of any kind, from one call: a byte that no word has parts them."""
-    mark = tokenizer.encode("\0", add_special_tokens=False).ids
-    joined = tokenizer.encode_batch_fast([" \0 ".join(texts)], add_special_tokens=False)[0]
-    joined = np.array(joined.ids, "<u4")
-    ends = np.flatnonzero(joined == mark[0])
-    if len(mark) != 1 or len(ends) != len(texts) - 1:
-        return [np.array(x.ids, "<u4").tobytes() for x in tokenizer.encode_batch(texts, add_special_tokens=False)]
-    return [joined[a:b].tobytes() for a, b in zip(np.r_[0, ends + 1], np.r_[ends, len(joined)], strict=True)]
-
-
-def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int = 2048, end: int = 0) -> DataFrame:
+def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int = 2048, end: int = 0, ids: bool = False) -> DataFrame:
     """Cut each document's token ids, closed by ``end``, into pieces of at most ``capacity``.
 
-    The tokenizer must lower-case, drop white space, treat words and the punctuation
-    around them apart, and pass ASCII letters to its model unchanged and unsplit. So
-    equal words are encoded once. Null texts are empty: they have the end alone.
+    ``tokens`` says what the tokenizer must be like. Null texts are empty: they have the end
+    alone. With ``ids`` a piece also holds its token ids.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         model = documents.sparkSession.sparkContext.broadcast(file.read())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        tokenizer, known = Tokenizer.from_str(model.value), {}
+        encode = encoder(model.value)
         for batch in batches:
-            ids, out = batch.column("doc_id"), []
-            for row, data, starts in runs(batch.column("text")):
-                opens, closes = spans(data, starts, cuts=_cuts(data, starts))
-                # Special tokens count only in their own case.
-                found = hashed(data if b"<|" in data.tobytes() else LOWER[data], starts, opens, closes)
-                unique, at, where = np.unique(found.hashes, return_index=True, return_inverse=True)
-                keys = unique.tolist()
-                new = [k for k, key in enumerate(keys) if key not in known]
-                if new:
-                    if len(known) > REMEMBERED:
-                        known, new = {}, range(len(keys))
-                    texts = [data[a:b].tobytes().decode() for a, b in zip(opens[at[new]], closes[at[new]], strict=True)]
-                    known.update(zip([keys[n] for n in new], _ids_of(tokenizer, texts), strict=True))
-                coded = [known[key] for key in keys]
-                sizes = np.fromiter(map(len, coded), np.int64, len(coded)) // 4
-                flat = np.frombuffer(b"".join(coded), "<u4")
-                begin, size = (np.cumsum(sizes) - sizes)[where], sizes[where]
-                ends = np.cumsum(size)
-                every = flat[np.repeat(begin - ends + size, size) + np.arange(ends[-1] if len(ends) else 0)]
-                bound = np.r_[0, ends][found.first]
-                for k, (a, b) in enumerate(zip(bound[:-1].tolist(), bound[1:].tolist(), strict=True)):
-                    own = np.append(every[a:b], np.uint32(end)).astype("<u4")
-                    for piece, start in enumerate(range(0, len(own), capacity)):
-                        part = own[start:start + capacity]
-                        out.append((row + k, piece, start, len(part), zlib.crc32(part.tobytes())))
+            out, parts = [], []
+            for row, found in enumerate(encode(batch.column("text"))):
+                own = np.append(found, np.uint32(end)).astype("<u4")
+                for piece, start in enumerate(range(0, len(own), capacity)):
+                    part = own[start:start + capacity]
+                    out.append((row, piece, start, len(part), zlib.crc32(part.tobytes())))
+                    if ids:
+                        parts.append(part)
             out = np.array(out, np.int64).reshape(-1, 5)
-            yield pa.RecordBatch.from_arrays([ids.take(pa.array(out[:, 0])), pa.array(out[:, 1].astype(np.int32)),
-                                              *(pa.array(out[:, k]) for k in (2, 3, 4))],
-                                             names=["doc_id", "piece", "start", "length", "ids_crc32"])
-
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, _PIECES)
-
+            columns = {"doc_id": batch.column("doc_id").take(pa.array(out[:, 0])), "piece": pa.array(out[:, 1].astype(np.int32)),
+                       **{name: pa.array(out[:, k]) for k, name in enumerate(("start", "length", "ids_crc32"), 2)}}
+            if ids:
+                every = np.concatenate([np.zeros(0, "<u4"), *parts]).astype(np.int32)
+                columns["ids"] = pa.ListArray.from_arrays(np.r_[0, np.cumsum(out[:, 3])].astype(np.int32), every)
+            yield pa.RecordBatch.from_pydict(columns)
 
-def _cuts(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Where ASCII letters or digits meet common punctuation within a row.
-
-    An apostrophe stays with the letters after it, as in "'ll". The signs of special
-    tokens, such as "<|", are no such punctuation, so these tokens stay whole.
-    """
-    kinds = _KINDS[data]
-    a, b = kinds[:-1], kinds[1:]
-    cut = ((a == 1) & (b > 1)) | ((a == 2) & (b == 1))
-    cut[starts[(starts > 0) & (starts < len(data))] - 1] = False
-    return np.flatnonzero(cut) + 1
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, _PIECES + ", ids array<int>" * ids)
 
 
 def _exact(gap: int, left: np.ndarray) -> list[int]:
@@ -199,14 +135,15 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     return numbered.withColumn("place", placed).select(*pieces.columns, "place.sequence_id", "place.offset")
 
 
-def packed(documents: DataFrame, tokenizer_file: str | None = None, capacity: int = 2048) -> DataFrame:
+def packed(documents: DataFrame, tokenizer_file: str | None = None, capacity: int = 2048, ids: bool = False) -> DataFrame:
     """Tokenize and pack whole documents; the tokenizer defaults to a file in TOKENIZER_DIR.
 
     Returns a row for each piece: doc_id, piece, start, length, ids_crc32, sequence_id
-    and offset. Documents without an id or text are packed like all others.
+    and offset, and with ``ids`` the piece's token ids. Documents without an id or text
+    are packed like all others.
     """
     file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack(stored(token_pieces(documents, file, capacity), "pieces"), capacity)
+    return pack(stored(token_pieces(documents, file, capacity, ids=ids), "pieces"), capacity)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
