@@ -2,9 +2,9 @@
 
 Counting: tasks count the words and word pairs of their texts; Spark brings the
 counts of each hash range together, and each range is written as sorted arrays to
-the shared checkpoint folder. A pair's key holds 32 bits of both words' hashes and
-is scrambled, so that pairs of a frequent word spread over all ranges. Words are
-counted under their full 64-bit hashes.
+the shared checkpoint folder. Words are counted under their 64-bit hashes and pairs under
+a hash of both, so that pairs of a frequent word spread over all ranges. On the way a
+block of pairs names each of its words once, in full.
 
 Scoring: workers map the arrays into memory, so the model's size is not theirs,
 and look up the sorted keys of many words at once. The probability of a word after
@@ -27,18 +27,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repscope.llm.sampling import fold, stored, table
-from repscope.llm.text import Words, hashed, mixed, runs, unmixed, words
+from repscope.llm.text import Words, hashed, mixed, runs, words
 from repscope.session import work_path
 
 
 def _mark(name: bytes) -> np.uint64:
-    """Hash of a name with spaces, which no word has; both its halves are its own."""
+    """Hash of a name with spaces, which no word has."""
     return hashed(np.frombuffer(name, np.uint8), np.array([0, len(name)]), np.array([0]), np.array([len(name)])).hashes[0]
 
 
 #: The end of a text, counted as a word, and the start, which is only a context.
 END, START = _mark(b"end of text"), _mark(b"start of text")
-_HIGH, _LOW = np.uint64(32), np.uint64(2**32 - 1)
+_HIGH, _STEP = np.uint64(32), np.uint64(0x9E3779B97F4A7C15)
 #: Words whose counts a task sums before it passes them on.
 HELD_TOKENS = 1_500_000
 _BLOCK = "kind int, part int, keys binary, counts binary"
@@ -55,11 +55,26 @@ def _with_ends(found: Words) -> tuple[np.ndarray, np.ndarray]:
     return out, row
 
 
-def _pairs(tokens: np.ndarray, row: np.ndarray) -> np.ndarray:
-    """Key of each word with the one before it, or with the start of its text."""
+def _before(tokens: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """The word before each one, or the start of its text."""
     before = np.r_[START, tokens[:-1]][:len(tokens)]
     before[np.flatnonzero(np.r_[True, row[1:] != row[:-1]][:len(row)])] = START
-    return mixed((before >> _HIGH << _HIGH) | (tokens >> _HIGH))
+    return before
+
+
+def _pairs(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """Keys of pairs of words."""
+    return mixed(mixed(before) * _STEP + tokens)
+
+
+def _slim(numbers: np.ndarray) -> bytes:
+    """Numbers in as few bytes each as the largest needs."""
+    return numbers.astype(np.min_scalar_type(int(numbers.max(initial=0)))).tobytes()
+
+
+def _wide(data: bytes, n: int) -> np.ndarray:
+    """The ``n`` numbers that ``_slim`` wrote."""
+    return np.frombuffer(data, f"u{max(len(data) // max(n, 1), 1)}").astype(np.int64)
 
 
 def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -75,12 +90,45 @@ def _word_parts(parts: int) -> int:
     return parts // 3 + 1
 
 
+def _ranges(keys: np.ndarray, parts: int) -> list[tuple[int, slice]]:
+    """Where each range of keys lies in sorted ones."""
+    of = (keys >> _HIGH) * np.uint64(parts) >> _HIGH
+    at = np.searchsorted(of, np.arange(parts + 1, dtype=np.uint64)).tolist()
+    return [(part, slice(a, b)) for part, (a, b) in enumerate(zip(at[:-1], at[1:], strict=True)) if a < b]
+
+
 def _cut(kind: int, parts: int, keys: np.ndarray, counts: np.ndarray) -> list[tuple]:
     """Sorted keys and counts as one row for each range of keys."""
-    of = (keys >> _HIGH) * np.uint64(parts) >> _HIGH
-    at = np.searchsorted(of, np.arange(parts + 1, dtype=np.uint64))
-    return [(kind, p, keys[a:b].tobytes(), counts[a:b].tobytes())
-            for p, (a, b) in enumerate(zip(at[:-1], at[1:], strict=True)) if a < b]
+    return [(kind, part, keys[at].tobytes(), _slim(counts[at])) for part, at in _ranges(keys, parts)]
+
+
+def _cut_pairs(parts: int, before: np.ndarray, tokens: np.ndarray) -> list[tuple]:
+    """Counted pairs as one row for each range of their keys: all words, then places of both words and counts."""
+    keys, first, counts = np.unique(_pairs(before, tokens), return_index=True, return_counts=True)
+    out = []
+    for part, at in _ranges(keys, parts):
+        named, place = np.unique(np.r_[before[first[at]], tokens[first[at]]], return_inverse=True)
+        n = len(place) // 2
+        out.append((1, part, named.tobytes(), b"".join(len(x).to_bytes(8) + x for x in map(_slim, (place[:n], place[n:], counts[at])))
+                    + n.to_bytes(8)))
+    return out
+
+
+def _joined_pairs(blocks: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Keys in order, both words and summed counts of all pairs in the rows of one range."""
+    found = []
+    for named, data in zip(blocks["keys"], blocks["counts"], strict=True):
+        named, n, at, columns = np.frombuffer(named, np.uint64), int.from_bytes(data[-8:]), 0, []
+        for _ in range(3):
+            size = int.from_bytes(data[at:at + 8])
+            columns.append(_wide(data[at + 8:at + 8 + size], n))
+            at += 8 + size
+        found.append((named[columns[0]], named[columns[1]], columns[2]))
+    before, tokens, counts = map(np.concatenate, zip(*found, strict=True))
+    keys, first, where = np.unique(_pairs(before, tokens), return_index=True, return_inverse=True)
+    total = np.zeros(len(keys), np.int64)
+    np.add.at(total, where, counts)
+    return keys, before[first], tokens[first], total
 
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
@@ -94,15 +142,15 @@ def _counting(parts: int):
         held: list[tuple[np.ndarray, np.ndarray]] = []
 
         def counted() -> Iterator[pa.RecordBatch]:
-            for kind in (0, 1):
-                keys, n = np.unique(np.concatenate([h[kind] for h in held]), return_counts=True)
-                yield _batch(_cut(kind, parts if kind else _word_parts(parts), keys, n.astype(np.uint32)))
+            tokens, before = map(np.concatenate, zip(*held, strict=True))
             held.clear()
+            yield _batch(_cut(0, _word_parts(parts), *np.unique(tokens, return_counts=True)))
+            yield _batch(_cut_pairs(parts, before, tokens))
 
         for batch in batches:
             for _, data, starts in runs(batch.column("text")):
                 tokens, row = _with_ends(words(data, starts))
-                held.append((tokens, _pairs(tokens, row)))
+                held.append((tokens, _before(tokens, row)))
                 if sum(len(tokens) for tokens, _ in held) > HELD_TOKENS:
                     yield from counted()
         if held:
@@ -112,7 +160,8 @@ def _counting(parts: int):
 
 def _joined(blocks: pd.DataFrame, width: int = 1) -> tuple[np.ndarray, np.ndarray]:
     keys = np.frombuffer(b"".join(blocks["keys"]), np.uint64)
-    return _summed(keys, np.frombuffer(b"".join(blocks["counts"]), np.uint32).astype(np.int64).reshape(len(keys), width))
+    counts = [_wide(data, len(own) // 8 * width) for own, data in zip(blocks["keys"], blocks["counts"], strict=True)]
+    return _summed(keys, np.concatenate(counts).reshape(len(keys), width))
 
 
 def _write(folder: str, name: str, array: np.ndarray) -> None:
@@ -159,34 +208,29 @@ def learn(documents: DataFrame, folder: str | None = None, parts: int | None = N
         """Write one range of pairs or pass words on; returns both words' figures of each pair."""
         if blocks.kind.iloc[0] == 0:
             keys, counts = _joined(blocks)
-            rows = _cut(2, _word_parts(parts), keys, np.pad(counts, ((0, 0), (0, _FIGURES - 1))).astype(np.uint32))
+            rows = _cut(2, _word_parts(parts), keys, np.pad(counts, ((0, 0), (0, _FIGURES - 1))))
             return pd.DataFrame(rows, columns=["kind", "part", "keys", "counts"])
         part = int(blocks.part.iloc[0])
-        keys, counts = _joined(blocks)
-        counts = counts[:, 0]
+        keys, before, tokens, counts = _joined_pairs(blocks)
         _write(folder, f"pairs-{part}", keys)
-        _write(folder, f"pair-counts-{part}", counts.astype(np.uint32))
-        both, one = unmixed(keys), np.ones(len(keys), np.int64)
-        context = _summed(both >> _HIGH << _HIGH, np.c_[one * 0, one * 0, counts, counts == 1, counts == 2, counts > 2])
-        word = _summed(both << _HIGH, np.c_[one * 0, one, one * 0, one * 0, one * 0, one * 0])
-        rows = [r for k, c in (context, word) for r in _cut(2, _word_parts(parts), k, c.astype(np.uint32))]
+        # Half as large while all counts fit into 32 bits.
+        _write(folder, f"pair-counts-{part}", counts.astype(np.uint32 if counts.max() < 2**32 else np.uint64))
+        one = np.ones(len(keys), np.int64)
+        context = _summed(before, np.c_[one * 0, one * 0, counts, counts == 1, counts == 2, counts > 2])
+        word = _summed(tokens, np.c_[one * 0, one, one * 0, one * 0, one * 0, one * 0])
+        rows = [r for k, c in (context, word) for r in _cut(2, _word_parts(parts), k, c)]
         rows.append((3, 0, b"", np.array(_levels(counts), np.int64).tobytes()))
         return pd.DataFrame(rows, columns=["kind", "part", "keys", "counts"])
 
     merged = stored(counted.groupBy("kind", "part").applyInPandas(pairs, _BLOCK), "word-figures")
 
     def vocabulary(blocks: pd.DataFrame) -> pd.DataFrame:
-        """Write one range of words; figures under a word's upper half go to all words that have it."""
+        """Write one range of words and sum its figures."""
         keys, figures = _joined(blocks, _FIGURES)
-        known = figures[:, 0] > 0
-        halves = keys >> _HIGH << _HIGH
-        _, shared = _summed(halves, figures)
-        at = np.searchsorted(np.unique(halves), halves)
-        figures = np.c_[figures[:, :1], shared[at, 1:]]
-        keep = known | (keys == START >> _HIGH << _HIGH)
+        known = figures[:, 0] > 0  # all but the start of a text
         part = int(blocks.part.iloc[0])
-        _write(folder, f"words-{part}", keys[keep])
-        _write(folder, f"word-figures-{part}", figures[keep].astype(np.float64))
+        _write(folder, f"words-{part}", keys)
+        _write(folder, f"word-figures-{part}", figures.astype(np.float64))
         seen = figures[known]
         return pd.DataFrame([[int(known.sum()), int(seen[:, 0].sum()), int(seen[:, 1].sum()), *_levels(seen[:, 1])]],
                             columns=["v", "n", "pairs", "n1", "n2", "n3", "n4"])
@@ -205,29 +249,31 @@ def learn(documents: DataFrame, folder: str | None = None, parts: int | None = N
 class _Arrays:
     """Sorted keys with values, in one mapped file for each range of keys."""
 
-    def __init__(self, folder: str, keys: str, values: str, kind: type, width: int, parts: int):
+    def __init__(self, folder: str, keys: str, values: str, kind: str, width: int, parts: int):
         self.names, self.kind, self.width, self.parts, self.open = (folder, keys, values), kind, width, parts, {}
 
     def _part(self, part: int) -> tuple[np.ndarray, np.ndarray]:
         if part not in self.open:
             folder, *names = self.names
             paths = [os.path.join(folder, f"{name}-{part}") for name in names]
-            filled = os.path.exists(paths[0]) and os.path.getsize(paths[0])
-            self.open[part] = tuple(np.memmap(p, kind, "r") if filled else np.zeros(0, kind)
-                                    for p, kind in zip(paths, (np.uint64, self.kind), strict=True))
+            if os.path.exists(paths[0]):
+                keys = np.memmap(paths[0], np.uint64, "r")
+                size = os.path.getsize(paths[1]) // len(keys) // self.width
+                self.open[part] = keys, np.memmap(paths[1], f"{self.kind}{size}", "r")
+            else:
+                self.open[part] = np.zeros(0, np.uint64), np.zeros(0)
         return self.open[part]
 
     def find(self, keys: np.ndarray) -> np.ndarray:
         """Each key's values, zeros if it is absent."""
         unique, where = np.unique(keys, return_inverse=True)
-        out = np.zeros((len(unique), self.width), self.kind)
-        of = (unique >> _HIGH) * np.uint64(self.parts) >> _HIGH
-        at = np.searchsorted(of, np.arange(self.parts + 1, dtype=np.uint64)).tolist()
-        for part, (a, b) in enumerate(zip(at[:-1], at[1:], strict=True)):
-            if a < b and len((stored := self._part(part))[0]):
-                place = np.minimum(np.searchsorted(stored[0], unique[a:b]), len(stored[0]) - 1)
-                hit = np.flatnonzero(stored[0][place] == unique[a:b])
-                out[a + hit] = stored[1].reshape(-1, self.width)[place[hit]]
+        out = np.zeros((len(unique), self.width))
+        for part, at in _ranges(unique, self.parts):
+            stored, values = self._part(part)
+            if len(stored):
+                place = np.minimum(np.searchsorted(stored, unique[at]), len(stored) - 1)
+                hit = np.flatnonzero(stored[place] == unique[at])
+                out[at.start + hit] = values.reshape(-1, self.width)[place[hit]]
         return out[where]
 
 
@@ -239,15 +285,15 @@ def score(documents: DataFrame, model: dict) -> DataFrame:
     log10 probabilities of the text. With an empty model all words are equally unlikely.
     """
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _Arrays(model["folder"], "words", "word-figures", np.float64, _FIGURES, _word_parts(model["parts"]))
-        seen = _Arrays(model["folder"], "pairs", "pair-counts", np.uint32, 1, model["parts"])
+        known = _Arrays(model["folder"], "words", "word-figures", "f", _FIGURES, _word_parts(model["parts"]))
+        seen = _Arrays(model["folder"], "pairs", "pair-counts", "u", 1, model["parts"])
         uniform, single, double = 1 / (model["words"] + 1), model["word_discounts"], model["pair_discounts"]
-        start = known.find(np.array([START >> _HIGH << _HIGH]))
+        start = known.find(np.array([START]))
         for batch in batches:
             out = [np.zeros((0, 4))]
-            for _, data, starts in runs(batch.column("text"), 1 << 21):
+            for _, data, starts in runs(batch.column("text")):
                 tokens, row = _with_ends(words(data, starts))
-                figures, pairs = known.find(tokens), seen.find(_pairs(tokens, row))[:, 0].astype(np.float64)
+                figures, pairs = known.find(tokens), seen.find(_pairs(_before(tokens, row), tokens))[:, 0]
                 before = np.r_[start, figures[:-1]]
                 before[np.r_[True, row[1:] != row[:-1]]] = start[0]
                 count, after = figures[:, 0], figures[:, 1]

@@ -39,16 +39,11 @@ class Words(NamedTuple):
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
-    """A one-to-one scrambling of 64-bit values; ``unmixed`` undoes it."""
+    """A one-to-one scrambling of 64-bit values."""
     x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
     return x ^ (x >> np.uint64(32))
 
 
-def unmixed(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(32))) * np.uint64(pow(0xD6E8FEB86659FD93, -1, 2**64))
-    return x ^ (x >> np.uint64(32))
-
-
 @lru_cache(2)
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse modulo 2**64."""

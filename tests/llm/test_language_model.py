@@ -3,8 +3,11 @@
 import math
 from collections import Counter
 
+import numpy as np
+import pandas as pd
 import pytest
 
+from repscope.llm import language_model as L
 from repscope.llm.language_model import _discounts, learn, score
 
 TEXTS = ["the cat sat on the mat", "The cat ate the fish", "a dog sat on the log", "", None, "the the the the",
@@ -63,3 +66,31 @@ def test_an_empty_table_gives_an_empty_model(spark):
     assert score(empty, model).count() == 0
     row = score(spark.createDataFrame([(1, "a b")], "doc_id long, text string"), model).first()
     assert (row.n_tokens, row.n_known, row.score) == (3, 0, 0.0)
+
+
+def test_words_with_equal_half_hashes_have_pairs_of_their_own():
+    before = np.array([(7 << 32) + k for k in (1, 2, 1, 2, 1)], np.uint64)
+    tokens = np.array([(9 << 32) + k for k in (5, 5, 6, 5, 5)], np.uint64)
+    blocks = pd.DataFrame(L._cut_pairs(1, before, tokens) * 2, columns=["kind", "part", "keys", "counts"])
+    keys, first, second, counts = L._joined_pairs(blocks)
+    assert (np.diff(keys.astype(object)) > 0).all()
+    expected = Counter(zip(before.tolist(), tokens.tolist(), strict=True))
+    assert dict(zip(zip(first.tolist(), second.tolist(), strict=True), counts.tolist(), strict=True)) == {k: 2 * n for k, n in expected.items()}
+
+
+def test_sums_beyond_32_bits(tmp_path):
+    keys, large = np.array([3, 5], np.uint64), 2**32 - 1
+    blocks = pd.DataFrame(L._cut(0, 1, keys, np.array([large, 1])) * 3, columns=["kind", "part", "keys", "counts"])
+    found, sums = L._joined(blocks)
+    assert found.tolist() == [3, 5] and sums[:, 0].tolist() == [3 * large, 3]
+    L._write(tmp_path, "k-0", found)
+    L._write(tmp_path, "v-0", sums.astype(np.uint64))
+    assert L._Arrays(str(tmp_path), "k", "v", "u", 1, 1).find(np.array([5, 4, 3], np.uint64))[:, 0].tolist() == [3, 0, 3 * large]
+
+
+def test_rows_kept_from_learning_teach_nothing(spark, tmp_path):
+    rows = spark.range(200).selectExpr("id AS doc_id", "concat('word', id % 5, ' w', id) AS text")
+    rows.write.parquet(f"{tmp_path}/documents.parquet")
+    for row in L.document_likelihood(spark, str(tmp_path)).collect():
+        # A held-out text's own word is unknown; its common word and the end are known.
+        assert row.n_tokens == 3 and row.n_known == (2 if row.held_out else 3)
