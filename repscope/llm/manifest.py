@@ -20,7 +20,7 @@ from hashlib import sha256
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from repscope.llm.sampling import stored, table
@@ -111,12 +111,16 @@ def build(leaves: DataFrame) -> DataFrame:
         nodes = b"".join(grown([bytes.fromhex(x) for x in rows.leaf], levels))
         return pd.DataFrame([[first.tree, first.tier, first.number // WIDTH, len(rows), levels, top, -(-first["size"] // WIDTH), nodes]])
 
-    below, logs = leaves.join(leaves.groupBy("tree").agg(F.count(F.lit(1)).alias("size")), "tree"), []
+    # Sizes are joined by stretch, so that no task gets all leaves of a large tree.
+    below = leaves.withColumn("stretch", F.expr(f"number DIV {WIDTH}"))
+    sizes = below.groupBy("tree", "stretch").count().withColumn("size", F.sum("count").over(Window.partitionBy("tree"))).drop("count")
+    below, logs = below.join(sizes, ["tree", "stretch"]), []
     while not logs or not logs[-1].where("NOT top").isEmpty():
-        made = (below.select("tree", F.lit(len(logs)).alias("tier"), "number", "size", "leaf")
-                .groupBy("tree", F.expr(f"number DIV {WIDTH}")).applyInPandas(grow, _LOG))
+        made = below.select("tree", "stretch", F.lit(len(logs)).alias("tier"), "number", "size", "leaf") \
+            .groupBy("tree", "stretch").applyInPandas(grow, _LOG)
         logs.append(stored(made, "hash-log"))
-        below = logs[-1].where("NOT top").select("tree", F.col("stretch").alias("number"), "size", _last_node().alias("leaf"))
+        below = logs[-1].where("NOT top").select("tree", F.expr(f"stretch DIV {WIDTH}").alias("stretch"), F.col("stretch").alias("number"),
+                                                 "size", _last_node().alias("leaf"))
     return reduce(DataFrame.unionByName, logs)
 
 
@@ -126,34 +130,36 @@ def roots(log: DataFrame) -> DataFrame:
 
 
 def proofs(rows: DataFrame, log: DataFrame, above: DataFrame | None = None) -> DataFrame:
-    """``rows``, which have tree and number, with the ``proof`` of each leaf, as ``siblings`` has it.
+    """``rows``, which have tree and number, with the ``subroot`` of their tree and the ``proof`` of each leaf, as ``siblings`` has it.
 
     ``above`` (tree, above) has the proof of each tree's root in a tree over the roots, if there is one.
     """
     def leaves_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
-                yield pd.DataFrame({"tree": row.tree, "stretch": row.stretch * WIDTH + np.arange(row.leaves),
+                yield pd.DataFrame({"tree": row.tree, "stretch": row.stretch * WIDTH + np.arange(row.leaves), "subroot": row.subroot,
                                     "above": [_joined(row.nodes, k, row.leaves, row.levels, row.above) for k in range(row.leaves)]})
 
     def proven(own: pa.Table, stretches: pa.Table) -> pa.Table:
-        numbers, found = own["number"].to_pylist(), []
+        numbers, found, subroot = own["number"].to_pylist(), [], None
         if stretches.num_rows:
             row = stretches.to_pylist()[0]
+            subroot = row["subroot"]
             found = [_joined(row["nodes"], n % WIDTH, row["leaves"], row["levels"], row["above"]) for n in numbers]
+        own = own.append_column("subroot", pa.array([subroot] * len(numbers), pa.string()))
         return own.append_column("proof", pa.array(found or [None] * len(numbers), pa.string()))
 
-    tops = log.where("top")
+    tops = log.where("top").withColumn("subroot", _last_node())
     tops = tops.withColumn("above", F.lit("")) if above is None else tops.join(above, "tree")
     last = log.agg(F.max("tier")).first()[0] or 0
     at = tops.where(F.col("tier") == last)
     for tier in range(last - 1, -1, -1):
         # The leaves of a tier are the stretches of the one below.
-        inner = log.where(F.col("tier") == tier).join(at.mapInPandas(leaves_of, "tree string, stretch long, above string"), ["tree", "stretch"])
+        inner = log.where(F.col("tier") == tier).join(at.mapInPandas(leaves_of, "tree string, stretch long, subroot string, above string"), ["tree", "stretch"])
         at = inner.unionByName(tops.where(F.col("tier") == tier))
     kinds = ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
     return rows.groupBy("tree", F.expr(f"number DIV {WIDTH}")).cogroup(at.groupBy("tree", "stretch")).applyInArrow(
-        proven, f"{kinds}, proof string")
+        proven, f"{kinds}, subroot string, proof string")
 
 
 def _joined(nodes: bytes, leaf: int, leaves: int, levels: int, above: str) -> str:
@@ -178,9 +184,8 @@ def manifest(rows: DataFrame) -> tuple[DataFrame, str]:
     groups = stored(groups, "group-roots")
     last = build(groups.select("tree", "number", "leaf"))
     root = roots(last).first()
-    above = stored(proofs(groups, last), "group-proofs").select(F.col("name").alias("tree"), "leaf", "proof")
-    proven = proofs(numbered, log, above.select("tree", F.col("proof").alias("above")))
-    return proven.join(above.select("tree", F.col("leaf").alias("subroot")), "tree").drop("tree"), root.root if root else sha256().hexdigest()
+    above = stored(proofs(groups, last), "group-proofs").select(F.col("name").alias("tree"), F.col("proof").alias("above"))
+    return proofs(numbered, log, above).drop("tree"), root.root if root else sha256().hexdigest()
 
 
 def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:

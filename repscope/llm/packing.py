@@ -5,8 +5,9 @@ the sequence length whatever the corpus. The plan starts a sequence with the
 longest piece left and looks up one, two or three lengths that fill the gap exactly;
 where there are none, it adds the longest piece that fits and looks again. The
 finished pattern is used as often as the counts allow, which uses up one of its
-lengths, so a plan has few patterns. Pieces are then numbered within their length
-in parallel, and the number tells each its place.
+lengths, so a plan has few patterns. Every task numbers its own pieces of each length
+as it makes them; with the counts of the tasks before it, the number tells a piece its
+place, so packing neither sorts nor moves them.
 """
 
 from __future__ import annotations
@@ -19,40 +20,42 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from repscope.llm.sampling import small, stored, table
 from repscope.llm.tokens import encoder
 
-#: Groups in which the pieces of one length are numbered side by side.
-GROUPS = 64
-_PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
+_PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, part int, own long"
 
 
 def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int = 2048, end: int = 0, ids: bool = False) -> DataFrame:
     """Cut each document's token ids, closed by ``end``, into pieces of at most ``capacity``.
 
     ``tokens`` says what the tokenizer must be like. Null texts are empty: they have the end
-    alone. With ``ids`` a piece also holds its token ids.
+    alone. With ``ids`` a piece also holds its token ids. ``own`` counts the pieces of the
+    same length from the same task, ``part``, from 0.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         model = documents.sparkSession.sparkContext.broadcast(file.read())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(model.value)
+        encode, part_id, made = encoder(model.value), TaskContext.get().partitionId(), [0] * (capacity + 1)
         for batch in batches:
             out, parts = [], []
             for row, found in enumerate(encode(batch.column("text"))):
                 own = np.append(found, np.uint32(end)).astype("<u4")
                 for piece, start in enumerate(range(0, len(own), capacity)):
                     part = own[start:start + capacity]
-                    out.append((row, piece, start, len(part), zlib.crc32(part.tobytes())))
+                    out.append((row, piece, start, len(part), zlib.crc32(part.tobytes()), made[len(part)]))
+                    made[len(part)] += 1
                     if ids:
                         parts.append(part)
-            out = np.array(out, np.int64).reshape(-1, 5)
+            out = np.array(out, np.int64).reshape(-1, 6)
             columns = {"doc_id": batch.column("doc_id").take(pa.array(out[:, 0])), "piece": pa.array(out[:, 1].astype(np.int32)),
-                       **{name: pa.array(out[:, k]) for k, name in enumerate(("start", "length", "ids_crc32"), 2)}}
+                       **{name: pa.array(out[:, k]) for k, name in enumerate(("start", "length", "ids_crc32"), 2)},
+                       "part": np.full(len(out), part_id, np.int32), "own": pa.array(out[:, 5])}
             if ids:
                 every = np.concatenate([np.zeros(0, "<u4"), *parts]).astype(np.int32)
                 columns["ids"] = pa.ListArray.from_arrays(np.r_[0, np.cumsum(out[:, 3])].astype(np.int32), every)
@@ -102,13 +105,13 @@ def plan(counts: np.ndarray) -> list[tuple[list[int], int]]:
 
 
 def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
-    """Place pieces in sequences: adds sequence_id and offset to doc_id, piece and length.
+    """Place pieces in sequences: adds sequence_id and offset, and drops part and own.
 
-    ``pieces`` must read the same again, as a stored table does. Pieces are 1 to
-    ``capacity`` long. Equal rows are pieces of their own.
+    ``pieces`` must read the same again, as a stored table does. They are 1 to ``capacity``
+    long, and ``own`` counts those of each length and part from 0. Equal texts are pieces of
+    their own.
     """
-    grouped = pieces.withColumn("part", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(GROUPS)))
-    counted = stored(grouped.groupBy("length", "part").count(), "lengths")
+    counted = stored(pieces.groupBy("length", "part").count(), "lengths")
     counts = np.zeros(capacity + 1, np.int64)
     for length, n in counted.groupBy("length").agg(F.sum("count")).collect():
         counts[length] = n
@@ -129,10 +132,9 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
     earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     before = counted.select("length", "part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
-    own = Window.partitionBy("length", "part").orderBy("doc_id", "piece")
-    numbered = grouped.withColumn("own", F.row_number().over(own) - 1).join(small(before), ["length", "part"])
     placed = F.pandas_udf(place, "sequence_id long, offset long")("length", F.col("before") + F.col("own"))
-    return numbered.withColumn("place", placed).select(*pieces.columns, "place.sequence_id", "place.offset")
+    return pieces.join(small(before), ["length", "part"]).withColumn("place", placed).select(
+        *[c for c in pieces.columns if c not in ("part", "own")], "place.sequence_id", "place.offset")
 
 
 def packed(documents: DataFrame, tokenizer_file: str | None = None, capacity: int = 2048, ids: bool = False) -> DataFrame:

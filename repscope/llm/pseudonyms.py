@@ -9,6 +9,8 @@ All steps are SQL functions; only texts with a match are taken apart.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +21,8 @@ ROUNDS = 8
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 #: What is looked for, most specific first; a value is of the first kind that it fits as a whole.
 KINDS = {
-    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
-    "address": rf"{_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)",
+    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-][A-Za-z0-9.-]*\.[A-Za-z]{2,}",
+    "address": rf"(?<!(?i:version|release|chapter|section) ){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)",
     "date": r"\d{4}-\d\d-\d\d(?!-?\d)",
     "written": "(?:" + "|".join(rf"\d\d?{sign}\d\d?{sign}" for sign in ("[.]", "/", "-")) + r")(?:1[89]|2[01])\d\d(?!\d|[.]\d)",
     "social": r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?!-?\d)",
@@ -29,9 +31,10 @@ KINDS = {
     "key": r"AKIA[0-9A-Z]{16}(?![0-9A-Za-z])",
     "abroad": r"\+[1-9]\d{0,2}(?:[ .-]?\(?\d{1,4}\)?){2,5}(?!\d)",
 }
-#: Values after a name and = or :, also in quotes, as in JSON; other signs count only inside a value.
+#: Values after a name and = or :, also in quotes, as in JSON. After a colon alone, as in prose, a plain word is none.
+#: Only character classes repeat without end: a repeated group would need the stack of a thread for every turn.
 _SECRET = r"""(?<=[=: "'])(?<=(?i:password|passwd|secret|token|(?:api|secret|access|private)[_-]?key)[\\"']{0,2} {0,2}[=:] {0,2}[\\"']{0,2})""" \
-          r"(?:[A-Za-z0-9+/_.-]|[!@#$%^*~?](?=[A-Za-z0-9])){8,}"
+          r"""(?:(?<==|= |["'])|(?=[A-Za-z.-]*[0-9+/_!@#$%^*~?]|[A-Za-z]*[a-z][A-Z]))[A-Za-z0-9+/_.!@#$%^*~?-]{7,}[A-Za-z0-9+/_.-]"""
 _ANY = rf"(?:(?<![A-Za-z0-9._%+-])(?:{KINDS['email']})|{_SECRET}|(?<![A-Za-z0-9.-])(?:{'|'.join(v for k, v in KINDS.items() if k not in ('email', 'card'))}))"
 
 #: Where a card number may begin, and digits in the usual groups of cards; one of 19 digits may also be one of 16 with a number after it.
@@ -83,18 +86,20 @@ def _characters(key: str, value: str, mask: str) -> str:
     9 is any digit, 8 one from 2 to 9, a a lower-case letter, f one from a to f, A an upper-case
     one; others stay.
     """
-    shift = _hashed(key, "r", "i", "s.b")
-    code = "ascii(substr(s.a, i, 1))"
-    shifted = f"""CASE substr(s.m, i, 1)
+    shift = _hashed(key, "r", "i + 1", "other")
+    code = "ascii(c.`0`)"
+    shifted = f"""CASE c.`1`
         WHEN '9' THEN char(48 + ({code} - 48 + {shift} % 10) % 10) WHEN '8' THEN char(50 + ({code} - 50 + {shift} % 8) % 8)
         WHEN 'f' THEN char(97 + ({code} - 97 + {shift} % 6) % 6)
         WHEN 'a' THEN char(97 + ({code} - 97 + {shift} % 26) % 26) WHEN 'A' THEN char(65 + ({code} - 65 + {shift} % 26) % 26)
-        ELSE substr(s.a, i, 1) END"""
+        ELSE c.`0` END"""
     half = f"CAST(length({value}) DIV 2 AS INT)"
-    # The halves change places in every round, so after an even number they are back.
+    # The halves change places in every round, so after an even number they are back. A long half is hashed
+    # once a round, not once for each character of the other.
     return f"""aggregate(sequence(1, {ROUNDS}), named_struct('a', left({value}, {half}), 'b', substr({value}, {half} + 1),
             'm', left({mask}, {half}), 'n', substr({mask}, {half} + 1)), (s, r) -> named_struct('a', s.b,
-            'b', IF(s.a = '', '', array_join(transform(sequence(1, greatest(length(s.a), 1)), i -> {shifted}), '')),
+            'b', IF(s.a = '', '', transform(array(IF(length(s.b) > 64, sha2(s.b, 256), s.b)), other ->
+                array_join(transform(arrays_zip(split(s.a, ''), split(s.m, '')), (c, i) -> {shifted}), ''))[0]),
             'm', s.n, 'n', s.m), s -> concat(s.a, s.b))"""
 
 
@@ -161,7 +166,7 @@ def pseudonymized(documents: DataFrame, key: str) -> DataFrame:
     Found are e-mail and IP addresses, phone and social security numbers, payment cards
     with a valid check digit, dates of 1800 to 2199 (ISO, or day and month before a year of
     four digits), access keys, and values of eight or more characters given after names such
-    as password or token. All other columns and the rest of a text stay as they are; null
+    as password or token; a plain word after such a name and a colon is none. All other columns and the rest of a text stay as they are; null
     texts stay null with 0 values. Each row is treated for itself, and an existing column
     n_private is replaced.
     """
@@ -177,6 +182,14 @@ def pseudonymized(documents: DataFrame, key: str) -> DataFrame:
             .withColumn("n_private", F.greatest("n_private", F.lit(0))))
 
 
-def pseudonymized_documents(spark: SparkSession, data_dir: str, key: str = "change this key") -> DataFrame:
-    """All documents' ids, texts with pseudonyms and numbers of replaced values; give a secret key of your own."""
-    return pseudonymized(table(spark, data_dir, "documents").select("doc_id", "text"), key)
+def session_key(spark: SparkSession) -> str:
+    """The key that the session names in ``spark.repscope.pseudonyms.secret``, or else a new random one.
+
+    With a random key, values are linked within the job and nobody can undo the pseudonyms.
+    """
+    return spark.conf.get("spark.repscope.pseudonyms.secret", None) or secrets.token_hex(32)
+
+
+def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents' ids, texts with pseudonyms under the session's key, and numbers of replaced values."""
+    return pseudonymized(table(spark, data_dir, "documents").select("doc_id", "text"), session_key(spark))

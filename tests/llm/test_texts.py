@@ -89,6 +89,20 @@ def test_secrets_in_usual_notations(spark):
         assert new != value and [(r.text, r.n_private) for r in rows] == [(t.format(new), 1) for t in texts]
 
 
+def test_values_of_any_length_get_pseudonyms(spark):
+    # Values made up for the test; an unbroken run of digits that long is no card number.
+    n = 300_000
+    texts = ["password=" + "ab" * n, "mail a@" + "b." * n + "example", "token: " + "x1" * n, "9" * n, "a-" * n, ("a." * n) + "@b.org"]
+    rows = sorted(pseudonyms.pseudonymized(frame(spark, list(enumerate(texts))), "k").collect())
+    assert [r.n_private for r in rows] == [1, 1, 1, 0, 0, 1]
+    assert all(len(r.text) == len(t) and (r.text == t) == (r.n_private == 0) for r, t in zip(rows, texts, strict=True))
+
+
+def test_plain_words_and_versions_stay(spark):
+    text = 'Secret: something, token: Everything. version 1.2.3.4 and Release 10.0.0.1; password: "", api_key='
+    assert tuple(pseudonyms.pseudonymized(frame(spark, [(1, text)]), "k").first()) == (1, text, 0)
+
+
 def test_written_dates_keep_their_format(spark):
     for first, form in (("dd.MM.yyyy", "%d.%m.%Y"), ("MM/dd/yyyy", "%m/%d/%Y"), ("d-M-yyyy", "%d-%m-%Y")):
         days = spark.range(1500).selectExpr("id AS doc_id", f"date_format(date_add(DATE'1987-01-01', CAST(id AS INT)), '{first}') AS text")
