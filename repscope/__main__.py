@@ -1,4 +1,4 @@
-"""Run one job: ``spark-submit -m repscope JOB DATA_DIR [--out PATH] [--show N]``.
+"""Run one job: ``spark-submit -m repscope JOB DATA_DIR [--set NAME=VALUE]... [--out PATH] [--show N]``.
 
 Jobs are the functions of ``repscope.jobs`` (for example ``country_verdict``
 or ``collect_comments``). The result is written as Parquet to ``--out``, or
@@ -30,11 +30,13 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="repscope", description="Run a product-reputation job.")
     parser.add_argument("job", choices=sorted(jobs))
     parser.add_argument("data_dir", help="folder of <table>.parquet inputs")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", type=lambda x: x.partition("=")[::2],
+                        help="a parameter of the job, such as product or store")
     parser.add_argument("--out", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     args = parser.parse_args(argv)
     spark = build_session(app_name=f"repscope-{args.job}")
-    result = jobs[args.job](spark, args.data_dir)
+    result = jobs[args.job](spark, args.data_dir, **dict(args.set))
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:

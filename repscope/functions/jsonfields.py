@@ -22,12 +22,15 @@ def utf8_text(raw: Column) -> Column:
 def parse_fields(text: Column, *names: str) -> Column:
     """The named fields of a JSON object as a struct of VARIANTs, null if ``text`` isn't one object.
 
-    The text is read as the only element of an array, since a parser stops after the
-    first complete value and would not see what follows it.
+    A parser stops after the first complete value and would not see what follows it. So the
+    text is read as the first of two elements of an array. The second one holds the text's
+    own hash: a text that closes the array itself cannot name it.
     """
-    schema = f"ARRAY<STRUCT<{', '.join(f'{name}: VARIANT' for name in names)}>>"
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), schema)
-    return F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0)))
+    own = F.xxhash64(text).cast("string")
+    schema = f"ARRAY<STRUCT<{', '.join(f'{name}: VARIANT' for name in names)}, `#end`: STRING>>"
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(',{"#end":"'), own, F.lit('"}]')), schema,
+                         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return F.when((F.size(parsed) == 2) & (F.get(parsed, F.lit(1))["#end"] == own), F.get(parsed, F.lit(0)))
 
 
 def json_type(v: Column, name: str) -> Column:

@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from repscope.operators import collect as C
 from repscope.operators.messages import encode_messages
-from repscope.plans.refresh import refresh_requested
+from repscope.operators.campaigns import comment_campaigns as find_campaigns
+from repscope.operators.history import comment_versions, merge_pages, read_history
+from repscope.plans.refresh import answer_products, refresh_requested, requested_products
 from repscope.session import work_path
+from repscope.sources import results_store
 from repscope.sources.log import write_topic
 from repscope.sources.tables import read_table
 
@@ -48,12 +51,12 @@ def top_videos(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tag_comments(spark: SparkSession, data_dir: str) -> DataFrame:
-    tagged = C.tag_comments(C.top_videos(_searches(spark, data_dir)), _capped(spark, data_dir))
+    tagged = C.tag_comments(*C.selected_comments(_searches(spark, data_dir), _pages(spark, data_dir), materialize=True))
     return tagged.drop("page_no", "item_pos")
 
 
 def country_quota(spark: SparkSession, data_dir: str) -> DataFrame:
-    tagged = C.tag_comments(C.top_videos(_searches(spark, data_dir)), _capped(spark, data_dir))
+    tagged = C.tag_comments(*C.selected_comments(_searches(spark, data_dir), _pages(spark, data_dir), materialize=True))
     return C.country_quota(tagged).drop("page_no", "item_pos")
 
 
@@ -113,3 +116,31 @@ def video_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word-list sentiment of each selected video's collected comments."""
     return C.video_sentiment(C.collect_comments(_searches(spark, data_dir), _pages(spark, data_dir),
                                                 materialize=True))
+
+
+def answer_run_requests(spark: SparkSession, data_dir: str, store: str | None = None, product: str | None = None) -> DataFrame:
+    """Headline figures of every requested product, or of ``product`` alone.
+
+    ``store`` is a result store that lasts: products that it has are answered from it, all others are
+    collected, scored and added. A store that does not exist yet starts with the stored comments.
+    Messages and dashboard tables go to new folders beside it.
+    """
+    folder = store or work_path(spark, "answers")
+    if results_store.stored_products(spark, folder).isEmpty():
+        results_store.write_results(read_table(spark, data_dir, "scored_comments"), folder)
+    products = requested_products(read_table(spark, data_dir, "run_requests")) if product is None else \
+        spark.createDataFrame([(product,)], "product STRING")
+    return answer_products(products, _searches(spark, data_dir), _pages(spark, data_dir), folder,
+                           work_path(spark, "requested-messages"), work_path(spark, "requested-reports"))
+
+
+def comment_history(spark: SparkSession, data_dir: str, history: str | None = None) -> DataFrame:
+    """Merge all saved fetches into the history at ``history``, by default a new one, and read its versions."""
+    root = history or work_path(spark, "comment-history")
+    merge_pages(read_table(spark, data_dir, "comment_fetches"), root)
+    return comment_versions(read_history(spark, root))
+
+
+def comment_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Campaigns among the newest versions of all comments."""
+    return find_campaigns(comment_history(spark, data_dir).where("valid_to IS NULL"))

@@ -7,11 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from repscope.operators import reports as R
 from repscope.operators import terms as T
 from repscope.plans.reporting import write_dashboard_tables
-from repscope.session import work_path
+from repscope.session import file_names, work_path
+from repscope.sources.results_store import read_results
 from repscope.sources.tables import read_table
 
 
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored comments: a table in ``data_dir``, or ``data_dir`` itself if it is a result store."""
+    if file_names(spark, f"{data_dir}/products/heads"):
+        return read_results(spark, data_dir, columns=R.COMMENT_COLUMNS)
     return read_table(spark, data_dir, "scored_comments")
 
 
@@ -56,9 +60,9 @@ def duplicate_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.duplicate_comments(_scored(spark, data_dir))
 
 
-def filter_comments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard's France / positive view."""
-    return R.filter_comments(_scored(spark, data_dir), country="France", sentiment=1)
+def filter_comments(spark: SparkSession, data_dir: str, country: str = "France", sentiment: int = 1) -> DataFrame:
+    """The dashboard's view of one country and one label."""
+    return R.filter_comments(_scored(spark, data_dir), country=country, sentiment=int(sentiment))
 
 
 def label_name(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,18 @@ from repscope.session import table_path, work_path
 from repscope.sources import results_store as store
 from repscope.sources.tables import SCHEMAS, read_table
 from repscope.streaming import jobs as S
+from repscope.streaming.live import current_verdicts, follow_comments
+
+
+def live_reputation(spark: SparkSession, data_dir: str, folder: str | None = None, max_files: int = 64) -> DataFrame:
+    """Current verdicts after following the comment topic up to now.
+
+    With a ``folder`` that lasts, the next call counts only what was sent since. A trigger takes at
+    most ``max_files`` files, so a long backlog is worked off in steps.
+    """
+    folder = folder or work_path(spark, "live-reputation")
+    follow_comments(S.read_log_stream(spark, table_path(data_dir, "messages"), max_files), folder)
+    return current_verdicts(spark, folder)
 
 
 def _seeded_store(spark: SparkSession, data_dir: str) -> str:
@@ -23,10 +35,10 @@ def _seeded_store(spark: SparkSession, data_dir: str) -> str:
     return root
 
 
-def read_results(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_results(spark: SparkSession, data_dir: str, product: str = "Zentrix Nova X2") -> DataFrame:
     """One product's rows from a store holding the stored scored comments."""
     root = _seeded_store(spark, data_dir)
-    return store.read_results(spark, root, product="Zentrix Nova X2",
+    return store.read_results(spark, root, product=product,
                               columns=["product", "seq", "country", "updated_at", "text", "sentiment"])
 
 

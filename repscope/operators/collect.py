@@ -26,6 +26,7 @@ from repscope.functions.anchors import (SEARCH_RADIUS_KM, anchor_array, anchor_o
                                         haversine_km)
 from repscope.functions.text import strip_unicode
 from repscope.operators.spread import spread
+from repscope.session import materialized
 
 ERROR_SCHEMA = "error STRUCT<code: STRING, errors: ARRAY<STRUCT<reason: STRING>>>"
 
@@ -115,9 +116,7 @@ def latest_pages(pages: DataFrame, materialize: bool = False) -> DataFrame:
               .where(F.col("_rn") == 1)
               .select("video_id", "page_no", "page_id", "ok", "comments"))
     if materialize:
-        from repscope.session import checkpoint_root
-        checkpoint_root(latest.sparkSession)
-        latest = latest.checkpoint(eager=True)
+        latest = materialized(latest)
     return latest
 
 
@@ -223,19 +222,26 @@ def message_index(quota_rows: DataFrame) -> DataFrame:
             .drop("anchor_ord"))
 
 
-def collect_comments(searches: DataFrame, pages: DataFrame, materialize: bool = False) -> DataFrame:
-    """Saved searches and pages -> each product's ordered, country-tagged comments.
+def selected_comments(searches: DataFrame, pages: DataFrame, materialize: bool = False) -> tuple[DataFrame, DataFrame]:
+    """The videos that searches selected (see ``top_videos``) and their capped comments.
 
-    ``materialize`` checkpoints the parsed latest pages first (see ``latest_pages``).
+    Only pages of these videos are parsed. ``materialize`` writes the selection and the
+    parsed pages to the checkpoint folder, so that every later step reads them from there.
     """
-    capped = cap_per_video(pages, latest=latest_pages(pages, materialize))
-    return message_index(country_quota(tag_comments(top_videos(searches), capped)))
+    videos = top_videos(searches)
+    videos = materialized(videos) if materialize else videos
+    pages = spread(pages, "video_id", "page_no").join(videos.select("video_id").distinct(), "video_id", "left_semi")
+    return videos, cap_per_video(pages, latest=latest_pages(pages, materialize))
+
+
+def collect_comments(searches: DataFrame, pages: DataFrame, materialize: bool = False) -> DataFrame:
+    """Saved searches and pages -> each product's ordered, country-tagged comments."""
+    return message_index(country_quota(tag_comments(*selected_comments(searches, pages, materialize))))
 
 
 def video_coverage(searches: DataFrame, pages: DataFrame, materialize: bool = False) -> DataFrame:
     """Per (product, country): videos found, videos with comments, videos and comments used."""
-    found = top_videos(searches)
-    capped = cap_per_video(pages, latest=latest_pages(pages, materialize))
+    found, capped = selected_comments(searches, pages, materialize)
     with_comments = capped.select("video_id").distinct()
     quota_rows = country_quota(tag_comments(found, capped))
     found_counts = (found.join(with_comments.withColumn("has", F.lit(True)), "video_id", "left")

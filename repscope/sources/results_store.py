@@ -1,67 +1,83 @@
-"""The scored-comment store: Parquet partitioned by product.
-
-* Partition folders are named by ``product_key = md5(product)``, so any
-  product name (slashes, percent signs, leading zeros, hundreds of
-  characters) is safe as a path; the name itself is kept as a column and
-  round-trips exactly. Reading one product filters on both, which prunes
-  to that product's folder.
-* Writes use dynamic partition overwrite: every product in a write is
-  replaced as a whole and all other products are left untouched. Spark
-  stages the new files and swaps partitions only when the job commits, so
-  a failed write leaves the store as it was, and a rerun gives the same store.
-* A product that must be cleared but has no new rows gets one placeholder
-  row, which makes the overwrite replace its folder; readers skip
-  placeholder rows.
+"""The scored-comment store: Parquet folders by product, and a list of the current ones.
+
+* Every write puts its products' rows into new folders, named by the write and by
+  ``product_key``, an MD5 of the product. So any product name (slashes, percent
+  signs, hundreds of characters) is safe as a path; the name itself is kept as a column.
+* The list says for each product which write holds its rows, and how many. A new list
+  is published when all rows are in place (see ``versions``): until then, and after a
+  failure at any point, readers see the store as it was.
+* A rewritten product is replaced as a whole, others are untouched, and a cleared one
+  leaves the list. Writers of different products may work at the same time.
+* One product is read from its own folder, without listing any other.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from repscope.sources import versions
+
 STORE_COLUMNS = ["product", "seq", "country", "updated_at", "text", "sentiment", "partition", "offset"]
-STORE_SCHEMA = ("product STRING, seq BIGINT, country STRING, updated_at STRING, text STRING, "
-                "sentiment INT, partition INT, offset BIGINT, placeholder BOOLEAN, product_key STRING")
+_TYPES = {"product": "STRING", "seq": "BIGINT", "country": "STRING", "updated_at": "STRING", "text": "STRING",
+          "sentiment": "INT", "partition": "INT", "offset": "BIGINT"}
+STORE_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in _TYPES.items()) + ", write STRING, product_key STRING"
+LIST_SCHEMA = "product STRING, product_key STRING, write STRING, rows BIGINT"
 
 
 def product_key(product: Column) -> Column:
-    return F.md5(F.encode(product, "UTF-8"))
+    return F.coalesce(F.md5(F.encode(product, "UTF-8")), F.lit("null"))
 
 
 def _conform(rows: DataFrame) -> DataFrame:
-    cols = []
-    types = dict(c.split(" ", 1) for c in STORE_SCHEMA.split(", "))
-    for c in STORE_COLUMNS:
-        cols.append((F.col(c) if c in rows.columns else F.lit(None)).cast(types[c]).alias(c))
-    return rows.select(*cols)
+    return rows.select(*[(F.col(c) if c in rows.columns else F.lit(None)).cast(kind).alias(c) for c, kind in _TYPES.items()])
 
 
 def write_results(rows: DataFrame, root: str, clear_products: DataFrame | None = None) -> None:
     """Replace, for every product in ``rows`` (and in ``clear_products``), its stored rows."""
-    data = _conform(rows).withColumn("placeholder", F.lit(False))
-    if clear_products is not None:
-        empty = (clear_products.select("product").distinct()
-                 .join(rows.select("product").distinct(), "product", "left_anti"))
-        data = data.unionByName(_conform(empty).withColumn("placeholder", F.lit(True)))
+    spark, write = rows.sparkSession, f"w{uuid.uuid4().hex[:16]}"
     # The rebalance hint clusters each product's rows into few files while
     # adaptive execution splits a hot product over several writers.
-    (data.withColumn("product_key", product_key(F.col("product")))
+    (_conform(rows).withColumn("product_key", product_key(F.col("product")))
      .hint("rebalance", "product_key")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("product_key").parquet(root))
+     .write.partitionBy("product_key").parquet(f"{root}/rows/write={write}"))
+    new = (spark.read.schema(STORE_SCHEMA.replace(", write STRING", "")).parquet(f"{root}/rows/write={write}")
+           .groupBy("product", "product_key").agg(F.count(F.lit(1)).alias("rows"))
+           .select("product", "product_key", F.lit(write).alias("write"), "rows"))
+    changed = new.select("product_key")
+    if clear_products is not None:
+        changed = changed.union(clear_products.select(product_key(F.col("product"))))
+    number = 0
+    while not number or not versions.publish(kept.unionByName(new), f"{root}/products", number):
+        # Another write may have been published since; this one then adds to its list.
+        number = versions.next_number(spark, f"{root}/products")
+        kept = stored_products(spark, root, all_columns=True).join(changed, "product_key", "left_anti")
 
 
-def read_results(spark: SparkSession, root: str, product: str | None = None,
-                 columns: list[str] | None = None) -> DataFrame:
-    """Stored rows, of one product only when ``product`` is given (partition-pruned)."""
-    df = spark.read.schema(STORE_SCHEMA).parquet(root).where(~F.col("placeholder"))
-    if product is not None:
-        df = df.where((F.col("product_key") == product_key(F.lit(product)))
-                      & (F.col("product") == F.lit(product)))
-    return df.select(*(columns or STORE_COLUMNS))
+def stored_products(spark: SparkSession, root: str, all_columns: bool = False) -> DataFrame:
+    """Products with stored rows and their row counts, read from the list alone."""
+    listed = versions.read_version(spark, f"{root}/products", LIST_SCHEMA)
+    return listed if all_columns else listed.select("product", "rows")
 
 
-def stored_products(spark: SparkSession, root: str) -> DataFrame:
-    """Products with stored rows and their row counts."""
-    return (read_results(spark, root, columns=["product"])
-            .groupBy("product").agg(F.count(F.lit(1)).alias("rows")))
+def read_results(spark: SparkSession, root: str, product: str | None = None,
+                 columns: list[str] | None = None, products: DataFrame | None = None) -> DataFrame:
+    """Stored rows: all, those of one ``product``, or those of ``products`` (a ``product`` column)."""
+    listed = stored_products(spark, root, all_columns=True)
+    reader = spark.read.schema(STORE_SCHEMA).option("basePath", f"{root}/rows")
+    if product is not None:
+        found = listed.where(product_key(F.lit(product)) == F.col("product_key")).first()
+        if found is None:
+            return spark.createDataFrame([], STORE_SCHEMA).select(*(columns or STORE_COLUMNS))
+        rows = reader.parquet(f"{root}/rows/write={found.write}/product_key={found.product_key}") \
+            .where((F.col("product_key") == found.product_key) & F.col("product").eqNullSafe(F.lit(product)))
+        return rows.select(*(columns or STORE_COLUMNS))
+    if products is not None:
+        listed = listed.join(products.select(product_key(F.col("product")).alias("product_key")), "product_key", "left_semi")
+    writes = [row.write for row in listed.select("write").distinct().collect()]
+    if not writes:
+        return spark.createDataFrame([], STORE_SCHEMA).select(*(columns or STORE_COLUMNS))
+    rows = reader.parquet(*[f"{root}/rows/write={write}" for write in writes])
+    return rows.join(listed.select("product_key", "write"), ["product_key", "write"], "left_semi").select(*(columns or STORE_COLUMNS))

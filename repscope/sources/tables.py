@@ -25,6 +25,13 @@ SCHEMAS = {
                  "timestamp TIMESTAMP, timestampType INT"),
     "scored_comments": ("product STRING, seq BIGINT, country STRING, updated_at STRING, "
                         "text STRING, sentiment INT"),
+    "catalog_crawls": ("page_id BIGINT, url STRING, department STRING, fetched_at TIMESTAMP, "
+                       "status INT, html STRING"),
+    "comment_fetches": ("page_id BIGINT, video_id STRING, page_no INT, fetched_at TIMESTAMP, "
+                        "status INT, body STRING, error STRING"),
+    "scoring_runs": "run_id BIGINT, product STRING, started_at TIMESTAMP",
+    "run_comments": ("run_id BIGINT, seq BIGINT, country STRING, updated_at STRING, text STRING, "
+                     "sentiment INT"),
     "labeled_reviews": "review_id BIGINT, polarity INT, recommendations STRING, reviews STRING",
 }
 

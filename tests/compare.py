@@ -9,7 +9,8 @@ import duckdb
 import pandas as pd
 
 TABLES = ("run_requests", "catalog_pages", "videos", "search_responses", "comment_pages",
-          "messages", "scored_comments", "labeled_reviews")
+          "messages", "scored_comments", "labeled_reviews", "catalog_crawls", "comment_fetches",
+          "scoring_runs", "run_comments")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
