@@ -1,10 +1,9 @@
 """Scoring texts with an interpolated modified Kneser-Ney bigram model.
 
-Counting: tasks count the words and word pairs of their texts; Spark brings the
-counts of each hash range together, and each range is written as sorted arrays to
-the shared checkpoint folder. Words are counted under their 64-bit hashes and pairs under
-a hash of both, so that pairs of a frequent word spread over all ranges. On the way a
-block of pairs names each of its words once, in full.
+Counting: tasks count the words of their texts; Spark brings the counts of each hash range
+together, and each range is written as sorted arrays to the shared checkpoint folder.
+A word's place in them is its number. Texts are then read again to count pairs, whose key
+is both words' numbers, scrambled so that pairs of a frequent word spread over all ranges.
 
 Scoring: workers map the arrays into memory, so the model's size is not theirs,
 and look up the sorted keys of many words at once. The probability of a word after
@@ -17,7 +16,8 @@ distribution over all words and one unknown.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 from urllib.parse import unquote, urlparse
 
 import numpy as np
@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repscope.llm.sampling import fold, stored, table
-from repscope.llm.text import Words, hashed, mixed, runs, words
+from repscope.llm.text import Words, hashed, mixed, runs, unmixed, words
 from repscope.session import work_path
 
 
@@ -36,14 +36,14 @@ def _mark(name: bytes) -> np.uint64:
     return hashed(np.frombuffer(name, np.uint8), np.array([0, len(name)]), np.array([0]), np.array([len(name)])).hashes[0]
 
 
-#: The end of a text, counted as a word, and the start, which is only a context.
-END, START = _mark(b"end of text"), _mark(b"start of text")
-_HIGH, _STEP = np.uint64(32), np.uint64(0x9E3779B97F4A7C15)
+#: The end of a text, counted as a word.
+END = _mark(b"end of text")
+_HIGH, _LOW = np.uint64(32), np.uint64(2**32 - 1)
 #: Words whose counts a task sums before it passes them on.
 HELD_TOKENS = 1_500_000
 _BLOCK = "kind int, part int, keys binary, counts binary"
-#: Of each word: its count, how many words precede it, the sum of its pairs, and how many of these occur once, twice and more often.
-_FIGURES = 6
+#: Of each word: its count, how many words precede it, and how many of its pairs occur once, twice and more often.
+_FIGURES = 5
 
 
 def _with_ends(found: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -55,16 +55,11 @@ def _with_ends(found: Words) -> tuple[np.ndarray, np.ndarray]:
     return out, row
 
 
-def _before(tokens: np.ndarray, row: np.ndarray) -> np.ndarray:
-    """The word before each one, or the start of its text."""
-    before = np.r_[START, tokens[:-1]][:len(tokens)]
-    before[np.flatnonzero(np.r_[True, row[1:] != row[:-1]][:len(row)])] = START
-    return before
-
-
-def _pairs(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    """Keys of pairs of words."""
-    return mixed(mixed(before) * _STEP + tokens)
+def _pairs(numbers: np.ndarray, row: np.ndarray, start: int) -> np.ndarray:
+    """Key of each word with the one before it, or with the number of the start of a text."""
+    before = np.r_[np.uint64(start), numbers[:-1]][:len(numbers)]
+    before[np.flatnonzero(np.r_[True, row[1:] != row[:-1]][:len(row)])] = start
+    return mixed(before << _HIGH | numbers)
 
 
 def _slim(numbers: np.ndarray) -> bytes:
@@ -102,33 +97,26 @@ def _cut(kind: int, parts: int, keys: np.ndarray, counts: np.ndarray) -> list[tu
     return [(kind, part, keys[at].tobytes(), _slim(counts[at])) for part, at in _ranges(keys, parts)]
 
 
-def _cut_pairs(parts: int, before: np.ndarray, tokens: np.ndarray) -> list[tuple]:
-    """Counted pairs as one row for each range of their keys: all words, then places of both words and counts."""
-    keys, first, counts = np.unique(_pairs(before, tokens), return_index=True, return_counts=True)
-    out = []
-    for part, at in _ranges(keys, parts):
-        named, place = np.unique(np.r_[before[first[at]], tokens[first[at]]], return_inverse=True)
-        n = len(place) // 2
-        out.append((1, part, named.tobytes(), b"".join(len(x).to_bytes(8) + x for x in map(_slim, (place[:n], place[n:], counts[at])))
-                    + n.to_bytes(8)))
-    return out
+def _cut_figures(kind: int, firsts: np.ndarray, numbers: np.ndarray, figures: np.ndarray) -> list[tuple]:
+    """Figures of words in order of their numbers as one row for each range of words, with places in that range."""
+    at = np.searchsorted(numbers, firsts).tolist()
+    return [(kind, part, _slim(numbers[a:b] - firsts[part]), b"".join(map(_sized, figures[a:b].T)))
+            for part, (a, b) in enumerate(zip(at[:-1], at[1:], strict=True)) if a < b]
+
+
+def _sized(numbers: np.ndarray) -> bytes:
+    data = _slim(numbers)
+    return len(data).to_bytes(8) + len(numbers).to_bytes(8) + data
 
 
-def _joined_pairs(blocks: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Keys in order, both words and summed counts of all pairs in the rows of one range."""
-    found = []
-    for named, data in zip(blocks["keys"], blocks["counts"], strict=True):
-        named, n, at, columns = np.frombuffer(named, np.uint64), int.from_bytes(data[-8:]), 0, []
-        for _ in range(3):
-            size = int.from_bytes(data[at:at + 8])
-            columns.append(_wide(data[at + 8:at + 8 + size], n))
-            at += 8 + size
-        found.append((named[columns[0]], named[columns[1]], columns[2]))
-    before, tokens, counts = map(np.concatenate, zip(*found, strict=True))
-    keys, first, where = np.unique(_pairs(before, tokens), return_index=True, return_inverse=True)
-    total = np.zeros(len(keys), np.int64)
-    np.add.at(total, where, counts)
-    return keys, before[first], tokens[first], total
+def _columns(data: bytes) -> list[np.ndarray]:
+    """The columns that ``_sized`` wrote one after another."""
+    at, out = 0, []
+    while at < len(data):
+        size, n = int.from_bytes(data[at:at + 8]), int.from_bytes(data[at + 8:at + 16])
+        out.append(_wide(data[at + 16:at + 16 + size], n))
+        at += 16 + size
+    return out
 
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
@@ -137,31 +125,26 @@ def _batch(rows: list[tuple]) -> pa.RecordBatch:
                                        pa.array(counts, pa.binary())], names=["kind", "part", "keys", "counts"])
 
 
-def _counting(parts: int):
+def _counting(parts: int, keys_of: Callable[[np.ndarray, np.ndarray], np.ndarray]):
+    """Counts the keys that ``keys_of`` makes of words and their texts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, np.ndarray]] = []
-
-        def counted() -> Iterator[pa.RecordBatch]:
-            tokens, before = map(np.concatenate, zip(*held, strict=True))
-            held.clear()
-            yield _batch(_cut(0, _word_parts(parts), *np.unique(tokens, return_counts=True)))
-            yield _batch(_cut_pairs(parts, before, tokens))
-
+        held: list[np.ndarray] = []
         for batch in batches:
             for _, data, starts in runs(batch.column("text")):
-                tokens, row = _with_ends(words(data, starts))
-                held.append((tokens, _before(tokens, row)))
-                if sum(len(tokens) for tokens, _ in held) > HELD_TOKENS:
-                    yield from counted()
+                held.append(keys_of(*_with_ends(words(data, starts))))
+                if sum(map(len, held)) > HELD_TOKENS:
+                    yield _batch(_cut(0, parts, *np.unique(np.concatenate(held), return_counts=True)))
+                    held.clear()
         if held:
-            yield from counted()
+            yield _batch(_cut(0, parts, *np.unique(np.concatenate(held), return_counts=True)))
     return count
 
 
-def _joined(blocks: pd.DataFrame, width: int = 1) -> tuple[np.ndarray, np.ndarray]:
+def _joined(blocks: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order and their summed counts."""
     keys = np.frombuffer(b"".join(blocks["keys"]), np.uint64)
-    counts = [_wide(data, len(own) // 8 * width) for own, data in zip(blocks["keys"], blocks["counts"], strict=True)]
-    return _summed(keys, np.concatenate(counts).reshape(len(keys), width))
+    counts = [_wide(data, len(own) // 8) for own, data in zip(blocks["keys"], blocks["counts"], strict=True)]
+    return _summed(keys, np.concatenate(counts))
 
 
 def _write(folder: str, name: str, array: np.ndarray) -> None:
@@ -180,6 +163,11 @@ def _local(path: str) -> str:
     return unquote(found.path)
 
 
+def _counts(numbers: np.ndarray) -> np.ndarray:
+    """Half as large while all fit into 32 bits."""
+    return numbers.astype(np.uint32 if numbers.max(initial=0) < 2**32 else np.uint64)
+
+
 def _levels(counts: np.ndarray) -> list[int]:
     return [int((counts == k).sum()) for k in range(1, 5)]
 
@@ -202,55 +190,73 @@ def learn(documents: DataFrame, folder: str | None = None, parts: int | None = N
     folder = _local(folder or work_path(spark, "language-model"))
     parts = parts or 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     os.makedirs(folder)
-    counted = documents.select("text").mapInArrow(_counting(parts), _BLOCK)
+    texts, ranges = documents.select("text"), _word_parts(parts)
+
+    def vocabulary(blocks: pd.DataFrame) -> pd.DataFrame:
+        """Write one range of words."""
+        keys, counts = _joined(blocks)
+        part = int(blocks.part.iloc[0])
+        _write(folder, f"words-{part}", keys)
+        _write(folder, f"word-counts-{part}", _counts(counts))
+        return pd.DataFrame([[part, len(keys), int(counts.sum())]])
+
+    counted = texts.mapInArrow(_counting(ranges, lambda tokens, row: tokens), _BLOCK).groupBy("part")
+    sizes, tokens = np.zeros(ranges, np.int64), 0
+    for part, size, n in stored(counted.applyInPandas(vocabulary, "part int, size long, n long"), "vocabulary").collect():
+        sizes[part] = size
+        tokens += n
+    # The start of a text is a range of its own, with the number after all words.
+    firsts = np.r_[0, np.cumsum(sizes), sizes.sum() + 1]
+    if firsts[-1] >= 2**32:
+        raise ValueError(f"{firsts[-1]} different words: pairs have room for 2**32")
+
+    def numbered(tokens: np.ndarray, row: np.ndarray) -> np.ndarray:
+        return _pairs(_vocabulary(folder, ranges).find(tokens, firsts)[0], row, int(firsts[-2]))
 
     def pairs(blocks: pd.DataFrame) -> pd.DataFrame:
-        """Write one range of pairs or pass words on; returns both words' figures of each pair."""
-        if blocks.kind.iloc[0] == 0:
-            keys, counts = _joined(blocks)
-            rows = _cut(2, _word_parts(parts), keys, np.pad(counts, ((0, 0), (0, _FIGURES - 1))))
-            return pd.DataFrame(rows, columns=["kind", "part", "keys", "counts"])
+        """Write one range of pairs; returns both words' figures of each."""
         part = int(blocks.part.iloc[0])
-        keys, before, tokens, counts = _joined_pairs(blocks)
+        keys, counts = _joined(blocks)
         _write(folder, f"pairs-{part}", keys)
-        # Half as large while all counts fit into 32 bits.
-        _write(folder, f"pair-counts-{part}", counts.astype(np.uint32 if counts.max() < 2**32 else np.uint64))
-        one = np.ones(len(keys), np.int64)
-        context = _summed(before, np.c_[one * 0, one * 0, counts, counts == 1, counts == 2, counts > 2])
-        word = _summed(tokens, np.c_[one * 0, one, one * 0, one * 0, one * 0, one * 0])
-        rows = [r for k, c in (context, word) for r in _cut(2, _word_parts(parts), k, c)]
+        _write(folder, f"pair-counts-{part}", _counts(counts))
+        both = unmixed(keys)
+        context = _summed((both >> _HIGH).astype(np.int64), np.c_[counts == 1, counts == 2, counts > 2].astype(np.int64))
+        word = _summed((both & _LOW).astype(np.int64), np.ones((len(keys), 1), np.int64))
+        rows = [*_cut_figures(1, firsts, *word), *_cut_figures(2, firsts, *context)]
         rows.append((3, 0, b"", np.array(_levels(counts), np.int64).tobytes()))
         return pd.DataFrame(rows, columns=["kind", "part", "keys", "counts"])
 
-    merged = stored(counted.groupBy("kind", "part").applyInPandas(pairs, _BLOCK), "word-figures")
+    counted = texts.mapInArrow(_counting(parts, numbered), _BLOCK).groupBy("part")
+    merged = stored(counted.applyInPandas(pairs, _BLOCK), "word-figures")
 
-    def vocabulary(blocks: pd.DataFrame) -> pd.DataFrame:
-        """Write one range of words and sum its figures."""
-        keys, figures = _joined(blocks, _FIGURES)
-        known = figures[:, 0] > 0  # all but the start of a text
+    def figures(blocks: pd.DataFrame) -> pd.DataFrame:
+        """Write the figures of one range of words."""
         part = int(blocks.part.iloc[0])
-        _write(folder, f"words-{part}", keys)
-        _write(folder, f"word-figures-{part}", figures.astype(np.float64))
-        seen = figures[known]
-        return pd.DataFrame([[int(known.sum()), int(seen[:, 0].sum()), int(seen[:, 1].sum()), *_levels(seen[:, 1])]],
-                            columns=["v", "n", "pairs", "n1", "n2", "n3", "n4"])
-
-    sums = (merged.where("kind = 2").groupBy("part")
-            .applyInPandas(vocabulary, "v long, n long, pairs long, n1 long, n2 long, n3 long, n4 long")
+        out = np.zeros((firsts[part + 1] - firsts[part], _FIGURES), np.int64)
+        if part < ranges:
+            path = os.path.join(folder, f"word-counts-{part}")
+            out[:, 0] = np.fromfile(path, f"u{os.path.getsize(path) // len(out)}")
+        for kind, places, data in zip(blocks.kind, blocks["keys"], blocks["counts"], strict=True):
+            columns = np.stack(_columns(data), axis=1)
+            out[_wide(places, len(columns)), kind:kind + columns.shape[1]] += columns
+        _write(folder, f"word-figures-{part}", _counts(out))
+        return pd.DataFrame([[int(out[:, 1].sum()), *_levels(out[:, 1])]])
+
+    sums = (merged.where("kind < 3").groupBy("part").applyInPandas(figures, "pairs long, n1 long, n2 long, n3 long, n4 long")
             .groupBy().sum().first())
-    total = [int(x or 0) for x in sums]
+    total, v = [int(x or 0) for x in sums], int(firsts[-2])
     levels = sum((np.frombuffer(r.counts, np.int64) for r in merged.where("kind = 3").select("counts").toLocalIterator()),
                  np.zeros(4, np.int64))
-    return {"folder": folder, "parts": parts, "words": total[0], "tokens": total[1], "pairs": max(total[2], 1),
-            "word_discounts": _discounts(total[3:]), "pair_discounts": _discounts(levels.tolist()),
-            "word_mass": float(_discounts(total[3:])[1:] @ [total[3], total[4], total[0] - total[3] - total[4]])}
+    return {"folder": folder, "parts": parts, "firsts": firsts, "words": v, "tokens": tokens, "pairs": max(total[0], 1),
+            "word_discounts": _discounts(total[1:]), "pair_discounts": _discounts(levels.tolist()),
+            "word_mass": float(_discounts(total[1:])[1:] @ [total[1], total[2], v - total[1] - total[2]])}
 
 
 class _Arrays:
     """Sorted keys with values, in one mapped file for each range of keys."""
 
-    def __init__(self, folder: str, keys: str, values: str, kind: str, width: int, parts: int):
-        self.names, self.kind, self.width, self.parts, self.open = (folder, keys, values), kind, width, parts, {}
+    def __init__(self, folder: str, keys: str, values: str, width: int, parts: int):
+        self.names, self.width, self.parts, self.open = (folder, keys, values), width, parts, {}
 
     def _part(self, part: int) -> tuple[np.ndarray, np.ndarray]:
         if part not in self.open:
@@ -259,22 +265,31 @@ class _Arrays:
             if os.path.exists(paths[0]):
                 keys = np.memmap(paths[0], np.uint64, "r")
                 size = os.path.getsize(paths[1]) // len(keys) // self.width
-                self.open[part] = keys, np.memmap(paths[1], f"{self.kind}{size}", "r")
+                self.open[part] = keys, np.memmap(paths[1], f"u{size}", "r")
             else:
                 self.open[part] = np.zeros(0, np.uint64), np.zeros(0)
         return self.open[part]
 
-    def find(self, keys: np.ndarray) -> np.ndarray:
-        """Each key's values, zeros if it is absent."""
+    def find(self, keys: np.ndarray, firsts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Each key's number, if ranges start at ``firsts``, and its values; absent keys have the last number and zeros."""
         unique, where = np.unique(keys, return_inverse=True)
         out = np.zeros((len(unique), self.width))
+        numbers = np.full(len(unique), 0 if firsts is None else firsts[-1], np.uint64)
         for part, at in _ranges(unique, self.parts):
             stored, values = self._part(part)
             if len(stored):
                 place = np.minimum(np.searchsorted(stored, unique[at]), len(stored) - 1)
                 hit = np.flatnonzero(stored[place] == unique[at])
                 out[at.start + hit] = values.reshape(-1, self.width)[place[hit]]
-        return out[where]
+                if firsts is not None:
+                    numbers[at.start + hit] = firsts[part] + place[hit]
+        return numbers[where], out[where]
+
+
+@lru_cache(1)
+def _vocabulary(folder: str, ranges: int) -> _Arrays:
+    """All words, mapped once in each process."""
+    return _Arrays(folder, "words", "word-counts", 1, ranges)
 
 
 def score(documents: DataFrame, model: dict) -> DataFrame:
@@ -285,24 +300,31 @@ def score(documents: DataFrame, model: dict) -> DataFrame:
     log10 probabilities of the text. With an empty model all words are equally unlikely.
     """
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _Arrays(model["folder"], "words", "word-figures", "f", _FIGURES, _word_parts(model["parts"]))
-        seen = _Arrays(model["folder"], "pairs", "pair-counts", "u", 1, model["parts"])
+        firsts = model["firsts"]
+        known = _Arrays(model["folder"], "words", "word-figures", _FIGURES, len(firsts) - 2)
+        seen = _Arrays(model["folder"], "pairs", "pair-counts", 1, model["parts"])
         uniform, single, double = 1 / (model["words"] + 1), model["word_discounts"], model["pair_discounts"]
-        start = known.find(np.array([START]))
+        start, path = np.zeros((1, _FIGURES)), os.path.join(model["folder"], f"word-figures-{len(firsts) - 2}")
+        if os.path.exists(path):
+            start[0] = np.fromfile(path, f"u{os.path.getsize(path) // _FIGURES}")
+            # As many texts begin as end.
+            start[0, 0] = known.find(np.array([END]))[1][0, 0]
         for batch in batches:
             out = [np.zeros((0, 4))]
             for _, data, starts in runs(batch.column("text")):
                 tokens, row = _with_ends(words(data, starts))
-                figures, pairs = known.find(tokens), seen.find(_pairs(_before(tokens, row), tokens))[:, 0]
+                numbers, figures = known.find(tokens, firsts)
+                pairs = seen.find(_pairs(numbers, row, int(firsts[-2])))[1][:, 0]
                 before = np.r_[start, figures[:-1]]
                 before[np.r_[True, row[1:] != row[:-1]]] = start[0]
                 count, after = figures[:, 0], figures[:, 1]
                 own = (after - single[np.minimum(after, 3).astype(int)] + model["word_mass"] * uniform) / model["pairs"]
                 own = own if model["tokens"] else np.full(len(tokens), uniform)
-                rest = before[:, 3:] @ double[1:]
-                total = np.maximum(before[:, 2], 1)
-                pairs = np.where((count > 0) & (before[:, 2] > 0), pairs, 0)
-                chance = np.where(before[:, 2] > 0, (pairs - double[np.minimum(pairs, 3).astype(int)] + rest * own) / total, own)
+                # A word is followed as often as it occurs; an end never is a context.
+                rest = before[:, 2:] @ double[1:]
+                total = np.maximum(before[:, 0], 1)
+                pairs = np.where(count > 0, pairs, 0)
+                chance = np.where(before[:, 0] > 0, (pairs - double[np.minimum(pairs, 3).astype(int)] + rest * own) / total, own)
                 base = np.log10((count + 0.5) / (model["tokens"] + 0.5 * (model["words"] + 1)))
                 first = np.flatnonzero(np.r_[True, row[1:] != row[:-1]])
                 out.append(np.add.reduceat(np.c_[np.ones(len(row)), count > 0, base, np.log10(chance)], first, axis=0))

@@ -68,24 +68,22 @@ def test_an_empty_table_gives_an_empty_model(spark):
     assert (row.n_tokens, row.n_known, row.score) == (3, 0, 0.0)
 
 
-def test_words_with_equal_half_hashes_have_pairs_of_their_own():
-    before = np.array([(7 << 32) + k for k in (1, 2, 1, 2, 1)], np.uint64)
-    tokens = np.array([(9 << 32) + k for k in (5, 5, 6, 5, 5)], np.uint64)
-    blocks = pd.DataFrame(L._cut_pairs(1, before, tokens) * 2, columns=["kind", "part", "keys", "counts"])
-    keys, first, second, counts = L._joined_pairs(blocks)
-    assert (np.diff(keys.astype(object)) > 0).all()
-    expected = Counter(zip(before.tolist(), tokens.tolist(), strict=True))
-    assert dict(zip(zip(first.tolist(), second.tolist(), strict=True), counts.tolist(), strict=True)) == {k: 2 * n for k, n in expected.items()}
+def test_all_pairs_of_words_have_keys_of_their_own():
+    numbers, row = np.array([5, 6, 5, 2**32 - 2, 6], np.uint64), np.array([0, 0, 1, 1, 1])
+    both = L.unmixed(L._pairs(numbers, row, 9))
+    assert list(zip((both >> np.uint64(32)).tolist(), (both & np.uint64(2**32 - 1)).tolist(), strict=True)) == [
+        (9, 5), (5, 6), (9, 5), (5, 2**32 - 2), (2**32 - 2, 6)]
 
 
 def test_sums_beyond_32_bits(tmp_path):
     keys, large = np.array([3, 5], np.uint64), 2**32 - 1
     blocks = pd.DataFrame(L._cut(0, 1, keys, np.array([large, 1])) * 3, columns=["kind", "part", "keys", "counts"])
     found, sums = L._joined(blocks)
-    assert found.tolist() == [3, 5] and sums[:, 0].tolist() == [3 * large, 3]
+    assert found.tolist() == [3, 5] and sums.tolist() == [3 * large, 3]
     L._write(tmp_path, "k-0", found)
-    L._write(tmp_path, "v-0", sums.astype(np.uint64))
-    assert L._Arrays(str(tmp_path), "k", "v", "u", 1, 1).find(np.array([5, 4, 3], np.uint64))[:, 0].tolist() == [3, 0, 3 * large]
+    L._write(tmp_path, "v-0", L._counts(sums))
+    numbers, values = L._Arrays(str(tmp_path), "k", "v", 1, 1).find(np.array([5, 4, 3], np.uint64), np.array([10, 12]))
+    assert values[:, 0].tolist() == [3, 0, 3 * large] and numbers.tolist() == [11, 12, 10]
 
 
 def test_rows_kept_from_learning_teach_nothing(spark, tmp_path):
