@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from repscope.operators import changes
 from repscope.operators import reports as R
 from repscope.operators import terms as T
 from repscope.plans.reporting import write_dashboard_tables
@@ -52,6 +53,11 @@ def product_reputation_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.product_reputation_ranking(_scored(spark, data_dir))
 
 
+def reputation_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each product's reputation moved between its two latest scoring runs."""
+    return changes.reputation_change(read_table(spark, data_dir, "scoring_runs"), read_table(spark, data_dir, "run_comments"))
+
+
 def sentiment_trend_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.sentiment_trend_weekly(_scored(spark, data_dir))
 

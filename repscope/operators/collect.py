@@ -341,13 +341,14 @@ def videos_near_anchor(videos: DataFrame, searches: DataFrame,
                     F.col("a.country").alias("country"), "distance_km"))
     products = (searches.where(F.col("product").isNotNull()).select("product").distinct()
                 .withColumn("lp", F.lower("product"))
-                .where(F.char_length("lp") > 0)
                 .withColumn("n", F.least(F.char_length("lp"), F.lit(gram)))
                 .withColumn("gram", F.substring("lp", 1, gram)))
     # The key lengths in use: at most ``gram`` small integers.
     lengths = sorted(r.n for r in products.select("n").distinct().collect())
 
     def tagged_grams(n):
+        if n == 0:  # an empty name is in every title, first at its beginning
+            return F.array(F.struct(F.lit(0).alias("n"), F.lit(0).alias("pos"), F.lit("").alias("gram")))
         return F.transform(_grams(F.col("lt"), n), lambda g: F.struct(
             F.lit(n).alias("n"), g["pos"].alias("pos"), g["gram"].alias("gram")))
 
