@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repscope.operators import collect as C
 from repscope.operators.messages import encode_messages
 from repscope.operators.campaigns import comment_campaigns as find_campaigns
+from repscope.operators import removals, timeline
 from repscope.operators.history import comment_versions, merge_pages, read_history
 from repscope.plans.refresh import answer_products, refresh_requested, requested_products
 from repscope.session import work_path
@@ -144,3 +147,15 @@ def comment_history(spark: SparkSession, data_dir: str, history: str | None = No
 def comment_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Campaigns among the newest versions of all comments."""
     return find_campaigns(comment_history(spark, data_dir).where("valid_to IS NULL"))
+
+
+def removed_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Comments that were taken down from their videos."""
+    return removals.removed_comments(read_table(spark, data_dir, "comment_fetches"))
+
+
+def reputation_timeline(spark: SparkSession, data_dir: str, history: str | None = None) -> DataFrame:
+    """Every product's reputation on each run date up to the newest fetch, one scorer judging them all."""
+    newest = read_table(spark, data_dir, "comment_fetches").agg(F.unix_micros(F.max("fetched_at"))).first()[0]
+    until = None if newest is None else datetime.fromtimestamp(0, UTC) + timedelta(microseconds=newest)
+    return timeline.reputation_timeline(_searches(spark, data_dir), comment_history(spark, data_dir, history), until)

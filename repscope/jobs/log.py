@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from repscope.operators import messages as M
 from repscope.operators import scoring as S
+from repscope.operators.restore import restore_products
 from repscope.plans.scoring import score_valid_messages
 from repscope.session import work_path
 from repscope.sources.tables import read_table
@@ -41,6 +42,11 @@ def first_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.first_messages(M.decode_messages(_messages(spark, data_dir)), n=100)
 
 
+def restore_message_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages written without a product, each with the product of the run that sent it."""
+    return restore_products(_messages(spark, data_dir))
+
+
 def union_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.union_comments(read_table(spark, data_dir, "scored_comments"),
                             M.decode_messages(_messages(spark, data_dir)))

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from repscope.operators import changes
 from repscope.operators import reports as R
 from repscope.operators import terms as T
+from repscope.operators import timeline
+from repscope.operators import typical
 from repscope.plans.reporting import write_dashboard_tables
 from repscope.session import file_names, work_path
 from repscope.sources.results_store import read_results
@@ -58,6 +60,16 @@ def reputation_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.reputation_change(read_table(spark, data_dir, "scoring_runs"), read_table(spark, data_dir, "run_comments"))
 
 
+def reputation_turns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When opinion of each product turned, with the figures before and after."""
+    return timeline.reputation_turns(_scored(spark, data_dir))
+
+
+def typical_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product, the positive and the negative comments that have most in common with the others."""
+    return typical.typical_comments(_scored(spark, data_dir))
+
+
 def sentiment_trend_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.sentiment_trend_weekly(_scored(spark, data_dir))
 

@@ -43,7 +43,7 @@ def body_items(body: Column) -> Column:
 
 # ---------------------------------------------------------------- searches
 
-def _usable_searches(searches: DataFrame) -> DataFrame:
+def usable_searches(searches: DataFrame) -> DataFrame:
     """Successful searches whose body is a JSON object, with the video ids of all items in ``videos``."""
     body = J.parse_fields(F.col("body"), "items")
     return (spread(searches.where(F.col("status") == 200), "search_id")
@@ -54,7 +54,7 @@ def _usable_searches(searches: DataFrame) -> DataFrame:
 
 def parse_search_responses(searches: DataFrame) -> DataFrame:
     """One row per returned item of each successful search, in response order."""
-    return (_usable_searches(searches)
+    return (usable_searches(searches)
             .select("search_id", "product", "country",
                     F.posexplode("videos").alias("item_pos", "video_id"))
             .select("search_id", F.col("item_pos").cast("int").alias("item_pos"), "product",
@@ -70,7 +70,7 @@ def top_videos(searches: DataFrame, k: int = VIDEOS_PER_SEARCH) -> DataFrame:
     vids = F.array_distinct(F.filter("videos", lambda v: v.isNotNull()))
     w = Window.partitionBy("product", "country").orderBy(F.col("requested_at").desc(),
                                                          F.col("search_id").desc())
-    latest = (_usable_searches(searches).where(F.col("product").isNotNull())
+    latest = (usable_searches(searches).where(F.col("product").isNotNull())
               .select("product", "country", "search_id", "requested_at", vids.alias("vids"))
               .withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1))
     return (latest.select("product", "country", "search_id",

@@ -8,7 +8,7 @@ version or join two: the result is the same in whatever order pages come.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from repscope.functions import jsonfields as J
@@ -21,20 +21,22 @@ HISTORY_SCHEMA = (f"comment_id STRING, version INT, text STRING, sightings ARRAY
 _ORDER = ["fetched_at", "page_id", "position"]
 
 
+def item_string(item: Column, path: str) -> Column:
+    """The value at ``path`` of an item if it is a string, else null."""
+    value = F.try_variant_get(item, path, "variant")
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(item, path, "string"))
+
+
 def sightings(pages: DataFrame) -> DataFrame:
     """Each comment on each usable page: status 200 and a JSON object as its body.
 
     Items without an id that is a string are left out. Copies of a page give equal rows.
     """
-    def string(item, path):
-        value = F.try_variant_get(item, path, "variant")
-        return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(item, path, "string"))
-
     usable = spread(pages.where(F.col("status") == 200), "page_id").withColumn("_j", J.parse_fields(F.col("body"), "items"))
     items = usable.where(F.col("_j").isNotNull()).select("video_id", "fetched_at", "page_id", F.posexplode(body_items(F.col("_j"))).alias("position", "item"))
     snippet = "$.snippet.topLevelComment.snippet"
-    return items.select(string(F.col("item"), "$.id").alias("comment_id"), string(F.col("item"), f"{snippet}.textOriginal").alias("text"),
-                        "fetched_at", "page_id", "position", "video_id", string(F.col("item"), f"{snippet}.authorDisplayName").alias("author")) \
+    return items.select(item_string(F.col("item"), "$.id").alias("comment_id"), item_string(F.col("item"), f"{snippet}.textOriginal").alias("text"),
+                        "fetched_at", "page_id", "position", "video_id", item_string(F.col("item"), f"{snippet}.authorDisplayName").alias("author")) \
         .where(F.col("comment_id").isNotNull())
 
 
@@ -83,16 +85,19 @@ def read_history(spark: SparkSession, root: str) -> DataFrame:
 _STRING_AT = "CASE WHEN json_type(body, {path}) = 'VARCHAR' THEN json_extract_string(body, {path}) END"
 _SNIPPET = "'$.items[' || i || '].snippet.topLevelComment.snippet.{name}'"
 
-# SQL (DuckDB) stating the expected history of all saved pages at once.
-COMMENT_HISTORY_SQL = f"""
-WITH pages AS (
+# SQL (DuckDB): the comments on all usable pages, and the expected history of all saved pages at once.
+SIGHTINGS_SQL = f"""
+pages AS (
   SELECT DISTINCT * FROM comment_fetches WHERE status = 200 AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END
 ), sightings AS (
   SELECT {_STRING_AT.format(path="'$.items[' || i || '].id'")} AS comment_id, video_id, fetched_at, page_id, i,
          {_STRING_AT.format(path=_SNIPPET.format(name='textOriginal'))} AS text,
          {_STRING_AT.format(path=_SNIPPET.format(name='authorDisplayName'))} AS author
   FROM pages, range(CAST(coalesce(json_array_length(body, '$.items'), 0) AS BIGINT)) AS r(i)
-), marked AS (
+)"""
+
+COMMENT_HISTORY_SQL = f"""
+WITH {SIGHTINGS_SQL}, marked AS (
   SELECT *, CAST(row_number() OVER w = 1 OR text IS DISTINCT FROM lag(text) OVER w AS INTEGER) AS changed
   FROM sightings WHERE comment_id IS NOT NULL WINDOW w AS (PARTITION BY comment_id ORDER BY fetched_at, page_id, i)
 ), numbered AS (

@@ -27,16 +27,19 @@ def _parsed(messages: DataFrame) -> DataFrame:
             .withColumn("_k", J.parse_fields(J.utf8_text(F.col("key")), "index")))
 
 
-def decode_messages(messages: DataFrame, topic: str | None = TOPIC) -> DataFrame:
+def decode_messages(messages: DataFrame, topic: str | None = TOPIC, objects_only: bool = False) -> DataFrame:
     """Binary key/value -> typed comment columns, one row per message.
 
     Malformed values (null, invalid UTF-8, not a JSON object) give null in
     all four fields; a number becomes its decimal text and other non-string
-    values become null. ``seq`` is the key's integer ``index``.
+    values become null. ``seq`` is the key's integer ``index``. With
+    ``objects_only``, messages with malformed values are left out.
     """
     if topic is not None:
         messages = messages.where(F.col("topic") == topic)
     p = _parsed(messages)
+    if objects_only:
+        p = p.where(F.col("_v").isNotNull())
     return p.select(
         "partition", "offset", "timestamp",
         J.integer_field(F.col("_k"), "index").alias("seq"),
