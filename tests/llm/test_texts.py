@@ -211,3 +211,22 @@ def test_verdicts_follow_the_given_urls(spark, scratch):
     for bad in ("apples", "pears"):
         given = spark.createDataFrame([(f"http://{x}.example/b", int(x == bad)) for x in ("apples", "pears")], "url string, label int")
         assert [r.verdict for r in sorted(urls.page_verdicts(spark, scratch, given).collect())] == [("allow", "block")[x == bad] for x in ("apples", "pears")]
+
+
+def test_fingerprints_are_the_majority_of_hash_bits(spark):
+    # Lengths on both sides of each width in which bits are counted.
+    rows = [(n, [f"w{i * i % 97}" for i in range(n)]) for n in (1, 2, 5, 127, 128, 32767, 32768)]
+    df = spark.createDataFrame(rows, "n int, words array<string>").select(
+        "words", decontamination._fingerprints("words").alias("found"),
+        F.expr("transform(sequence(1, 3), seed -> transform(words, w -> xxhash64(seed, w)))").alias("hashes"))
+    for row in df.collect():
+        for found, hashes in zip(row.found, row.hashes, strict=True):
+            ones = (np.array(hashes, np.int64).view(np.uint64)[:, None] >> np.arange(64, dtype=np.uint64) & np.uint64(1)).sum(axis=0)
+            assert found % 2**64 == sum(1 << b for b in range(64) if 2 * ones[b] > len(hashes))
+
+
+def test_index_meets_every_fingerprint_within_the_radius(spark):
+    flips = [np.random.default_rng(k).choice(64, decontamination.RADIUS, replace=False) for k in range(500)]
+    bits = [int(np.bitwise_xor.reduce(np.uint64(1) << f.astype(np.uint64)).view(np.int64)) for f in flips]
+    blocks = decontamination._blocks(spark.createDataFrame([(i, [b]) for i, b in enumerate(bits)], "id int, fingerprints array<long>"))
+    assert blocks.where("bit_count(value) <= 1").select("id").distinct().count() == len(bits)
