@@ -31,8 +31,8 @@ from repscope.llm.text import mixed, runs, shingles, words
 BANDS, ROWS = 40, 5
 #: Pairs whose estimated similarity is this far below the wanted one are not confirmed: five deviations.
 MARGIN = 0.15
-#: Texts compared with each other in one block.
-BLOCK = 500
+#: Texts compared with each other in one block, and the bytes of their texts.
+BLOCK, BLOCK_BYTES = 500, 4 << 20
 
 _SKETCH = "id long, n_shingles long, set_a long, set_b long, bands array<long>, bytes binary"
 
@@ -104,17 +104,20 @@ def _across(bands: DataFrame, sketches: DataFrame, docs: DataFrame, least: float
     at most one link for each text, since what has become connected is not compared again;
     texts like most others come first, so a group around a common origin connects at once.
     """
-    opened = stored(bands.groupBy("band").agg(F.count("*").alias("n"), F.min("component").alias("x"),
-                                              F.max("component").alias("y"))
-                    .where("x <> y").select("band", F.ceil(F.col("n") / BLOCK).alias("blocks")), "open-bands")
-    parts = opened.agg(F.sum(F.col("blocks") * F.col("blocks"))).first()[0] or 0
+    opened = stored(bands.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y"))
+                    .where("x <> y").select("band"), "open-bands")
     members = stored(bands.join(small(opened), "band"), "open-members")
-    texts = stored(docs.join(small(members.select("id").distinct()), "id", "left_semi").join(
-        sketches.select("id", "bytes"), "id"), "open-texts")
-    met = (members.withColumn("own", F.pmod(F.xxhash64("id"), "blocks"))
+    texts = stored(docs.join(small(members.select("id").distinct()), "id", "left_semi")
+                   .join(sketches, "id").select("id", "text", "bytes", F.octet_length("text").cast("long").alias("size")), "open-texts")
+    blocks = stored(members.join(texts.select("id", "size"), "id").groupBy("band").agg(F.count("*").alias("n"), F.sum("size").alias("size"))
+                    .withColumn("blocks", F.ceil(F.greatest(F.col("n") / BLOCK, F.col("size") / BLOCK_BYTES))), "open-blocks")
+    pairs, size = blocks.selectExpr("sum(blocks * blocks)", "sum(blocks * size)").first()
+    # A group has about 100 pairs of blocks or the bytes of four blocks, whichever is less.
+    parts = max((pairs or 0) // 100, (size or 0) // (4 * BLOCK_BYTES)) + 1
+    met = (members.join(small(blocks.select("band", "blocks")), "band").withColumn("own", F.pmod(F.xxhash64("id"), "blocks"))
            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
            .select("band", "id", "component", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-           .join(texts, "id").withColumn("part", F.pmod(F.xxhash64("band", "i", "j"), F.lit(parts // 100 + 1))))
+           .join(texts.drop("size"), "id").withColumn("part", F.pmod(F.xxhash64("band", "i", "j"), F.lit(parts))))
     percent = round(100 * least)
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:

@@ -3,6 +3,8 @@
 import random
 import re
 
+import pytest
+
 from repscope.llm import near_duplicates as N
 
 
@@ -27,8 +29,10 @@ def shingles(text):
     return {tuple(w[k:k + 5]) for k in range(max(1, len(w) - 4))} if w else set()
 
 
-def test_equals_a_comparison_of_all_pairs(spark, monkeypatch):
-    monkeypatch.setattr(N, "BLOCK", 16)
+@pytest.mark.parametrize("limit", [{"BLOCK": 16}, {"BLOCK_BYTES": 3000}])
+def test_equals_a_comparison_of_all_pairs(spark, monkeypatch, limit):
+    for name, value in limit.items():
+        monkeypatch.setattr(N, name, value)
     data = rows()
     sets = {i: shingles(t) for i, t in data}
     component = {i: i for i in sets}
