@@ -36,6 +36,20 @@ def test_rewrite_replaces_only_its_product(spark, scratch):
     assert sorted((r.product, r.seq) for r in store.read_results(spark, root).collect()) == [("B", 1)]
 
 
+def test_many_products_share_folders(spark, scratch):
+    root = os.path.join(scratch, "store")
+    rows = [(f"P{i}", i, "France", None, "t", 1) for i in range(1500)] + [(None, 0, "France", None, "t", 1)]
+    store.write_results(scored_df(spark, rows), root)
+    store.write_results(scored_df(spark, [("P7", 9, "Japan", None, "new", 0), (None, 5, "USA", None, "new", 0)]), root)
+    first = min((f for f in os.scandir(os.path.join(root, "rows")) if f.is_dir()), key=lambda f: -len(os.listdir(f)))
+    assert len([name for name in os.listdir(first) if name.startswith("product_key=")]) <= store.KEYS + 1
+    got = {(r.product, r.seq) for r in store.read_results(spark, root).collect()}
+    assert got == {(f"P{i}", i) for i in range(1500) if i != 7} | {("P7", 9), (None, 5)}
+    assert [r.seq for r in store.read_results(spark, root, product="P8").collect()] == [8]
+    some = spark.createDataFrame([("P7",), ("P9",), ("other",)], "product STRING")
+    assert {r.seq for r in store.read_results(spark, root, products=some).collect()} == {9}
+
+
 def test_score_products_keeps_every_message(spark, scratch):
     values = ['{"product": "P", "text": "good", "country": "France"}', '{"text": "bad", "country": "Japan"}',
               '{"product": "P", "text": null}', "junk"]
