@@ -45,8 +45,7 @@ def reputation_timeline(searches: DataFrame, versions: DataFrame, until: datetim
               .select("product", "country", "search_id", F.col("requested_at").alias("since"), F.lead("requested_at").over(following).alias("until"),
                       F.slice(F.array_distinct(F.filter("videos", lambda v: v.isNotNull())), 1, VIDEOS_PER_SEARCH).alias("videos"))
               .select("product", "country", "videos", *ranged).where(F.col("start") < F.col("end"))
-              .select("product", "country", F.explode("videos").alias("video_id"), "start", "end")
-              .select("product", "country", "video_id", F.explode(F.expr("sequence(start, end - 1)")).alias("run")))
+              .select("product", "country", F.explode("videos").alias("video_id"), "start", "end"))
 
     known = (scorer(versions.select("video_id", "text", F.col("valid_from").alias("since"), F.col("valid_to").alias("until")))
              .select("video_id", "sentiment", *ranged).where(F.col("start") < F.col("end")))
@@ -57,10 +56,13 @@ def reputation_timeline(searches: DataFrame, versions: DataFrame, until: datetim
     # At most one row for each run: the numbers hold until the video's next row.
     so_far, following = Window.partitionBy("video_id").orderBy("run").rowsBetween(Window.unboundedPreceding, 0), Window.partitionBy("video_id").orderBy("run")
     figures = ["comments", "positive", "negative"]
-    by_run = (steps.select("video_id", "run", F.lead("run", 1, runs).over(following).alias("next"), *[F.sum(c).over(so_far).alias(c) for c in figures])
-              .where((F.col("comments") > 0) & (F.col("run") < F.col("next")))
-              .select("video_id", F.explode(F.expr("sequence(run, next - 1)")).alias("run"), *figures))
-    totals = chosen.join(by_run, ["video_id", "run"]).groupBy("run", "product", "country").agg(*[F.sum(c).alias(c) for c in figures])
+    ranges = (steps.select("video_id", "run", F.lead("run", 1, runs).over(following).alias("next"), *[F.sum(c).over(so_far).alias(c) for c in figures])
+              .where((F.col("comments") > 0) & (F.col("run") < F.col("next"))))
+    # Ranges meet as they are, and only what they have in common becomes single runs. Spark takes lists that were
+    # spread over rows for smaller than they are, so it is told not to gather a side and send it to every task.
+    totals = (chosen.join(ranges.hint("merge"), "video_id").where((F.col("start") < F.col("next")) & (F.col("run") < F.col("end")))
+              .select("product", "country", F.explode(F.expr("sequence(greatest(start, run), least(end, next) - 1)")).alias("run"), *figures)
+              .groupBy("run", "product", "country").agg(*[F.sum(c).alias(c) for c in figures]))
     return totals.select(F.date_add(F.lit(first.date()), F.col("run") * days).alias("as_of"), "product", "country", *figures,
                          F.when(F.col("positive") > F.col("negative"), "green").otherwise("red").alias("color"))
 

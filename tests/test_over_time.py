@@ -96,3 +96,12 @@ def test_later_pages_leave_earlier_dates_as_they_were(spark):
         ("2024-02-24", "France", 2, 0, 2, "red"), ("2024-02-24", "Japan", 3, 0, 2, "red")}
     assert all(timeline(n) <= whole for n in (1, 2, 3))
     assert reputation_timeline(searches, comment_versions(spark.createDataFrame([], HISTORY_SCHEMA)), None).count() == 0
+
+
+def test_ranges_of_runs_meet_before_they_are_spread_over_runs(spark):
+    pages = [("v", 0, {"a": "good", "b": "bad"}, False)]
+    versions = comment_versions(merge_sightings(spark.createDataFrame([], HISTORY_SCHEMA), sightings(fetches(spark, pages, timedelta(days=20)))))
+    found = reputation_timeline(searches_df(spark, [("P", "France", ["v"])]), versions, datetime(2034, 1, 1, tzinfo=UTC))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Broadcast" not in plan and "sequence(" not in plan.split("Join")[-1]
+    assert found.count() > 200
