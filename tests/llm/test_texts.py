@@ -141,6 +141,12 @@ def test_leaks_equal_a_comparison_of_all_windows(spark):
     assert {r.doc_id for r in decontamination.without_leaks(*both).collect()} == {3, 6, 7, None}
 
 
+def test_windows_are_not_kept_for_a_shuffle(spark):
+    found = decontamination.leaks(frame(spark, [(1, "a b c d e f g")]), frame(spark, [(1, "a b c d e f")], "item_id long, text string"))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate [") == 1  # the best window of each pair
+
+
 def test_packing_is_gapless_and_full():
     counts = np.zeros(101, np.int64)
     counts[[100, 60, 40, 30, 10, 7]] = [2, 5, 3, 4, 8, 1]
