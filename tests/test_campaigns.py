@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from repscope.operators.campaigns import comment_campaigns
+from repscope.operators.campaigns import _alike, _marks, comment_campaigns
 from repscope.operators.components import connected
 
 COLUMNS = "comment_id STRING, video_id STRING, text STRING, author STRING"
@@ -55,6 +55,17 @@ def test_campaigns_equal_a_comparison_of_all_pairs(spark, seed):
     assert len(found) == len(set(found)) and set(map(tuple, found)) == expected(rows) != set()
 
 
+def test_texts_of_few_words_leave_few_pairs_to_compare(spark):
+    r = random.Random(3)
+    hashes = {k: r.getrandbits(64) - 2**63 for k in range(2000)}
+    sets = [r.sample(range(2000), r.choice([20, 60, 150, 400])) for _ in range(600)]
+    sets += [s[:len(s) * 3 // 5] for s in sets[:50]]  # as similar as 0.6
+    rows = [(k, k, [hashes[x] for x in s]) for k, s in enumerate(sets)]
+    texts = spark.createDataFrame(rows, "text_id BIGINT, component BIGINT, pieces ARRAY<BIGINT>")
+    pairs = {(min(p), max(p)) for p in _alike(_marks(texts, 0.5), 3, 0.5).collect()}
+    assert {(k, 600 + k) for k in range(50)} <= pairs and len(pairs) < 200
+
+
 def test_no_comments_have_no_campaigns(spark):
     assert comment_campaigns(spark.createDataFrame([], COLUMNS)).count() == 0
 
