@@ -27,9 +27,17 @@ from pyspark.sql import functions as F
 from repscope.llm.sampling import small, stored, table
 from repscope.llm.tokens import encoder
 
+#: Documents whose token ids a task holds at once.
+ROWS = 1000
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, part int, own long"
 
 
+def _few_rows(batches: Iterator[pa.RecordBatch], rows: int = ROWS) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``, without copies."""
+    for batch in batches:
+        yield from (batch.slice(k, rows) for k in range(0, len(batch), rows))
+
+
 def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int = 2048, end: int = 0, ids: bool = False) -> DataFrame:
     """Cut each document's token ids, closed by ``end``, into pieces of at most ``capacity``.
 
@@ -42,7 +50,7 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int = 2048
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, part_id, made = encoder(model.value), TaskContext.get().partitionId(), [0] * (capacity + 1)
-        for batch in batches:
+        for batch in _few_rows(batches):
             out, parts = [], []
             for row, found in enumerate(encode(batch.column("text"))):
                 own = np.append(found, np.uint32(end)).astype("<u4")

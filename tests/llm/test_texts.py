@@ -5,6 +5,7 @@ import zlib
 from datetime import datetime
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -147,6 +148,12 @@ def test_windows_are_not_kept_for_a_shuffle(spark):
     assert plan.count("Aggregate [") == 1  # the best window of each pair
 
 
+def test_documents_are_packed_a_few_at_a_time():
+    batch = pa.RecordBatch.from_pydict({"text": [str(k) for k in range(2500)]})
+    parts = list(packing._few_rows(iter([batch, batch[:0]])))
+    assert [len(b) for b in parts] == [1000, 1000, 500] and pa.Table.from_batches(parts)["text"].to_pylist() == batch["text"].to_pylist()
+
+
 def test_packing_is_gapless_and_full():
     counts = np.zeros(101, np.int64)
     counts[[100, 60, 40, 30, 10, 7]] = [2, 5, 3, 4, 8, 1]
