@@ -29,9 +29,8 @@ def encode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message's validation reason; bad messages are written to a quarantine
     table and only valid ones are scored and stored."""
-    score_valid_messages(_messages(spark, data_dir), work_path(spark, "results"),
-                         work_path(spark, "quarantine"))
-    return M.quarantine_messages(_messages(spark, data_dir))
+    return score_valid_messages(_messages(spark, data_dir), work_path(spark, "results"),
+                                work_path(spark, "quarantine"))
 
 
 def message_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

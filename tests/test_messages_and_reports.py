@@ -12,6 +12,8 @@ from repscope.operators import reports as R
 from repscope.operators import scoring as S
 from repscope.operators import terms as T
 from repscope.operators import training as TR
+from repscope.plans.scoring import score_valid_messages
+from repscope.sources.results_store import read_results
 from tests.builders import messages_df, scored_df
 
 
@@ -138,3 +140,18 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
         a = Counter(_rounded(r) for r in op(scored).collect())
         b = Counter(_rounded(r) for r in op(spread_out).collect())
         assert a == b, op.__name__
+
+
+def test_bad_messages_are_quarantined_and_others_stored(spark, scratch):
+    # Messages made up for the test, one of them deliberately broken.
+    good = b'{"product": "Nova", "text": "great", "country": "France"}'
+    rows = [(b'{"index": 0}', good, "youtube", 0, 0), (b'{"index": 1}', b"{broken", "youtube", 0, 1), (b'{"index": 2}', None, "youtube", 0, 2)]
+    messages = spark.createDataFrame(rows, "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT") \
+        .selectExpr("*", "TIMESTAMP '2024-01-01 00:00:00' AS timestamp")
+    reasons = score_valid_messages(messages, f"{scratch}/store", f"{scratch}/quarantine")
+    assert {(r.offset, r.reason) for r in reasons.collect()} == {(0, "ok"), (1, "bad_json"), (2, "null_value")}
+    bad = spark.read.parquet(f"{scratch}/quarantine")
+    assert {(bytes(r.key), r.value and bytes(r.value), r.reason) for r in bad.collect()} == {
+        (b'{"index": 1}', b"{broken", "bad_json"), (b'{"index": 2}', None, "null_value")}
+    assert [(r.product, r.text) for r in read_results(spark, f"{scratch}/store").collect()] == [("Nova", "great")]
+    assert "from_json" not in reasons._jdf.queryExecution().optimizedPlan().toString()  # parsed once, then read
