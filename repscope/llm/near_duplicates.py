@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from repscope.llm.components import components
 from repscope.llm.sampling import small, stored, table
-from repscope.llm.text import mixed, runs, shingles, words
+from repscope.llm.text import mixed, released, runs, shingles, words
 
 BANDS, ROWS = 40, 5
 #: Pairs whose estimated similarity is this far below the wanted one are not confirmed: five deviations.
@@ -94,7 +94,7 @@ def _confirmed(docs: DataFrame, pairs: DataFrame, least: float) -> DataFrame:
     texts = docs.join(small(ids), "id", "left_semi")
     return (pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
             .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-            .select("a", "b", "text_a", "text_b").mapInArrow(keep, "a long, b long"))
+            .select("a", "b", "text_a", "text_b").mapInArrow(lambda batches: released(keep(batches)), "a long, b long"))
 
 
 def _across(bands: DataFrame, sketches: DataFrame, docs: DataFrame, least: float) -> DataFrame:
@@ -156,7 +156,7 @@ def near_duplicates(documents: DataFrame, least: float = 0.75) -> DataFrame:
     and is kept.
     """
     docs = documents.select(F.col("doc_id").alias("id"), "text")
-    sketches = stored(docs.mapInArrow(_sketches, _SKETCH), "sketches")
+    sketches = stored(docs.mapInArrow(lambda batches: released(_sketches(batches)), _SKETCH), "sketches")
     # Equal sets: one text, that of the smallest id, stands for all.
     named = sketches.where("n_shingles > 0 AND id IS NOT NULL")
     sets = stored(named.groupBy("n_shingles", "set_a", "set_b").agg(F.min("id").alias("first")), "sets")

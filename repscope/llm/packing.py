@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from repscope.llm.sampling import small, stored, table
+from repscope.llm.text import released
 from repscope.llm.tokens import encoder
 
 #: Documents whose token ids a task holds at once.
@@ -69,7 +70,8 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int = 2048
                 columns["ids"] = pa.ListArray.from_arrays(np.r_[0, np.cumsum(out[:, 3])].astype(np.int32), every)
             yield pa.RecordBatch.from_pydict(columns)
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, _PIECES + ", ids array<int>" * ids)
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        lambda batches: released(cut(batches)), _PIECES + ", ids array<int>" * ids)
 
 
 def _exact(gap: int, left: np.ndarray) -> list[int]:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repscope.llm.sampling import fold, labelled_sample, small, table
-from repscope.llm.text import runs, words
+from repscope.llm.text import released, runs, words
 
 #: Buckets of hashed words and length of the features' vectors.
 BUCKETS, FACTORS = 1024, 6
@@ -104,7 +104,7 @@ def scorer(labelled: DataFrame) -> Callable[[str], Column]:
                     names=["quality", "features"])
 
     sample = (labelled.where("quality IN (0, 1)").select(F.col("quality").cast("int"), "text")
-              .mapInArrow(featured, "quality int, features binary").toArrow())
+              .mapInArrow(lambda batches: released(featured(batches)), "quality int, features binary").toArrow())
     if sample.num_rows:
         x = np.frombuffer(b"".join(sample["features"].to_pylist()), np.float32).reshape(sample.num_rows, -1)
         learned = learn(x[:, :BUCKETS], x[:, BUCKETS:], sample["quality"].to_numpy())
@@ -119,6 +119,7 @@ def scorer(labelled: DataFrame) -> Callable[[str], Column]:
             x = np.c_[_word_shares(buckets, first), structure]
             out = bias + x @ weight + interactions(x, x**2, vector)
             scores.append(1 / (1 + np.exp(-np.clip(out, -30, 30))))
+        pa.default_memory_pool().release_unused()
         return pa.array(np.concatenate(scores))
 
     return F.arrow_udf(score, "double")

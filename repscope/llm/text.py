@@ -74,6 +74,15 @@ def runs(column: pa.Array, limit: int = 1 << 19) -> Iterator[tuple[int, np.ndarr
         row = end
 
 
+def released(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same batches. After the last one, memory that Arrow keeps for later use goes back to the system.
+
+    Spark's Python workers outlive their tasks, and would hold it beside the tasks that follow.
+    """
+    yield from batches
+    pa.default_memory_pool().release_unused()
+
+
 def spans(data: np.ndarray, starts: np.ndarray, letters: np.ndarray = SPACED,
           cuts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """First and last byte of every word, a longest stretch of ``letters`` bytes within a row.

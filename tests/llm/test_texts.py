@@ -3,13 +3,14 @@
 import re
 import zlib
 from datetime import datetime
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from repscope.llm import decontamination, language, licenses, neighbours, packing, pseudonyms, quality, urls
+from repscope.llm import decontamination, language, licenses, neighbours, packing, pseudonyms, quality, text, urls
 
 ODD = [(1, None), (2, ""), (3, " \n"), (3, " \n"), (None, "no id"), (4, "ß" * 30000 + " end")]
 
@@ -243,3 +244,12 @@ def test_index_meets_every_fingerprint_within_the_radius(spark):
     bits = [int(np.bitwise_xor.reduce(np.uint64(1) << f.astype(np.uint64)).view(np.int64)) for f in flips]
     blocks = decontamination._blocks(spark.createDataFrame([(i, [b]) for i, b in enumerate(bits)], "id int, fingerprints array<long>"))
     assert blocks.where("bit_count(value) <= 1").select("id").distinct().count() == len(bits)
+
+
+def test_tasks_give_back_memory_when_they_end(monkeypatch):
+    seen = []
+    pool = SimpleNamespace(release_unused=lambda: seen.append("released"))
+    monkeypatch.setattr(text.pa, "default_memory_pool", lambda: pool)
+    for batch in text.released(iter(["first", "second"])):
+        seen.append(batch)
+    assert seen == ["first", "second", "released"]
