@@ -1,5 +1,6 @@
 """Plan shapes that matter at scale."""
 
+from repscope.jobs import log as JL
 from repscope.jobs import reports as JR
 from repscope.operators import collect as C
 from repscope.sources.tables import read_table
@@ -46,3 +47,10 @@ def test_no_cross_products(spark, sf001):
     for df in (JC.videos_near_anchor(spark, sf001), JC.collect_comments(spark, sf001), JC.search_plan(spark, sf001)):
         plan = plan_of(df)
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_texts_are_cut_into_tokens_once(spark, sf001):
+    terms = JR.term_frequencies(spark, sf001)
+    assert plan_of(terms).count("regexp_extract_all(") == 1
+    assert "Window" not in plan_of(terms)
+    assert plan_of(JL.score_by_word_list(spark, sf001)).count("regexp_extract_all(") == 1
