@@ -170,20 +170,24 @@ def near_duplicates(documents: DataFrame, least: float = 0.75) -> DataFrame:
              .where(_alike(least)("bytes", "its"))
              .groupBy(F.col("id").alias("b")).agg(F.min("centre").alias("a")).select("a", "b"))
     confirmed = _confirmed(docs, stored(pairs, "pairs"), least)
-    found = components(confirmed, "a", "b")
+    found = stored(components(confirmed, "a", "b"), "components")
+    few = small(found)
     label = F.coalesce("component", "id").alias("component")
-    placed = bands.join(found, "id", "left").select("band", "id", label)
+    placed = bands.join(few, "id", "left").select("band", "id", label)
     more = stored(_across(placed, sketched, docs, least), "more-links")
     if not more.isEmpty():
-        ends = [more.join(found.select(F.col("id").alias(c), F.col("component").alias(f"of_{c}")), c, "left")
-                .select("a", "b", F.coalesce(f"of_{c}", c).alias(f"of_{c}")) for c in ("a", "b")]
-        joined = components(ends[0].join(ends[1], ["a", "b"]), "of_a", "of_b")
+        ends = more
+        for c in ("a", "b"):
+            ends = (ends.join(few.select(F.col("id").alias(c), F.col("component").alias(f"of_{c}")), c, "left")
+                    .withColumn(f"of_{c}", F.coalesce(f"of_{c}", c)))
+        joined = stored(components(ends, "of_a", "of_b"), "joined-components")
         found = stored(found.select("id", "component").union(more.selectExpr("a", "a")).union(more.selectExpr("b", "b"))
                        .groupBy("id").agg(F.min("component").alias("component"))
-                       .join(joined.select(F.col("id").alias("component"), F.col("component").alias("whole")),
+                       .join(small(joined).select(F.col("id").alias("component"), F.col("component").alias("whole")),
                              "component", "left")
                        .select("id", F.coalesce("whole", "component").alias("component")), "components")
-    classes = stored(sets.join(found, sets["first"] == found["id"], "left")
+        few = small(found)
+    classes = stored(sets.join(few, sets["first"] == few["id"], "left")
                      .select("n_shingles", "set_a", "set_b", F.coalesce("component", "first").alias("component_id")), "classes")
     return (sketches.join(classes, ["n_shingles", "set_a", "set_b"], "left")
             .select(F.col("id").alias("doc_id"), "n_shingles", F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id")).alias("component_id"))

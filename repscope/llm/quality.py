@@ -58,16 +58,16 @@ def interactions(x: np.ndarray, squares: np.ndarray, vectors: np.ndarray) -> np.
     return 0.5 * ((x @ vectors) ** 2 - squares @ vectors**2).sum(axis=1)
 
 
-def learn(words_part: np.ndarray, structure: np.ndarray, label: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+def learn(x: np.ndarray, label: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
     """Fit bias, weights and vectors by Adam on the logistic loss; labels weigh as often as they occur."""
-    x = np.c_[words_part, structure].astype(np.float32)
-    squares, random = x**2, np.random.default_rng(3)
+    random = np.random.default_rng(3)
     values = [np.zeros(1), np.zeros(x.shape[1]), random.normal(0, 0.1, (x.shape[1], FACTORS))]
     first, second, step = [np.zeros_like(v) for v in values], [np.zeros_like(v) for v in values], 0
     for _ in range(EPOCHS):
         for at in np.array_split(random.permutation(len(x)), max(1, len(x) // 256)):
             bias, weight, vector = values
-            a, b, summed = x[at], squares[at], x[at] @ vector
+            a = x[at]
+            b, summed = a**2, a @ vector
             out = bias + a @ weight + 0.5 * (summed**2 - b @ vector**2).sum(axis=1)
             error = (1 / (1 + np.exp(-np.clip(out, -30, 30))) - label[at]) / len(at)
             slopes = [error.sum(keepdims=True), a.T @ error + DECAY * weight,
@@ -99,15 +99,23 @@ def scorer(labelled: DataFrame) -> Callable[[str], Column]:
             for row, data, starts in runs(batch.column("text")):
                 buckets, first, structure = features(data, starts)
                 part = np.c_[_word_shares(buckets, first), structure].astype(np.float32)
+                of, place = np.nonzero(part)
+                bounds = np.searchsorted(of, np.arange(len(part) + 1)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("quality").slice(row, len(part)), pa.array([x.tobytes() for x in part], pa.binary())],
-                    names=["quality", "features"])
+                    [batch.column("quality").slice(row, len(part)), pa.ListArray.from_arrays(bounds, place.astype(np.int16)),
+                     pa.ListArray.from_arrays(bounds, part[of, place])], names=["quality", "places", "values"])
 
     sample = (labelled.where("quality IN (0, 1)").select(F.col("quality").cast("int"), "text")
-              .mapInArrow(lambda batches: released(featured(batches)), "quality int, features binary").toArrow())
+              .mapInArrow(lambda batches: released(featured(batches)), "quality int, places array<short>, values array<float>").toArrow())
     if sample.num_rows:
-        x = np.frombuffer(b"".join(sample["features"].to_pylist()), np.float32).reshape(sample.num_rows, -1)
-        learned = learn(x[:, :BUCKETS], x[:, BUCKETS:], sample["quality"].to_numpy())
+        # Most features of a text are zero: only the others travel, and the whole table exists once.
+        x, row, label = np.zeros((sample.num_rows, BUCKETS + 8), np.float32), 0, sample["quality"].to_numpy()
+        for batch in sample.to_batches():
+            places, values = batch.column("places"), batch.column("values")
+            of = np.repeat(np.arange(row, row + len(batch)), places.value_lengths().to_numpy())
+            x[of, places.flatten().to_numpy()] = values.flatten().to_numpy()
+            row += len(batch)
+        learned = learn(x, label)
     else:
         learned = 0.0, np.zeros(BUCKETS + 8), np.zeros((BUCKETS + 8, FACTORS))
 

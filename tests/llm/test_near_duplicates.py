@@ -4,6 +4,7 @@ import random
 import re
 
 from repscope.llm import near_duplicates as N
+from repscope.llm.components import components
 
 
 def rows():
@@ -52,3 +53,23 @@ def test_keeps_one_row_of_each_class(spark):
 
 def test_an_empty_table_has_no_classes(spark):
     assert N.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_few_links_take_few_tasks(spark):
+    """The driver keeps a record of every task, so joins of few links must not shuffle into all partitions."""
+    links = spark.createDataFrame([(k, k + 1) for k in range(40)], "a long, b long")
+    context, conf = spark.sparkContext, {"spark.sql.shuffle.partitions": "20", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in conf}
+    context.setJobGroup("few-links", "components of a path")
+    try:
+        for k, v in conf.items():
+            spark.conf.set(k, v)
+        found = components(links, "a", "b").collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sorted(map(tuple, found)) == [(k, 0) for k in range(41)]
+    seen = context.statusTracker()
+    stages = {s for job in seen.getJobIdsForGroup("few-links") for s in seen.getJobInfo(job).stageIds}
+    assert sum(info.numTasks for s in stages if (info := seen.getStageInfo(s))) < 2000

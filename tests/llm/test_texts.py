@@ -1,6 +1,7 @@
 """Operators on single texts, on small rows made up for the test: all values in them are invented."""
 
 import re
+import tracemalloc
 import zlib
 from datetime import datetime
 from types import SimpleNamespace
@@ -253,3 +254,15 @@ def test_tasks_give_back_memory_when_they_end(monkeypatch):
     for batch in text.released(iter(["first", "second"])):
         seen.append(batch)
     assert seen == ["first", "second", "released"]
+
+
+def test_learning_quality_holds_its_features_once(spark):
+    # Texts made up for the test.
+    texts = spark.range(4000).selectExpr("concat('word', id % 97, ' and word', id % 89) AS text", "CAST(id % 2 AS INT) AS quality")
+    tracemalloc.start()
+    try:
+        quality.scorer(texts)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert most < 2 * 4000 * (quality.BUCKETS + 8) * 4
